@@ -27,7 +27,7 @@ def apy_candidates(lending_rates: DataFrame) -> DataFrame:
     Columns: protocol_name, asset_symbol, snapshot_date, pool_name, observed_at,
     value (the double), apy_value (decimal, null when it does not fit) and ``fits``.
     """
-    pool = F.trim(F.col("pool"), " \t\n\r")
+    pool = F.trim(F.col("pool"), F.lit(" \t\n\r"))
     sides = lending_rates.select(
         "protocol_name",
         "asset_symbol",
