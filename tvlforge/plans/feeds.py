@@ -8,6 +8,7 @@ from tvlforge.operators import holders as H
 from tvlforge.operators import prices as P
 from tvlforge.operators import valuation as V
 from tvlforge.plans.common import feeds, inputs
+from tvlforge.plans.reference import HOLDERS, POOL_ENTRIES, PRICE_QUOTES, SCALED_VALUE, TVL_VALUES, UTXO_AMOUNTS, with_steps
 from tvlforge.sources import feeds as S
 
 
@@ -111,3 +112,145 @@ def missing_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracked tokens without a usable quote, per price poll."""
     i = inputs(spark, data_dir)
     return P.missing_quotes(i.price_responses, i.token_registry)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+
+PRICE_FEED_SCAN_SQL = with_steps(PRICE_QUOTES) + "SELECT response_id, fetched_at, coin_id, price_usd FROM price_quotes"
+
+PROTOCOL_TVL_SCAN_SQL = with_steps(TVL_VALUES) + "SELECT response_id, fetched_at, feed_id, tvl_usd FROM tvl_values"
+
+HOLDER_PAGES_SCAN_SQL = with_steps(HOLDERS) + "SELECT fetched_at, unit, address, first_page, quantity FROM holder_entries"
+
+UTXO_SCAN_SQL = with_steps(UTXO_AMOUNTS) + (
+    "SELECT response_id, fetched_at, address, page, output_pos, tx_hash, output_index, amount_pos, unit, quantity FROM utxo_amounts"
+)
+
+POOL_LIST_SCAN_SQL = with_steps(POOL_ENTRIES) + "SELECT response_id, fetched_at, protocol_key, position, pool_address FROM pool_entries"
+
+_SHAPES = {
+    "price_responses": "json_type(body) = 'OBJECT' AND coalesce(list_bool_and(list_transform(map_values(from_json(body, '\"MAP(VARCHAR, JSON)\"')), lambda v: json_type(v) = 'OBJECT')), true)",
+    "tvl_responses": None,
+    "holder_responses": "json_type(body) = 'ARRAY' AND coalesce(list_bool_and(list_transform(from_json(body, '[\"JSON\"]'), lambda x: json_type(x) = 'OBJECT')), true)",
+    "pool_responses": "json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.data') = 'ARRAY', false) AND coalesce(list_bool_and(list_transform(from_json(json_extract(body, '$.data'), '[\"JSON\"]'), lambda x: json_type(x) = 'OBJECT')), true)",
+    "utxo_responses": "json_type(body) = 'ARRAY' AND coalesce(list_bool_and(list_transform(from_json(body, '[\"JSON\"]'), lambda o: json_type(o) = 'OBJECT' AND coalesce(json_type(o, '$.amount') = 'ARRAY', false))), true)",
+}
+_NUMBER_BODY = r"regexp_full_match(body, '[ \t\n\r]*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?[ \t\n\r]*') AND TRY_CAST(regexp_extract(body, '(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?)', 1) AS DECIMAL(38, 8)) IS NOT NULL"
+
+
+def _shape_ok_sql(table: str) -> str:
+    shape = _SHAPES[table]
+    if shape is None:
+        return f"coalesce({_NUMBER_BODY}, false)"
+    return f"CASE WHEN json_valid(body) THEN coalesce({shape}, false) ELSE false END"
+
+
+def _classified_sql(table: str) -> str:
+    return (
+        f"SELECT DISTINCT '{table}' AS table_name, response_id, fetched_at, landed_at, request_key, status, "
+        f"CASE WHEN status <> 200 THEN 'status' WHEN NOT ({_shape_ok_sql(table)}) THEN 'body' END AS reason FROM {table}"
+    )
+
+
+_FEEDS = ["price_responses", "tvl_responses", "holder_responses", "pool_responses", "utxo_responses"]
+
+RESPONSE_REJECTS_SQL = (
+    "SELECT table_name, response_id, fetched_at, request_key, status, reason FROM ("
+    + " UNION ALL ".join(_classified_sql(t) for t in _FEEDS)
+    + ") WHERE reason IS NOT NULL"
+)
+
+DUPLICATE_LANDINGS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, response_id, count(*) AS copies FROM {t} GROUP BY response_id HAVING count(*) > 1" for t in _FEEDS
+)
+
+LATE_LANDINGS_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{t}' AS table_name, response_id, fetched_at, landed_at, "
+    f"floor((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000)::BIGINT AS lag_seconds FROM {t} "
+    f"WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 3600000000"
+    for t in _FEEDS
+)
+
+FEED_HEALTH_DAILY_SQL = (
+    "WITH ids AS ("
+    + " UNION ALL ".join(
+        f"SELECT table_name, response_id, any_value(fetched_at) AS fetched_at, any_value(landed_at) AS landed_at, "
+        f"any_value(status) AS status, any_value(reason) AS reason, count(*) AS copies FROM "
+        f"(SELECT '{t}' AS table_name, response_id, fetched_at, landed_at, status, "
+        f"CASE WHEN status <> 200 THEN 'status' WHEN NOT ({_shape_ok_sql(t)}) THEN 'body' END AS reason FROM {t}) "
+        f"GROUP BY table_name, response_id"
+        for t in _FEEDS
+    )
+    + ") SELECT table_name, (fetched_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS responses, "
+    "count(*) FILTER (WHERE status <> 200) AS failed, count(*) FILTER (WHERE reason = 'body') AS bad_body, "
+    "sum(copies - 1)::BIGINT AS replays, "
+    "count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 3600000000) AS late "
+    "FROM ids GROUP BY table_name, day"
+)
+
+DISTINCT_HOLDERS_SQL = with_steps(HOLDERS) + (
+    "SELECT b.fetched_at, b.unit, coalesce(c.n, 0)::BIGINT AS holders, b.truncated FROM holder_bounds b "
+    "LEFT JOIN (SELECT fetched_at, unit, count(*) AS n FROM holder_entries GROUP BY ALL) c USING (fetched_at, unit)"
+)
+
+APPROX_DISTINCT_HOLDERS_SQL = with_steps(HOLDERS) + (
+    "SELECT unit, (fetched_at AT TIME ZONE 'UTC')::DATE AS day, count(DISTINCT address)::BIGINT AS holders_estimate "
+    "FROM holder_entries GROUP BY ALL"
+)
+
+POOL_DISCOVERY_HISTORY_SQL = with_steps(POOL_ENTRIES) + """
+, days AS (SELECT DISTINCT request_key AS protocol_key, (fetched_at AT TIME ZONE 'UTC')::DATE AS day FROM pool_ok),
+daily AS (
+    SELECT DISTINCT protocol_key, (fetched_at AT TIME ZONE 'UTC')::DATE AS day, pool_address
+    FROM pool_entries WHERE pool_address IS NOT NULL
+),
+firsts AS (SELECT protocol_key, pool_address, min(day) AS first_day FROM daily GROUP BY ALL)
+SELECT d.protocol_key, d.day,
+       (SELECT count(*) FROM daily x WHERE x.protocol_key = d.protocol_key AND x.day = d.day)::BIGINT AS pools,
+       (SELECT count(*) FROM daily x JOIN firsts f USING (protocol_key, pool_address)
+         WHERE x.protocol_key = d.protocol_key AND x.day = d.day AND f.first_day = d.day)::BIGINT AS new_pools
+FROM days d
+"""
+
+HOLDER_UTXO_JOIN_SQL = with_steps(HOLDERS) + """
+, utxo_usable AS (
+    SELECT DISTINCT response_id, fetched_at, request_key AS address, page FROM utxo_responses
+    WHERE status = 200 AND CASE WHEN json_valid(body) THEN coalesce(""" + _SHAPES["utxo_responses"] + """, false) ELSE false END
+)
+SELECT u.response_id, u.fetched_at, u.address, u.page, h.unit
+FROM utxo_usable u JOIN (SELECT DISTINCT fetched_at, unit, address FROM holder_entries) h
+  ON h.fetched_at = u.fetched_at AND h.address = u.address
+"""
+
+COLLATERAL_FILTER_SQL = with_steps(UTXO_AMOUNTS) + """
+SELECT response_id, output_pos, amount_pos, address, unit, quantity FROM utxo_amounts
+WHERE unit IS NULL OR unit NOT IN (SELECT debt_unit FROM protocol_registry WHERE debt_unit IS NOT NULL)
+"""
+
+COLLATERAL_VALUATION_SQL = with_steps(UTXO_AMOUNTS, PRICE_QUOTES) + f"""
+SELECT a.response_id, a.output_pos, a.amount_pos, a.fetched_at, a.unit,
+       CAST(CASE WHEN a.unit = 'lovelace' THEN {SCALED_VALUE.format(q="a.quantity", d="6", p="coalesce(p.ada_price_usd, 0)")}
+            ELSE CAST(a.quantity AS DECIMAL(38, 8)) END AS DECIMAL(38, 8)) AS value_usd,
+       (a.unit = 'lovelace' AND p.ada_price_usd IS NOT NULL) AS priced
+FROM utxo_amounts a LEFT JOIN ada_price p USING (fetched_at)
+WHERE a.quantity IS NOT NULL AND a.unit IS NOT NULL
+"""
+
+RUN_PRICE_JOIN_SQL = with_steps(PRICE_QUOTES) + """
+SELECT r.fetched_at, CAST(coalesce(p.ada_price_usd, 0) AS DECIMAL(20, 8)) AS ada_price_usd, p.ada_price_usd IS NOT NULL AS priced
+FROM (SELECT DISTINCT fetched_at FROM utxo_responses) r LEFT JOIN ada_price p USING (fetched_at)
+"""
+
+TRACKED_QUOTES_JOIN_SQL = with_steps(PRICE_QUOTES) + "SELECT fetched_at, asset_symbol, coin_id, price_usd FROM tracked_quotes"
+
+TOKEN_METADATA_JOIN_SQL = with_steps(PRICE_QUOTES) + """
+SELECT q.fetched_at, q.asset_symbol, q.coin_id, q.price_usd, t.policy_id, t.asset_name_hex
+FROM tracked_quotes q JOIN token_registry t USING (asset_symbol)
+"""
+
+MISSING_QUOTES_SQL = with_steps(PRICE_QUOTES) + """
+SELECT r.fetched_at, t.asset_symbol, t.coin_id
+FROM (SELECT DISTINCT fetched_at FROM price_responses) r, tracked t
+WHERE NOT EXISTS (SELECT 1 FROM price_quotes q WHERE q.fetched_at = r.fetched_at AND q.coin_id = t.coin_id AND q.price_usd IS NOT NULL)
+"""
