@@ -158,3 +158,190 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse rule violations in the stored TVL and wallet facts."""
     i = inputs(spark, data_dir)
     return Q.constraint_check(i.tvl_snapshots, i.wallet_snapshots, i.protocol_registry, i.token_registry)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_TVL_AS_OF = "(SELECT max(snapshot_date) FROM tvl_snapshots)"
+_WALLET_AS_OF = "(SELECT max(snapshot_date) FROM wallet_snapshots)"
+_FIRST_PROTOCOL = "(SELECT min(protocol_name) FROM protocol_registry)"
+_TVL_COLS = "protocol_name, asset_symbol, snapshot_date, address, tvl_usd, data_source"
+
+TVL_VOLATILITY_SQL = f"""
+WITH w AS (
+    SELECT protocol_name, count(*) AS n, stddev_samp(tvl_usd::DOUBLE) AS sd FROM tvl_snapshots
+    WHERE snapshot_date > {_TVL_AS_OF} - 7 AND snapshot_date <= {_TVL_AS_OF} GROUP BY protocol_name
+)
+SELECT r.protocol_name, coalesce(w.n, 0)::BIGINT AS rows, CASE WHEN coalesce(w.n, 0) < 2 THEN 0.0 ELSE w.sd END AS tvl_volatility
+FROM protocol_registry r LEFT JOIN w USING (protocol_name)
+"""
+
+WALLET_TOTALS_SQL = f"""
+WITH w AS (
+    SELECT protocol_name, count(*) AS n, sum(balance_usd) AS total FROM wallet_snapshots
+    WHERE snapshot_date <= {_WALLET_AS_OF} GROUP BY protocol_name
+)
+SELECT r.protocol_name, coalesce(w.n, 0)::BIGINT AS rows, CAST(coalesce(w.total, 0) AS DECIMAL(38, 8)) AS total_balance_usd
+FROM protocol_registry r LEFT JOIN w USING (protocol_name)
+"""
+
+WHALE_CONCENTRATION_SQL = f"""
+WITH ranked AS (
+    SELECT protocol_name, balance_usd, row_number() OVER (PARTITION BY protocol_name ORDER BY balance_usd DESC) AS rn
+    FROM wallet_snapshots WHERE snapshot_date <= {_WALLET_AS_OF}
+),
+agg AS (SELECT protocol_name, sum(balance_usd) AS total, sum(balance_usd) FILTER (WHERE rn <= 10) AS top FROM ranked GROUP BY 1)
+SELECT r.protocol_name,
+       CASE WHEN a.total IS NULL OR a.total <= 0 THEN 0.0 ELSE 100.0 * a.top::DOUBLE / a.total::DOUBLE END AS whale_concentration_pct
+FROM protocol_registry r LEFT JOIN agg a USING (protocol_name)
+"""
+
+TOP_K_BALANCE_SUM_SQL = f"""
+WITH ranked AS (
+    SELECT protocol_name, balance_usd, row_number() OVER (PARTITION BY protocol_name ORDER BY balance_usd DESC) AS rn
+    FROM wallet_snapshots WHERE snapshot_date <= {_WALLET_AS_OF}
+)
+SELECT protocol_name, count(*)::BIGINT AS rows_used, CAST(sum(balance_usd) AS DECIMAL(38, 8)) AS top_k_sum
+FROM ranked WHERE rn <= 10 GROUP BY protocol_name
+"""
+
+TRAILING_DAYS_FILTER_SQL = f"""
+SELECT {_TVL_COLS} FROM tvl_snapshots WHERE snapshot_date > {_TVL_AS_OF} - 7 AND snapshot_date <= {_TVL_AS_OF}
+"""
+
+TVL_TIME_SERIES_SQL = f"""
+SELECT row_number() OVER (ORDER BY snapshot_date, protocol_name NULLS FIRST, address NULLS FIRST,
+                                   asset_symbol NULLS FIRST, tvl_usd NULLS FIRST)::BIGINT AS position,
+       protocol_name, timezone('UTC', snapshot_date::TIMESTAMP) AS ts, address, asset_symbol, tvl_usd
+FROM tvl_snapshots WHERE lower(protocol_name) LIKE lower({_FIRST_PROTOCOL})
+"""
+
+TVL_SERIES_RESPONSE_SQL = f"""
+WITH s AS ({TVL_TIME_SERIES_SQL})
+SELECT {_FIRST_PROTOCOL} AS pattern,
+       list({{'timestamp': strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '+00:00', 'tvl': tvl_usd::DOUBLE}} ORDER BY position) AS points
+FROM s HAVING count(*) > 0
+"""
+
+_RISK_GRID = """
+bounds AS (SELECT greatest((SELECT max(snapshot_date) FROM tvl_snapshots), (SELECT max(snapshot_date) FROM wallet_snapshots)) AS hi),
+days AS (SELECT unnest(generate_series(hi - 6, hi, INTERVAL 1 DAY))::DATE AS as_of FROM bounds),
+grid AS (SELECT r.protocol_name, d.as_of FROM protocol_registry r CROSS JOIN days d),
+vol AS (
+    SELECT g.protocol_name, g.as_of, count(t.tvl_usd) AS n, stddev_samp(t.tvl_usd::DOUBLE) AS sd
+    FROM grid g LEFT JOIN tvl_snapshots t
+      ON t.protocol_name = g.protocol_name AND t.snapshot_date > g.as_of - 7 AND t.snapshot_date <= g.as_of
+    GROUP BY g.protocol_name, g.as_of
+),
+wr AS (
+    SELECT g.protocol_name, g.as_of, w.balance_usd,
+           row_number() OVER (PARTITION BY g.protocol_name, g.as_of ORDER BY w.balance_usd DESC) AS rn
+    FROM grid g JOIN wallet_snapshots w ON w.protocol_name = g.protocol_name AND w.snapshot_date <= g.as_of
+),
+conc AS (
+    SELECT protocol_name, as_of, sum(balance_usd) AS total, sum(balance_usd) FILTER (WHERE rn <= 10) AS top
+    FROM wr GROUP BY protocol_name, as_of
+),
+wide AS (
+    SELECT g.protocol_name, g.as_of,
+           CASE WHEN coalesce(v.n, 0) < 2 THEN 0.0 ELSE v.sd END AS tvl_volatility,
+           CASE WHEN c.total IS NULL OR c.total <= 0 THEN 0.0 ELSE 100.0 * c.top::DOUBLE / c.total::DOUBLE END AS whale_concentration_pct
+    FROM grid g LEFT JOIN vol v USING (protocol_name, as_of) LEFT JOIN conc c USING (protocol_name, as_of)
+),
+risk_rows AS (
+    SELECT protocol_name, as_of AS snapshot_date, 'tvl_volatility' AS metric_name, CAST(tvl_volatility AS DECIMAL(20, 8)) AS metric_value FROM wide
+    UNION ALL
+    SELECT protocol_name, as_of, 'whale_concentration_pct', CAST(whale_concentration_pct AS DECIMAL(20, 8)) FROM wide
+),
+recent AS (
+    SELECT row_number() OVER (ORDER BY snapshot_date DESC, metric_name)::INTEGER AS position, metric_name,
+           metric_value::DOUBLE AS metric_value, timezone('UTC', snapshot_date::TIMESTAMP) AS ts, snapshot_date
+    FROM risk_rows WHERE lower(protocol_name) = lower((SELECT min(protocol_name) FROM protocol_registry))
+    ORDER BY snapshot_date DESC, metric_name LIMIT 10
+)"""
+
+RECENT_RISK_METRICS_SQL = "WITH " + _RISK_GRID + "\nSELECT position, metric_name, metric_value, ts FROM recent"
+
+RISK_METRICS_RESPONSE_SQL = "WITH " + _RISK_GRID + f"""
+SELECT {_FIRST_PROTOCOL} AS protocol,
+       list({{'metric': metric_name, 'value': metric_value, 'timestamp': strftime(snapshot_date, '%Y-%m-%d') || 'T00:00:00+00:00'}}
+            ORDER BY position) AS metrics
+FROM recent HAVING count(*) > 0
+"""
+
+LATEST_TVL_SQL = f"""
+SELECT {_TVL_COLS} FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY protocol_name
+        ORDER BY snapshot_date DESC, coalesce(data_source = 'Manual', false), NOT coalesce(address = 'Overall', false),
+                 address NULLS FIRST, asset_symbol NULLS FIRST, tvl_usd DESC) AS rn
+    FROM tvl_snapshots
+) WHERE rn = 1
+"""
+
+KNOWN_POOL_ADDRESSES_SQL = """
+WITH p AS (SELECT min(protocol_name) AS name FROM tvl_snapshots WHERE address IS NOT NULL AND address <> 'Overall'),
+a AS (
+    SELECT DISTINCT address FROM tvl_snapshots
+    WHERE protocol_name = (SELECT name FROM p) AND address IS NOT NULL AND address <> 'Overall'
+    ORDER BY address LIMIT 50
+)
+SELECT row_number() OVER (ORDER BY address)::INTEGER AS position, address FROM a
+"""
+
+WAREHOUSE_SCAN_SQL = f"SELECT {_TVL_COLS} FROM tvl_snapshots WHERE protocol_name = {_FIRST_PROTOCOL}"
+
+DIMENSION_SEMI_JOIN_SQL = f"""
+SELECT {_TVL_COLS} FROM tvl_snapshots
+WHERE protocol_name IN (
+    SELECT protocol_name FROM protocol_registry
+    WHERE protocol_segment = (SELECT min(protocol_segment) FROM protocol_registry)
+)
+"""
+
+PROTOCOL_NAME_MATCH_SQL = "SELECT protocol_name FROM protocol_registry WHERE lower(protocol_name) LIKE lower('%')"
+
+TVL_TOTAL_RECONCILIATION_SQL = """
+SELECT protocol_name, snapshot_date,
+       count(*) FILTER (WHERE address IS DISTINCT FROM 'Overall') AS address_rows,
+       CAST(sum(tvl_usd) FILTER (WHERE address IS DISTINCT FROM 'Overall') AS DECIMAL(38, 8)) AS address_sum_usd,
+       count(*) FILTER (WHERE address = 'Overall') AS total_rows,
+       CAST(min(tvl_usd) FILTER (WHERE address = 'Overall') AS DECIMAL(38, 8)) AS total_min_usd,
+       CAST(max(tvl_usd) FILTER (WHERE address = 'Overall') AS DECIMAL(38, 8)) AS total_max_usd
+FROM tvl_snapshots GROUP BY protocol_name, snapshot_date
+"""
+
+METRICS_UNPIVOT_SQL = """
+SELECT protocol_name, asset_symbol, pool, observed_at, 'supply_apy' AS metric_name, supply_apy AS metric_value
+FROM lending_rates WHERE supply_apy IS NOT NULL
+UNION ALL
+SELECT protocol_name, asset_symbol, pool, observed_at, 'borrow_apy', borrow_apy FROM lending_rates WHERE borrow_apy IS NOT NULL
+"""
+
+CONSTRAINT_CHECK_SQL = """
+WITH checks AS (
+    SELECT 'tvl_snapshots' AS table_name, 'not_null' AS rule, 'protocol_name' AS column_name, count(*) FILTER (WHERE protocol_name IS NULL) AS violations FROM tvl_snapshots
+    UNION ALL SELECT 'tvl_snapshots', 'not_null', 'snapshot_date', count(*) FILTER (WHERE snapshot_date IS NULL) FROM tvl_snapshots
+    UNION ALL SELECT 'tvl_snapshots', 'not_null', 'tvl_usd', count(*) FILTER (WHERE tvl_usd IS NULL) FROM tvl_snapshots
+    UNION ALL SELECT 'tvl_snapshots', 'length', 'address', count(*) FILTER (WHERE length(address) > 255) FROM tvl_snapshots
+    UNION ALL SELECT 'tvl_snapshots', 'unique', 'protocol_name,asset_symbol,snapshot_date,address', coalesce(sum(n - 1), 0)
+        FROM (SELECT count(*) AS n FROM tvl_snapshots GROUP BY protocol_name, asset_symbol, snapshot_date, address)
+    UNION ALL SELECT 'tvl_snapshots', 'foreign_key', 'protocol_name', count(*) FROM tvl_snapshots
+        WHERE protocol_name IS NOT NULL AND protocol_name NOT IN (SELECT protocol_name FROM protocol_registry WHERE protocol_name IS NOT NULL)
+    UNION ALL SELECT 'tvl_snapshots', 'foreign_key', 'asset_symbol', count(*) FROM tvl_snapshots
+        WHERE asset_symbol IS NOT NULL AND asset_symbol NOT IN (SELECT asset_symbol FROM token_registry WHERE asset_symbol IS NOT NULL)
+    UNION ALL SELECT 'wallet_snapshots', 'not_null', 'protocol_name', count(*) FILTER (WHERE protocol_name IS NULL) FROM wallet_snapshots
+    UNION ALL SELECT 'wallet_snapshots', 'not_null', 'asset_symbol', count(*) FILTER (WHERE asset_symbol IS NULL) FROM wallet_snapshots
+    UNION ALL SELECT 'wallet_snapshots', 'not_null', 'snapshot_date', count(*) FILTER (WHERE snapshot_date IS NULL) FROM wallet_snapshots
+    UNION ALL SELECT 'wallet_snapshots', 'not_null', 'wallet_address', count(*) FILTER (WHERE wallet_address IS NULL) FROM wallet_snapshots
+    UNION ALL SELECT 'wallet_snapshots', 'not_null', 'balance_usd', count(*) FILTER (WHERE balance_usd IS NULL) FROM wallet_snapshots
+    UNION ALL SELECT 'wallet_snapshots', 'length', 'wallet_address', count(*) FILTER (WHERE length(wallet_address) > 255) FROM wallet_snapshots
+    UNION ALL SELECT 'wallet_snapshots', 'unique', 'protocol_name,asset_symbol,snapshot_date,wallet_address', coalesce(sum(n - 1), 0)
+        FROM (SELECT count(*) AS n FROM wallet_snapshots GROUP BY protocol_name, asset_symbol, snapshot_date, wallet_address)
+    UNION ALL SELECT 'wallet_snapshots', 'foreign_key', 'protocol_name', count(*) FROM wallet_snapshots
+        WHERE protocol_name IS NOT NULL AND protocol_name NOT IN (SELECT protocol_name FROM protocol_registry WHERE protocol_name IS NOT NULL)
+    UNION ALL SELECT 'wallet_snapshots', 'foreign_key', 'asset_symbol', count(*) FROM wallet_snapshots
+        WHERE asset_symbol IS NOT NULL AND asset_symbol NOT IN (SELECT asset_symbol FROM token_registry WHERE asset_symbol IS NOT NULL)
+)
+SELECT table_name, rule, column_name, violations::BIGINT AS violations FROM checks WHERE violations > 0
+"""
