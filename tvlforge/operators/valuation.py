@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tvlforge.functions.calendar import utc_date
-from tvlforge.functions.numbers import lovelace_usd, round_half_up
+from tvlforge.functions.numbers import lovelace_usd
 from tvlforge.operators.prices import run_prices
 from tvlforge.operators.registry import asset_of, small, unit_symbols
 from tvlforge.schemas import TVL
@@ -57,7 +57,7 @@ def collateral_filter(utxo_responses: DataFrame, protocol_registry: DataFrame) -
 def value_amount(unit, quantity, ada_price, ada_priced):
     """USD value and ``priced`` flag of one amount (or one summed holding)."""
     is_ada = unit == F.lit("lovelace")
-    value = F.when(is_ada, lovelace_usd(quantity, ada_price)).otherwise(round_half_up(quantity.cast(TVL)))
+    value = F.when(is_ada, lovelace_usd(quantity, ada_price)).otherwise(quantity.try_cast(TVL))
     return value.cast(TVL), (is_ada & ada_priced)
 
 

@@ -26,6 +26,22 @@ from tvlforge.operators import wallets as W
 from tvlforge.operators.dimensions import asset_dimension, protocol_dimension
 from tvlforge.operators.registry import tracked_tokens
 from tvlforge.plans.common import inputs, job_warehouse, latest_day
+from tvlforge.plans.reference import (
+    APY_CANDIDATES,
+    CDP_OWNERS,
+    HOLDER_BALANCES,
+    HOLDERS,
+    LENDING_ROWS,
+    POOL_ENTRIES,
+    POOL_OWNERS,
+    PRICE_QUOTES,
+    PROTOCOL_DAILY,
+    TVL_VALUES,
+    UNIT_SYMBOLS,
+    UTXO_AMOUNTS,
+    holdings_rows,
+    with_steps,
+)
 from tvlforge.schemas import MONEY
 from tvlforge.sinks.warehouse import Warehouse
 from tvlforge.sources import feeds as S
@@ -273,3 +289,174 @@ def risk_metrics_history(spark: SparkSession, data_dir: str, date_from=None, dat
     return wide
 
 
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+
+_TVL_OUT = "protocol_name, snapshot_date, address, asset_symbol, tvl_usd"
+
+_DAILY_PRICES = """
+daily_prices AS (
+    SELECT asset_symbol, (fetched_at AT TIME ZONE 'UTC')::DATE AS snapshot_date,
+           first(price_usd ORDER BY fetched_at DESC, response_id DESC) AS price_usd, max(fetched_at) AS observed_at,
+           'CoinGecko' AS data_source
+    FROM tracked_quotes GROUP BY asset_symbol, (fetched_at AT TIME ZONE 'UTC')::DATE
+)"""
+
+TOKEN_PRICES_JOB_SQL = with_steps(PRICE_QUOTES, _DAILY_PRICES) + (
+    "SELECT asset_symbol, snapshot_date, price_usd, observed_at, data_source FROM daily_prices"
+)
+
+RAW_PRICE_APPEND_SQL = with_steps(PRICE_QUOTES) + "SELECT coin_id, price_usd, fetched_at AS observed_at FROM tracked_quotes"
+
+UPSERT_LATEST_SQL = with_steps(PRICE_QUOTES) + """,
+cut AS (
+    SELECT make_timestamp((epoch_us(min(landed_at)) + epoch_us(max(landed_at))) // 2) AS c FROM price_responses
+),
+parts AS (
+    SELECT q.*, CASE WHEN timezone('UTC', q.landed_at) < (SELECT c FROM cut) THEN 0 ELSE 1 END AS batch FROM tracked_quotes q
+),
+daily AS (
+    SELECT batch, asset_symbol, (fetched_at AT TIME ZONE 'UTC')::DATE AS snapshot_date,
+           first(price_usd ORDER BY fetched_at DESC, response_id DESC) AS price_usd, max(fetched_at) AS observed_at
+    FROM parts GROUP BY batch, asset_symbol, (fetched_at AT TIME ZONE 'UTC')::DATE
+)
+SELECT asset_symbol, snapshot_date, first(price_usd ORDER BY observed_at DESC, batch DESC) AS price_usd,
+       max(observed_at) AS observed_at, 'CoinGecko' AS data_source
+FROM daily GROUP BY asset_symbol, snapshot_date
+"""
+
+PROTOCOL_TVL_JOB_SQL = with_steps(TVL_VALUES, PROTOCOL_DAILY) + (
+    "SELECT protocol_name, snapshot_date, address, asset_symbol, tvl_usd, data_source FROM protocol_daily"
+)
+
+_CDP = with_steps(HOLDERS, UTXO_AMOUNTS, PRICE_QUOTES, UNIT_SYMBOLS, CDP_OWNERS, holdings_rows("cdp", "cdp_owners", "sum", True))
+_CDP_FIRST = with_steps(
+    HOLDERS, UTXO_AMOUNTS, PRICE_QUOTES, UNIT_SYMBOLS, CDP_OWNERS, holdings_rows("cdp", "cdp_owners", "first", True)
+)
+_DEX = with_steps(POOL_ENTRIES, UTXO_AMOUNTS, PRICE_QUOTES, UNIT_SYMBOLS, POOL_OWNERS, holdings_rows("dex", "pool_owners"))
+_ALL_TVL = with_steps(
+    TVL_VALUES,
+    PROTOCOL_DAILY,
+    HOLDERS,
+    UTXO_AMOUNTS,
+    POOL_ENTRIES,
+    PRICE_QUOTES,
+    UNIT_SYMBOLS,
+    CDP_OWNERS,
+    POOL_OWNERS,
+    holdings_rows("cdp", "cdp_owners", "sum", True),
+    holdings_rows("dex", "pool_owners"),
+    LENDING_ROWS,
+)
+
+CDP_TVL_JOB_SQL = _CDP + f"SELECT {_TVL_OUT}, priced, data_source FROM cdp_rows"
+
+CDP_TVL_FIRST_AMOUNT_SQL = _CDP_FIRST + f"SELECT {_TVL_OUT}, priced, data_source FROM cdp_rows"
+
+DEX_POOL_TVL_JOB_SQL = _DEX + f"SELECT {_TVL_OUT}, priced, data_source FROM dex_rows"
+
+LENDING_POOL_TVL_JOB_SQL = with_steps(LENDING_ROWS) + f"SELECT {_TVL_OUT}, data_source FROM lending_rows WHERE tvl_usd IS NOT NULL"
+
+TVL_SOURCE_UNION_SQL = _ALL_TVL + f"""
+, producers AS (
+    SELECT {_TVL_OUT}, NULL::BOOLEAN AS priced, data_source, 0 AS producer FROM protocol_daily
+    UNION ALL SELECT {_TVL_OUT}, priced, data_source, 1 FROM cdp_rows
+    UNION ALL SELECT {_TVL_OUT}, priced, data_source, 2 FROM dex_rows
+    UNION ALL SELECT {_TVL_OUT}, NULL::BOOLEAN, data_source, 3 FROM lending_rows WHERE tvl_usd IS NOT NULL
+)
+SELECT protocol_name, snapshot_date, address, asset_symbol,
+       first(tvl_usd ORDER BY producer) AS tvl_usd, first(priced ORDER BY producer) AS priced,
+       first(data_source ORDER BY producer) AS data_source
+FROM producers GROUP BY protocol_name, snapshot_date, address, asset_symbol
+"""
+
+INSERT_IF_ABSENT_SQL = with_steps(TVL_VALUES, PROTOCOL_DAILY) + """
+SELECT protocol_name, asset_symbol, snapshot_date, address, tvl_usd, data_source FROM tvl_snapshots
+UNION ALL
+SELECT p.protocol_name, p.asset_symbol, p.snapshot_date, p.address, p.tvl_usd, p.data_source FROM protocol_daily p
+WHERE NOT EXISTS (
+    SELECT 1 FROM tvl_snapshots s
+    WHERE s.protocol_name IS NOT DISTINCT FROM p.protocol_name AND s.asset_symbol IS NOT DISTINCT FROM p.asset_symbol
+      AND s.snapshot_date IS NOT DISTINCT FROM p.snapshot_date AND s.address IS NOT DISTINCT FROM p.address
+)
+"""
+
+APY_SNAPSHOTS_JOB_SQL = with_steps(APY_CANDIDATES) + """
+SELECT protocol_name, asset_symbol, snapshot_date, pool_name,
+       CAST(first(v8 ORDER BY observed_at, v8) AS DECIMAL(10, 8)) AS apy_value, 'Estimated' AS data_source
+FROM apy_candidates WHERE abs(v8) < 100
+GROUP BY protocol_name, asset_symbol, snapshot_date, pool_name
+"""
+
+TOP_HOLDERS_SQL = with_steps(HOLDERS, PRICE_QUOTES, HOLDER_BALANCES) + """
+SELECT fetched_at, protocol_name, rank::INTEGER AS rank, wallet_address, CAST(balance_usd AS DECIMAL(38, 8)) AS balance_usd
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY fetched_at, protocol_name ORDER BY balance_usd DESC, wallet_address) AS rank
+    FROM holder_balances WHERE balance_usd IS NOT NULL
+) WHERE rank <= 10
+"""
+
+TOP_WALLETS_JOB_SQL = with_steps(HOLDERS, PRICE_QUOTES, HOLDER_BALANCES) + """,
+ranked AS (
+    SELECT *, (fetched_at AT TIME ZONE 'UTC')::DATE AS snapshot_date,
+           row_number() OVER (PARTITION BY fetched_at, protocol_name ORDER BY balance_usd DESC, wallet_address) AS rank
+    FROM holder_balances WHERE balance_usd IS NOT NULL AND abs(balance_usd) < 1000000000000
+),
+first_run AS (SELECT protocol_name, snapshot_date, min(fetched_at) AS fetched_at FROM ranked WHERE rank <= 10 GROUP BY ALL)
+SELECT r.protocol_name, r.asset_symbol, r.snapshot_date, r.wallet_address, CAST(r.balance_usd AS DECIMAL(20, 8)) AS balance_usd,
+       r.rank::INTEGER AS rank, 'Blockfrost/CoinGecko' AS data_source
+FROM ranked r JOIN first_run f USING (protocol_name, snapshot_date, fetched_at)
+WHERE r.rank <= 10
+"""
+
+_RISK_DAY = """
+risk_day AS (SELECT greatest((SELECT max(snapshot_date) FROM tvl_snapshots), (SELECT max(snapshot_date) FROM wallet_snapshots)) AS as_of),
+vol AS (
+    SELECT protocol_name, count(*) AS n, stddev_samp(tvl_usd::DOUBLE) AS sd FROM tvl_snapshots, risk_day
+    WHERE snapshot_date > as_of - 7 AND snapshot_date <= as_of GROUP BY protocol_name
+),
+ranked_wallets AS (
+    SELECT protocol_name, balance_usd, row_number() OVER (PARTITION BY protocol_name ORDER BY balance_usd DESC) AS rn
+    FROM wallet_snapshots, risk_day WHERE snapshot_date <= as_of
+),
+conc AS (SELECT protocol_name, sum(balance_usd) AS total, sum(balance_usd) FILTER (WHERE rn <= 10) AS top FROM ranked_wallets GROUP BY 1),
+wide AS (
+    SELECT r.protocol_name, (SELECT as_of FROM risk_day) AS as_of,
+           CASE WHEN coalesce(v.n, 0) < 2 THEN 0.0 ELSE v.sd END AS tvl_volatility,
+           CASE WHEN c.total IS NULL OR c.total <= 0 THEN 0.0 ELSE 100.0 * c.top::DOUBLE / c.total::DOUBLE END AS whale_concentration_pct
+    FROM protocol_registry r LEFT JOIN vol v USING (protocol_name) LEFT JOIN conc c USING (protocol_name)
+)"""
+
+RISK_METRICS_JOB_SQL = "WITH " + _RISK_DAY + """
+SELECT protocol_name, as_of AS snapshot_date, 'tvl_volatility' AS metric_name, CAST(tvl_volatility AS DECIMAL(20, 8)) AS metric_value,
+       'Internal Calculation' AS data_source FROM wide
+UNION ALL
+SELECT protocol_name, as_of, 'whale_concentration_pct', CAST(whale_concentration_pct AS DECIMAL(20, 8)), 'Internal Calculation' FROM wide
+"""
+
+RISK_METRICS_HISTORY_SQL = """
+WITH bounds AS (
+    SELECT least((SELECT min(snapshot_date) FROM tvl_snapshots), (SELECT min(snapshot_date) FROM wallet_snapshots)) AS lo,
+           greatest((SELECT max(snapshot_date) FROM tvl_snapshots), (SELECT max(snapshot_date) FROM wallet_snapshots)) AS hi
+),
+days AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS as_of FROM bounds),
+grid AS (SELECT r.protocol_name, d.as_of FROM protocol_registry r CROSS JOIN days d),
+vol AS (
+    SELECT g.protocol_name, g.as_of, count(t.tvl_usd) AS n, stddev_samp(t.tvl_usd::DOUBLE) AS sd
+    FROM grid g LEFT JOIN tvl_snapshots t
+      ON t.protocol_name = g.protocol_name AND t.snapshot_date > g.as_of - 7 AND t.snapshot_date <= g.as_of
+    GROUP BY g.protocol_name, g.as_of
+),
+wr AS (
+    SELECT g.protocol_name, g.as_of, w.balance_usd,
+           row_number() OVER (PARTITION BY g.protocol_name, g.as_of ORDER BY w.balance_usd DESC) AS rn
+    FROM grid g JOIN wallet_snapshots w ON w.protocol_name = g.protocol_name AND w.snapshot_date <= g.as_of
+),
+conc AS (SELECT protocol_name, as_of, sum(balance_usd) AS total, sum(balance_usd) FILTER (WHERE rn <= 10) AS top FROM wr GROUP BY ALL)
+SELECT g.protocol_name, g.as_of,
+       CASE WHEN coalesce(v.n, 0) < 2 THEN 0.0 ELSE v.sd END AS tvl_volatility,
+       CASE WHEN c.total IS NULL OR c.total <= 0 THEN 0.0 ELSE 100.0 * c.top::DOUBLE / c.total::DOUBLE END AS whale_concentration_pct
+FROM grid g LEFT JOIN vol v USING (protocol_name, as_of) LEFT JOIN conc c USING (protocol_name, as_of)
+"""

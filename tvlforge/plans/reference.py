@@ -8,7 +8,7 @@ named steps; a query's reference SQL appends its final ``SELECT``.
 # Usable price responses (200, a JSON object whose values are objects) and their quotes.
 PRICE_QUOTES = r"""
 price_ok AS (
-    SELECT DISTINCT response_id, fetched_at, body
+    SELECT DISTINCT response_id, fetched_at, landed_at, body
     FROM price_responses
     WHERE status = 200
       AND CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
@@ -17,16 +17,16 @@ price_ok AS (
           ELSE false END
 ),
 price_quotes AS (
-    SELECT response_id, fetched_at, e.key AS coin_id,
+    SELECT response_id, fetched_at, landed_at, e.key AS coin_id,
            CASE WHEN json_type(e.value, '$.usd') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
                 THEN TRY_CAST(json_extract(e.value, '$.usd')::VARCHAR AS DECIMAL(20, 8)) END AS price_usd
-    FROM (SELECT response_id, fetched_at, unnest(map_entries(from_json(body, '"MAP(VARCHAR, JSON)"'))) AS e FROM price_ok)
+    FROM (SELECT response_id, fetched_at, landed_at, unnest(map_entries(from_json(body, '"MAP(VARCHAR, JSON)"'))) AS e FROM price_ok)
 ),
 tracked AS (
     SELECT asset_symbol, coin_id FROM token_registry WHERE coin_id IS NOT NULL
 ),
 tracked_quotes AS (
-    SELECT q.response_id, q.fetched_at, t.asset_symbol, q.coin_id, q.price_usd
+    SELECT q.response_id, q.fetched_at, q.landed_at, t.asset_symbol, q.coin_id, q.price_usd
     FROM price_quotes q JOIN tracked t ON t.coin_id = q.coin_id
     WHERE q.price_usd IS NOT NULL
 ),
@@ -169,3 +169,112 @@ SCALED_VALUE = "round(TRY_CAST(CAST({q} AS VARCHAR) || 'E-' || CAST({d} AS VARCH
 def with_steps(*parts: str) -> str:
     """Join building blocks into one ``WITH`` clause."""
     return "WITH " + ",".join(p.strip("\n") for p in parts) + "\n"
+
+
+# Protocol totals: per day the earliest usable feed value, or a manual zero for protocols without a feed.
+PROTOCOL_DAILY = r"""
+protocol_daily AS (
+    SELECT r.protocol_name, (v.fetched_at AT TIME ZONE 'UTC')::DATE AS snapshot_date, 'Overall' AS address,
+           NULL::VARCHAR AS asset_symbol, first(v.tvl_usd ORDER BY v.fetched_at, v.response_id) AS tvl_usd,
+           'DefiLlama' AS data_source
+    FROM tvl_values v JOIN protocol_registry r ON r.feed_id = v.feed_id
+    GROUP BY r.protocol_name, (v.fetched_at AT TIME ZONE 'UTC')::DATE
+    UNION ALL
+    SELECT r.protocol_name, d.day, 'Overall', NULL::VARCHAR, CAST(0 AS DECIMAL(38, 8)), 'Manual'
+    FROM protocol_registry r
+    CROSS JOIN (SELECT DISTINCT (fetched_at AT TIME ZONE 'UTC')::DATE AS day FROM tvl_responses) d
+    WHERE r.feed_id IS NULL
+)"""
+
+UNIT_SYMBOLS = r"""
+unit_symbols AS (
+    SELECT policy_id || asset_name_hex AS unit, asset_symbol FROM token_registry
+    WHERE policy_id IS NOT NULL AND asset_name_hex IS NOT NULL
+    UNION ALL SELECT 'lovelace', 'ADA'
+)"""
+
+
+def holdings_rows(name: str, owners: str, combine: str = "sum", drop_debt_unit: bool = False) -> str:
+    """Steps ``<name>_rows``: value per-run holdings of ``owners`` (fetched_at, address, protocol_name[, debt_unit])
+    and keep the day's earliest run per protocol, day, address and asset."""
+    agg = "sum(u.quantity)" if combine == "sum" else "first(u.quantity ORDER BY u.page, u.output_pos, u.amount_pos)"
+    drop = "AND h.unit <> o.debt_unit" if drop_debt_unit else ""
+    value = SCALED_VALUE.format(q="h.quantity", d="6", p="coalesce(p.ada_price_usd, 0)")
+    return f"""
+{name}_holdings AS (
+    SELECT u.fetched_at, u.address, u.unit, {agg} AS quantity
+    FROM utxo_amounts u SEMI JOIN {owners} o ON o.fetched_at = u.fetched_at AND o.address = u.address
+    WHERE u.quantity IS NOT NULL AND u.unit IS NOT NULL
+    GROUP BY u.fetched_at, u.address, u.unit
+),
+{name}_valued AS (
+    SELECT o.protocol_name, h.fetched_at, h.address, coalesce(s.asset_symbol, h.unit) AS asset_symbol,
+           CASE WHEN h.unit = 'lovelace' THEN {value} ELSE TRY_CAST(h.quantity AS DECIMAL(38, 8)) END AS tvl_usd,
+           (h.unit = 'lovelace' AND p.ada_price_usd IS NOT NULL) AS priced
+    FROM {name}_holdings h
+    JOIN {owners} o ON o.fetched_at = h.fetched_at AND o.address = h.address
+    LEFT JOIN ada_price p ON p.fetched_at = h.fetched_at
+    LEFT JOIN unit_symbols s ON s.unit = h.unit
+    WHERE true {drop}
+),
+{name}_rows AS (
+    SELECT protocol_name, (fetched_at AT TIME ZONE 'UTC')::DATE AS snapshot_date, address, asset_symbol,
+           CAST(first(tvl_usd ORDER BY fetched_at) AS DECIMAL(38, 8)) AS tvl_usd,
+           first(priced ORDER BY fetched_at) AS priced, 'Blockfrost/CoinGecko' AS data_source
+    FROM {name}_valued WHERE tvl_usd IS NOT NULL
+    GROUP BY protocol_name, (fetched_at AT TIME ZONE 'UTC')::DATE, address, asset_symbol
+)"""
+
+
+CDP_OWNERS = r"""
+cdp_owners AS (
+    SELECT DISTINCT h.fetched_at, h.address, r.protocol_name, r.debt_unit
+    FROM holder_entries h JOIN protocol_registry r ON r.debt_unit = h.unit
+)"""
+
+POOL_OWNERS = r"""
+pool_owners AS (
+    SELECT DISTINCT e.fetched_at, e.pool_address AS address, r.protocol_name
+    FROM pool_entries e JOIN protocol_registry r ON lower(r.protocol_name) = e.protocol_key
+    WHERE e.pool_address IS NOT NULL
+)"""
+
+LENDING_ROWS = r"""
+lending_rows AS (
+    SELECT protocol_name, (observed_at AT TIME ZONE 'UTC')::DATE AS snapshot_date, address, asset_symbol,
+           TRY_CAST(CAST(first(tvl_usd ORDER BY observed_at, tvl_usd) AS VARCHAR) AS DECIMAL(38, 8)) AS tvl_usd,
+           'Dummy Data' AS data_source
+    FROM pool_values WHERE tvl_usd IS NOT NULL
+    GROUP BY protocol_name, (observed_at AT TIME ZONE 'UTC')::DATE, address, asset_symbol
+)"""
+
+# Top holders: per run and CDP protocol, holder balances in USD at the run's quote of the debt token.
+HOLDER_BALANCES = r"""
+debt_tokens AS (
+    SELECT r.protocol_name, r.debt_unit AS unit, t.asset_symbol, t.decimals
+    FROM protocol_registry r JOIN token_registry t ON t.policy_id || t.asset_name_hex = r.debt_unit
+),
+token_run_price AS (SELECT fetched_at, asset_symbol, min(price_usd) AS price_usd FROM tracked_quotes GROUP BY ALL),
+holder_balances AS (
+    SELECT h.fetched_at, d.protocol_name, d.asset_symbol, h.address AS wallet_address,
+           """ + SCALED_VALUE.format(q="h.quantity", d="coalesce(d.decimals, 0)", p="p.price_usd") + r""" AS balance_usd
+    FROM holder_entries h
+    JOIN debt_tokens d ON d.unit = h.unit
+    JOIN token_run_price p ON p.fetched_at = h.fetched_at AND p.asset_symbol = d.asset_symbol
+    WHERE h.quantity IS NOT NULL
+)"""
+
+# Yields: supply and borrow candidates per reading, rounded to 8 places.
+APY_CANDIDATES = r"""
+apy_sides AS (
+    SELECT protocol_name, asset_symbol, observed_at, trim(pool, ' ' || chr(9) || chr(10) || chr(13)) || ' - Supply' AS pool_name,
+           supply_apy AS value FROM lending_rates WHERE supply_apy IS NOT NULL
+    UNION ALL
+    SELECT protocol_name, asset_symbol, observed_at, trim(pool, ' ' || chr(9) || chr(10) || chr(13)) || ' - Borrow',
+           borrow_apy FROM lending_rates WHERE borrow_apy IS NOT NULL
+),
+apy_candidates AS (
+    SELECT *, (observed_at AT TIME ZONE 'UTC')::DATE AS snapshot_date,
+           TRY_CAST(CAST(value AS VARCHAR) AS DECIMAL(38, 8)) AS v8
+    FROM apy_sides
+)"""
