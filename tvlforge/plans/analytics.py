@@ -10,7 +10,9 @@ from tvlforge.operators import quality as Q
 from tvlforge.operators import reads as RD
 from tvlforge.operators import risk as R
 from tvlforge.operators import tvl as T
+from tvlforge.plans import facts as _facts_sql
 from tvlforge.plans.common import first_protocol, inputs, latest_day
+from tvlforge.plans.reference import TVL_VALUES, with_steps
 from tvlforge.plans.facts import cdp_tvl_rows, dex_pool_tvl_rows
 
 
@@ -345,3 +347,30 @@ WITH checks AS (
 )
 SELECT table_name, rule, column_name, violations::BIGINT AS violations FROM checks WHERE violations > 0
 """
+
+COLLATERAL_BY_ASSET_DAILY_SQL = _facts_sql._CDP + """
+SELECT protocol_name, snapshot_date, asset_symbol, count(DISTINCT address)::BIGINT AS positions,
+       CAST(sum(tvl_usd) AS DECIMAL(38, 8)) AS collateral_usd,
+       CAST(coalesce(sum(tvl_usd) FILTER (WHERE NOT priced), 0) AS DECIMAL(38, 8)) AS unpriced_usd
+FROM cdp_rows GROUP BY protocol_name, snapshot_date, asset_symbol
+"""
+
+UNPRICED_COLLATERAL_SHARE_SQL = _facts_sql._ALL_TVL + """
+, onchain AS (SELECT * FROM cdp_rows UNION ALL SELECT * FROM dex_rows),
+agg AS (
+    SELECT protocol_name, snapshot_date, CAST(sum(tvl_usd) AS DECIMAL(38, 8)) AS total_usd,
+           CAST(coalesce(sum(tvl_usd) FILTER (WHERE NOT priced), 0) AS DECIMAL(38, 8)) AS unpriced_usd
+    FROM onchain GROUP BY protocol_name, snapshot_date
+)
+SELECT protocol_name, snapshot_date, total_usd, unpriced_usd,
+       CASE WHEN total_usd <> 0 THEN 100.0 * unpriced_usd::DOUBLE / total_usd::DOUBLE END AS unpriced_pct
+FROM agg
+"""
+
+TVL_SOURCE_FALLBACK_SQL = with_steps(TVL_VALUES) + """
+SELECT v.fetched_at, r.protocol_name, 'Overall' AS address, NULL::VARCHAR AS asset_symbol, v.tvl_usd, 'DefiLlama' AS data_source
+FROM tvl_values v JOIN protocol_registry r ON r.feed_id = v.feed_id
+UNION ALL
+SELECT t.fetched_at, r.protocol_name, 'Overall', NULL::VARCHAR, CAST(0 AS DECIMAL(38, 8)), 'Manual'
+FROM (SELECT DISTINCT fetched_at FROM tvl_responses) t CROSS JOIN protocol_registry r WHERE r.feed_id IS NULL
+"""

@@ -9,6 +9,7 @@ from tvlforge.operators import apy as A
 from tvlforge.operators import tvl as T
 from tvlforge.operators import valuation as V
 from tvlforge.operators import wallets as W
+from tvlforge.plans import facts as _facts
 from tvlforge.plans.common import inputs
 from tvlforge.plans.facts import daily_prices, raw_quotes
 from tvlforge.sinks.warehouse import Warehouse, run_warehouse
@@ -105,3 +106,10 @@ def streaming_tvl_ingest(spark: SparkSession, data_dir: str, warehouse: Warehous
     }
     run_streams(spark, wh, source_dir or data_dir, sources, on_days)
     return wh.written("tvl_fact").select(*T.TVL_COLUMNS)
+
+
+# Reference SQL: at the end of a stream each fact equals its batch job over the whole tables.
+STREAMING_PRICE_INGEST_SQL = _facts.TOKEN_PRICES_JOB_SQL
+STREAMING_APY_INGEST_SQL = _facts.APY_SNAPSHOTS_JOB_SQL
+STREAMING_TVL_INGEST_SQL = _facts.TVL_SOURCE_UNION_SQL
+STREAMING_WALLET_INGEST_SQL = _facts.TOP_WALLETS_JOB_SQL
