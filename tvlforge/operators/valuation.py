@@ -80,7 +80,8 @@ def holdings(amounts: DataFrame, combine: str = "sum") -> DataFrame:
     if combine == "sum":
         return g.agg(F.sum("quantity").alias("quantity"))
     if combine == "first":
-        return g.agg(F.min_by("quantity", F.struct("page", "output_pos", "amount_pos")).alias("quantity"))
+        at = F.col("page").cast("long") * F.lit(1 << 42) + F.col("output_pos").cast("long") * F.lit(1 << 21) + F.col("amount_pos")
+        return g.agg(F.min_by("quantity", at).alias("quantity"))
     raise ValueError(combine)
 
 
@@ -102,10 +103,9 @@ def daily_tvl_rows(owned: DataFrame, price_responses: DataFrame, token_registry:
         priced.alias("priced"),
     ).where(F.col("tvl_usd").isNotNull())
     keys = ["protocol_name", utc_date(F.col("fetched_at")).alias("snapshot_date"), "address", "asset_symbol"]
-    first = rows.groupBy(*keys).agg(F.min_by(F.struct("tvl_usd", "priced"), "fetched_at").alias("f"))
-    return first.select(
-        "protocol_name", "snapshot_date", "address", "asset_symbol", "f.tvl_usd", "f.priced", F.lit(SOURCE).alias("data_source")
-    )
+    # One row per run and key, so the run time alone orders the candidates.
+    first = rows.groupBy(*keys).agg(F.min_by("tvl_usd", "fetched_at").alias("tvl_usd"), F.min_by("priced", "fetched_at").alias("priced"))
+    return first.select("protocol_name", "snapshot_date", "address", "asset_symbol", "tvl_usd", "priced", F.lit(SOURCE).alias("data_source"))
 
 
 def cdp_tvl(

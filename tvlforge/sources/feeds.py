@@ -82,8 +82,14 @@ def classify(table: str, responses: DataFrame) -> DataFrame:
 
 
 def distinct_responses(df: DataFrame) -> DataFrame:
-    """Drop replayed copies: one row per ``response_id``."""
-    return df.dropDuplicates(["response_id"])
+    """Drop replayed copies: one row per ``response_id``.
+
+    Copies are equal in every column, so a plain ``distinct`` over the
+    projected columns is the same as de-duplicating on the id; it groups on
+    the row itself and needs no aggregation buffer, which keeps it a hash
+    aggregate even with the body in the row.
+    """
+    return df.distinct()
 
 
 # --------------------------------------------------------------------------- scans
@@ -193,30 +199,31 @@ def utxo_amounts(utxo_responses: DataFrame, addresses: DataFrame | None = None)
 # --------------------------------------------------------------------------- holder pages
 
 
-def holder_page_states(holder_responses: DataFrame) -> DataFrame:
-    """One row per run, unit and page number: state 'good', 'empty' or 'bad', and the chosen response.
-
-    A page with a usable non-empty response is good; otherwise one with a
-    usable empty array is empty; anything else (non-200, not an array of
-    objects) is bad.
-    """
-    df = distinct_responses(
-        holder_responses.select("response_id", "fetched_at", F.col("request_key").alias("unit"), "page", "status", "body")
-    )
+def _holder_ranked(holder_responses: DataFrame) -> DataFrame:
+    """Each holder response with ``rank``: 0 usable and non-empty, 1 usable empty array, 2 anything else."""
+    df = holder_responses.select("response_id", "fetched_at", F.col("request_key").alias("unit"), "page", "status", "body")
     df = classify("holder_responses", df)
-    state = (
+    rank = (
         F.when(~F.col("usable"), F.lit(2))
         .when(F.size(_array(F.col("parsed"))) == 0, F.lit(1))
         .otherwise(F.lit(0))
     )
-    df = df.withColumn("rank", state)
-    best = df.groupBy("fetched_at", "unit", "page").agg(F.min(F.struct("rank", "response_id")).alias("b"))
+    return df.withColumn("rank", rank)
+
+
+def holder_page_states(holder_responses: DataFrame) -> DataFrame:
+    """One row per run, unit and page number: state 'good', 'empty' or 'bad'.
+
+    A page with a usable non-empty response is good; otherwise one with a
+    usable empty array is empty; anything else (non-200, not an array of
+    objects) is bad.  Replayed copies need no removal: the minimum ignores them.
+    """
+    best = _holder_ranked(holder_responses).groupBy("fetched_at", "unit", "page").agg(F.min("rank").alias("rank"))
     return best.select(
         "fetched_at",
         "unit",
         "page",
-        F.element_at(F.array(F.lit("good"), F.lit("empty"), F.lit("bad")), F.col("b.rank") + 1).alias("state"),
-        F.col("b.response_id").alias("response_id"),
+        F.element_at(F.array(F.lit("good"), F.lit("empty"), F.lit("bad")), F.col("rank") + 1).alias("state"),
     )
 
 
@@ -253,40 +260,28 @@ def holder_entries(holder_responses: DataFrame) -> DataFrame:
     """Holders on the read pages, one row per run, unit and distinct address.
 
     Columns: fetched_at, unit, address, first_page (lowest page it is on) and
-    quantity (exact integer from that page, first position on it).
+    quantity (exact integer from that page, first position on it).  Replayed
+    copies of a page list the same holders and disappear in the per-address
+    minimum.
     """
-    states = holder_page_states(holder_responses)
-    bounds = holder_read_bounds(states)
-    read = (
-        states.where(F.col("state") == "good")
-        .join(bounds, ["fetched_at", "unit"])
-        .where(F.col("page") < F.col("stop_page"))
-        .select("response_id", "fetched_at", "unit", "page")
-    )
-    # Replayed copies of a body join twice; the per-address minimum below
-    # removes the repeat, so the bodies need no separate de-duplication.
+    bounds = holder_read_bounds(holder_page_states(holder_responses))
+    good = _holder_ranked(holder_responses).where(F.col("rank") == 0)
+    read = good.join(bounds, ["fetched_at", "unit"]).where(F.col("page") < F.col("stop_page"))
     entries = (
-        holder_responses.select("response_id", "body")
-        .join(read, "response_id")
-        .select("fetched_at", "unit", "page", F.posexplode(_array(parsed_body())).alias("pos", "holder"))
+        read.select("fetched_at", "unit", "page", F.posexplode(_array(F.col("parsed"))).alias("pos", "holder"))
         .select(
             "fetched_at",
             "unit",
             "page",
-            "pos",
+            # (page, position) packed into one long keeps the aggregation buffers fixed-width.
+            (F.col("page").cast("long") * F.lit(1 << 31) + F.col("pos")).alias("at"),
             F.try_variant_get("holder", "$.address", "string").alias("address"),
             integer_decimal(F.try_variant_get("holder", "$.quantity", "string")).alias("quantity"),
         )
         .where(F.col("address").isNotNull())
     )
     return entries.groupBy("fetched_at", "unit", "address").agg(
-        F.min_by(F.struct("page", "pos", "quantity"), F.struct("page", "pos")).alias("f")
-    ).select(
-        "fetched_at",
-        "unit",
-        "address",
-        F.col("f.page").cast("int").alias("first_page"),
-        F.col("f.quantity").alias("quantity"),
+        F.min("page").cast("int").alias("first_page"), F.min_by("quantity", "at").alias("quantity")
     )
 
 
