@@ -142,3 +142,30 @@ def known_pool_addresses(tvl: DataFrame, protocol_name: str | Column, limit: int
         .limit(limit)
     )
     return addrs.select(F.row_number().over(Window.orderBy("address")).cast("int").alias("position"), "address")
+
+
+def tvl_daily_change(tvl: DataFrame) -> DataFrame:
+    """Per protocol and stored day its Overall total beside the previous stored day's, with the change.
+
+    Where a day holds several Overall rows, the one a reader would see is used:
+    non-Manual first, then the larger value.  The window runs over one
+    protocol's days, which the calendar bounds.
+    """
+    totals = tvl.where(F.col("address") == OVERALL)
+    order = F.struct(
+        F.coalesce(F.col("data_source") == "Manual", F.lit(False)).alias("manual"), (-F.col("tvl_usd")).alias("v")
+    )
+    daily = totals.groupBy("protocol_name", "snapshot_date").agg(F.min_by("tvl_usd", order).alias("tvl_usd"))
+    w = Window.partitionBy("protocol_name").orderBy("snapshot_date")
+    prev = daily.withColumn("previous_date", F.lag("snapshot_date").over(w)).withColumn(
+        "previous_tvl_usd", F.lag("tvl_usd").over(w)
+    )
+    # decimal(38,8) - decimal(38,8) would lose a place of scale; (37,8) operands keep it exact.
+    change = (F.col("tvl_usd").cast("decimal(37,8)") - F.col("previous_tvl_usd").cast("decimal(37,8)")).cast("decimal(38,8)")
+    pct = F.when(
+        F.col("previous_tvl_usd") != 0,
+        F.lit(100.0) * (F.col("tvl_usd").cast("double") - F.col("previous_tvl_usd").cast("double")) / F.col("previous_tvl_usd").cast("double"),
+    )
+    return prev.select(
+        "protocol_name", "snapshot_date", "tvl_usd", "previous_date", "previous_tvl_usd", change.alias("change_usd"), pct.alias("change_pct")
+    )

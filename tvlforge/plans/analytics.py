@@ -374,3 +374,27 @@ UNION ALL
 SELECT t.fetched_at, r.protocol_name, 'Overall', NULL::VARCHAR, CAST(0 AS DECIMAL(38, 8)), 'Manual'
 FROM (SELECT DISTINCT fetched_at FROM tvl_responses) t CROSS JOIN protocol_registry r WHERE r.feed_id IS NULL
 """
+
+
+def tvl_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change of each protocol's stored Overall total."""
+    return RD.tvl_daily_change(inputs(spark, data_dir).tvl_snapshots)
+
+
+TVL_DAILY_CHANGE_SQL = """
+WITH daily AS (
+    SELECT protocol_name, snapshot_date,
+           first(tvl_usd ORDER BY coalesce(data_source = 'Manual', false), tvl_usd DESC) AS tvl_usd
+    FROM tvl_snapshots WHERE address = 'Overall' GROUP BY protocol_name, snapshot_date
+),
+prev AS (
+    SELECT *, lag(snapshot_date) OVER (PARTITION BY protocol_name ORDER BY snapshot_date) AS previous_date,
+           lag(tvl_usd) OVER (PARTITION BY protocol_name ORDER BY snapshot_date) AS previous_tvl_usd
+    FROM daily
+)
+SELECT protocol_name, snapshot_date, tvl_usd, previous_date, previous_tvl_usd,
+       CAST(tvl_usd - previous_tvl_usd AS DECIMAL(38, 8)) AS change_usd,
+       CASE WHEN previous_tvl_usd <> 0
+            THEN 100.0 * (tvl_usd::DOUBLE - previous_tvl_usd::DOUBLE) / previous_tvl_usd::DOUBLE END AS change_pct
+FROM prev
+"""
