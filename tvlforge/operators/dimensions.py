@@ -16,11 +16,15 @@ from tvlforge.operators.registry import small, unit_symbols
 
 
 def calendar_days(start, end) -> DataFrame:
-    """Calendar dimension rows for every day from ``start`` to ``end`` inclusive; a reversed range is empty."""
+    """Calendar dimension rows for every day from ``start`` to ``end`` inclusive; a reversed range is empty.
+
+    ``start`` and ``end`` are dates, date texts or scalar date columns.
+    """
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
-    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
+    s = start if isinstance(start, Column) else F.lit(start).cast("date")
+    e = end if isinstance(end, Column) else F.lit(end).cast("date")
     days = spark.range(1).select(F.explode(F.when(s <= e, F.sequence(s, e))).alias("d"))
     return days.select(*calendar_attributes(F.col("d")))
 

@@ -60,6 +60,12 @@ def _quarantine(wh: Warehouse, name: str, table: str, responses: DataFrame) -> N
     wh.save_report(name, S.response_rejects({table: responses}))
 
 
+def _for_addresses(utxo_responses: DataFrame, pairs: DataFrame) -> DataFrame:
+    """UTxO responses of the (fetched_at, address) pairs a job reads, so its quarantine scans only those."""
+    keys = pairs.select("fetched_at", F.col("address").alias("request_key")).distinct()
+    return utxo_responses.join(keys, ["fetched_at", "request_key"], "left_semi")
+
+
 # ------------------------------------------------------------------ prices
 
 
@@ -160,7 +166,8 @@ def cdp_tvl_job(
     bounds = S.holder_read_bounds(S.holder_page_states(i.holder_responses))
     wh.save_report("holder_truncated_runs", bounds.where("truncated"))
     _quarantine(wh, "holder_rejects", "holder_responses", i.holder_responses)
-    _quarantine(wh, "utxo_rejects", "utxo_responses", i.utxo_responses)
+    owners = V.cdp_owners(i.holder_responses, i.protocol_registry)
+    _quarantine(wh, "utxo_rejects", "utxo_responses", _for_addresses(i.utxo_responses, owners))
     rows = cdp_tvl_rows(spark, data_dir, combine).checkpoint()
     wh.insert_new("dim_asset", asset_dimension(i.token_registry, rows.select(F.col("asset_symbol").alias("unit"))))
     wh.insert_new("tvl_fact", rows)
@@ -186,7 +193,8 @@ def dex_pool_tvl_job(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     wh = job_warehouse(spark, "dex_pool_tvl_job", i, warehouse)
     wh.save_report("address_registry", H.address_registry(i.pool_responses, i.protocol_registry))
     _quarantine(wh, "pool_rejects", "pool_responses", i.pool_responses)
-    _quarantine(wh, "utxo_rejects", "utxo_responses", i.utxo_responses)
+    pools = V.pool_addresses(S.pool_list_entries(i.pool_responses), i.protocol_registry)
+    _quarantine(wh, "utxo_rejects", "utxo_responses", _for_addresses(i.utxo_responses, pools))
     rows = dex_pool_tvl_rows(spark, data_dir).checkpoint()
     wh.insert_new("tvl_fact", rows)
     _retention(wh, "tvl_fact", retention_days, as_of)

@@ -112,9 +112,17 @@ class Warehouse:
         return self.spark.read.parquet(os.path.join(self.root, "reports", name))
 
     def new_rows(self, table: str, batch: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
-        """Batch rows whose key is not stored yet (one per key, the batch must be unique on it)."""
+        """Batch rows whose key is not stored yet (one per key, the batch must be unique on it).
+
+        Stored rows are first narrowed to the dates the batch touches, so
+        only those partitions are read (dynamic partition pruning).
+        """
         keys = keys or FACT_KEYS[table]
-        stored = self.read(table).select(*keys)
+        part = PARTITION_COLUMN.get(table)
+        stored = self.read(table)
+        if part and part in batch.columns:
+            stored = stored.join(batch.select(part).distinct(), part, "left_semi")
+        stored = stored.select(*keys)
         return batch.join(stored, null_safe_match(batch, stored, keys), "left_anti")
 
     def insert_new(self, table: str, batch: DataFrame, keys: tuple[str, ...] | None = None) -> int:

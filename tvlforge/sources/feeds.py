@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from tvlforge.functions.calendar import utc_date
 from tvlforge.functions.numbers import integer_decimal, json_number_text, to_decimal
+from tvlforge.operators.registry import small
 from tvlforge.schemas import MONEY, TVL
 
 OK = 200
+SALT = 16
 
 
 def _is_object(v: Column) -> Column:
@@ -130,9 +132,7 @@ def protocol_tvl_values(tvl_responses: DataFrame) -> DataFrame:
 def usable_responses(table: str, responses: DataFrame) -> DataFrame:
     """One row per usable response of a feed: response_id, fetched_at, request_key, page."""
     df = responses.where(F.col("status") == OK).select("response_id", "fetched_at", "request_key", "page", "status", "body")
-    return classify(table, df).where("usable").select("response_id", "fetched_at", "request_key", "page").dropDuplicates(
-        ["response_id"]
-    )
+    return classify(table, df).where("usable").select("response_id", "fetched_at", "request_key", "page").distinct()
 
 
 def pool_list_entries(pool_responses: DataFrame) -> DataFrame:
@@ -167,7 +167,15 @@ def utxo_amounts(utxo_responses: DataFrame, addresses: DataFrame | None = None)
         "response_id", "fetched_at", F.col("request_key").alias("address"), "page", "status", "body"
     )
     if addresses is not None:
-        df = df.join(addresses.select("fetched_at", "address").distinct(), ["fetched_at", "address"], "left_semi")
+        # One address can hold most of a run's pages.  Salting the join key by
+        # response id spreads such an address over SALT partitions (the small
+        # address side is copied once per salt), and the copy removal below
+        # reuses that partitioning instead of shuffling the bodies again.
+        df = df.withColumn("_salt", F.pmod(F.xxhash64("response_id"), F.lit(SALT)))
+        pairs = addresses.select("fetched_at", "address").distinct().withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALT - 1).cast("long")))
+        )
+        df = df.join(pairs, ["fetched_at", "address", "_salt"], "left_semi")
     df = classify("utxo_responses", distinct_responses(df)).where("usable")
     outputs = df.select(
         "response_id", "fetched_at", "address", "page", F.posexplode(_array(F.col("parsed"))).alias("output_pos", "output")
@@ -264,7 +272,9 @@ def holder_entries(holder_responses: DataFrame) -> DataFrame:
     copies of a page list the same holders and disappear in the per-address
     minimum.
     """
-    bounds = holder_read_bounds(holder_page_states(holder_responses))
+    # One row per run and unit: grows with runs, not holders.  Broadcasting it
+    # keeps a unit with very many pages from landing in one join partition.
+    bounds = small(holder_read_bounds(holder_page_states(holder_responses)), 1_000_000)
     good = _holder_ranked(holder_responses).where(F.col("rank") == 0)
     read = good.join(bounds, ["fetched_at", "unit"]).where(F.col("page") < F.col("stop_page"))
     entries = (
@@ -291,13 +301,9 @@ def holder_entries(holder_responses: DataFrame) -> DataFrame:
 def _classified_ids(table: str, df: DataFrame) -> DataFrame:
     """Per response_id of one table: copies, envelope columns and reason (narrow; bodies stay map-side)."""
     c = classify(table, df.select("response_id", "fetched_at", "landed_at", "request_key", "status", "body"))
-    return c.groupBy("response_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("fetched_at").alias("fetched_at"),
-        F.first("landed_at").alias("landed_at"),
-        F.first("request_key").alias("request_key"),
-        F.first("status").alias("status"),
-        F.first("reason", ignorenulls=False).alias("reason"),
+    # Copies agree on every column, so grouping on all of them keeps one row per id with a fixed-width count buffer.
+    return c.groupBy("response_id", "fetched_at", "landed_at", "request_key", "status", "reason").agg(
+        F.count(F.lit(1)).alias("copies")
     ).withColumn("table_name", F.lit(table))
 
 
@@ -311,7 +317,7 @@ def response_rejects(feeds: dict[str, DataFrame]) -> DataFrame:
     for table, df in feeds.items():
         c = classify(table, df.select("response_id", "fetched_at", "request_key", "status", "body")).where(~F.col("usable"))
         c = c.select(F.lit(table).alias("table_name"), "response_id", "fetched_at", "request_key", "status", "reason")
-        frames.append(c.dropDuplicates(["response_id"]))
+        frames.append(c.distinct())
     return _union(frames)
 
 
@@ -332,7 +338,7 @@ def late_landings(feeds: dict[str, DataFrame], max_lag_seconds: int = 3600) -> D
     for t, df in feeds.items():
         late = df.select("response_id", "fetched_at", "landed_at").where(lag_us > F.lit(max_lag_seconds * 1_000_000))
         frames.append(
-            late.dropDuplicates(["response_id"]).select(
+            late.distinct().select(
                 F.lit(t).alias("table_name"),
                 "response_id",
                 "fetched_at",

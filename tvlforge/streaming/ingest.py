@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tvlforge.functions.calendar import utc_date
-from tvlforge.schemas import INPUTS
+from tvlforge.schemas import ENVELOPE, INPUTS
 from tvlforge.sinks.warehouse import Warehouse, null_safe_match
 
 DAY = "landed_day"
@@ -62,7 +62,7 @@ class LandingZone:
         schema = INPUTS[table]
         rows = batch.select(*schema.fieldNames()).withColumn(DAY, utc_date(F.col(time_col)))
         keys = ("response_id",) if "response_id" in schema.fieldNames() else tuple(schema.fieldNames())
-        rows = rows.dropDuplicates(list(keys)).checkpoint()
+        rows = rows.distinct().checkpoint()  # copies are whole-row equal
         days = [r[DAY] for r in rows.select(DAY).distinct().collect()]
         if not days:
             return []
@@ -101,22 +101,37 @@ def run_streams(
     on_days: Callable[[list], None],
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Stream each source table (name -> time column) to completion, recomputing touched days after each batch."""
+    """Stream the source tables (name -> time column) to completion, recomputing touched days after each batch.
+
+    Tables that share the landed-response envelope are read as one unioned
+    stream, so a micro-batch carrying several feeds recomputes its days once.
+    """
     zone = LandingZone(wh)
-    for table, time_col in sources.items():
-        reader = spark.readStream.schema(INPUTS[table])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(source_path(data_dir, table))
-
-        def fold(batch: DataFrame, batch_id: int, table=table, time_col=time_col) -> None:
-            days = zone.land(table, batch, time_col)
+    groups: dict[str, list[str]] = {}
+    for table in sources:
+        shape = "envelope" if INPUTS[table] == ENVELOPE else table
+        groups.setdefault(shape, []).append(table)
+
+    for shape, tables in groups.items():
+        streams = []
+        for table in tables:
+            reader = spark.readStream.schema(INPUTS[table])
+            if max_files_per_trigger:
+                reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+            streams.append(reader.parquet(source_path(data_dir, table)).withColumn("_table", F.lit(table)))
+        stream = reduce(lambda a, b: a.unionByName(b), streams)
+
+        def fold(batch: DataFrame, batch_id: int, tables=tables) -> None:
+            staged = batch.checkpoint()
+            days = set()
+            for table in tables:
+                days.update(zone.land(table, staged.where(F.col("_table") == table), sources[table]))
             if days:
-                on_days(days)
+                on_days(sorted(days))
 
         q = (
             stream.writeStream.foreachBatch(fold)
-            .option("checkpointLocation", os.path.join(wh.root, "streams", table))
+            .option("checkpointLocation", os.path.join(wh.root, "streams", "+".join(tables)))
             .trigger(availableNow=True)
             .start()
         )
