@@ -50,3 +50,28 @@ def test_risk_job_keeps_stored_rows(spark, sf0001):
     again = facts.risk_metrics_job(spark, sf0001, warehouse=wh).collect()
     assert rows and sorted(rows) == sorted(again)
     assert wh.written("risk_fact").count() == len(rows)
+
+
+def test_lag_percentiles_close_to_exact(spark, sf001):
+    from tvlforge.plans import feeds
+
+    got = {(r.table_name, r.day): r for r in feeds.landing_lag_percentiles(spark, sf001).collect()}
+    i = Inputs(spark, sf001)
+    assert got
+    for table in ("price_responses", "tvl_responses", "utxo_responses"):
+        df = getattr(i, table).select("response_id", "fetched_at", "landed_at").distinct()
+        lags = (
+            df.select(F.to_date("fetched_at").alias("day"), ((F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / 1e6).alias("lag"))
+            .groupBy("day")
+            .agg(F.sort_array(F.collect_list("lag")).alias("lags"))
+            .collect()
+        )
+        for r in lags:
+            values = r.lags
+            row = got[(table, r.day)]
+            assert row.responses == len(values)
+            # the sketch returns a value whose rank is within 1/accuracy of the asked rank
+            for p, v in ((0.5, row.p50_lag_seconds), (0.9, row.p90_lag_seconds), (0.99, row.p99_lag_seconds)):
+                assert v in values
+                rank = sum(1 for x in values if x <= v)
+                assert abs(rank - p * len(values)) <= max(1, 0.01 * len(values)) + 1

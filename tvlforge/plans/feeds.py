@@ -254,3 +254,32 @@ SELECT r.fetched_at, t.asset_symbol, t.coin_id
 FROM (SELECT DISTINCT fetched_at FROM price_responses) r, tracked t
 WHERE NOT EXISTS (SELECT 1 FROM price_quotes q WHERE q.fetched_at = r.fetched_at AND q.coin_id = t.coin_id AND q.price_usd IS NOT NULL)
 """
+
+
+def landing_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing lag percentiles per feed and day, to size the streaming lateness budget."""
+    return S.landing_lag_percentiles(feeds(inputs(spark, data_dir)))
+
+
+def holder_churn_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders of each debt unit gained and lost from one day with holders to the next."""
+    return H.holder_churn(inputs(spark, data_dir).holder_responses)
+
+
+HOLDER_CHURN_DAILY_SQL = with_steps(HOLDERS) + """,
+daily AS (SELECT DISTINCT unit, (fetched_at AT TIME ZONE 'UTC')::DATE AS day, address FROM holder_entries),
+days AS (
+    SELECT unit, day, count(*) AS holders, lag(day) OVER (PARTITION BY unit ORDER BY day) AS previous_day
+    FROM daily GROUP BY unit, day
+)
+SELECT d.unit, d.day, d.holders::BIGINT AS holders, d.previous_day,
+       CASE WHEN d.previous_day IS NOT NULL THEN (
+           SELECT count(*) FROM daily t WHERE t.unit = d.unit AND t.day = d.day
+             AND NOT EXISTS (SELECT 1 FROM daily p WHERE p.unit = d.unit AND p.day = d.previous_day AND p.address = t.address)
+       ) END::BIGINT AS new_holders,
+       CASE WHEN d.previous_day IS NOT NULL THEN (
+           SELECT count(*) FROM daily p WHERE p.unit = d.unit AND p.day = d.previous_day
+             AND NOT EXISTS (SELECT 1 FROM daily t WHERE t.unit = d.unit AND t.day = d.day AND t.address = p.address)
+       ) END::BIGINT AS gone_holders
+FROM days d
+"""

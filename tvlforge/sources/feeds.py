@@ -365,3 +365,30 @@ def feed_health_daily(feeds: dict[str, DataFrame], late_after_seconds: int = 360
             )
         )
     return _union(frames)
+
+
+def landing_lag_percentiles(feeds: dict[str, DataFrame], accuracy: int = 10_000) -> DataFrame:
+    """Per table and UTC day of the run: responses and the 50th, 90th and 99th percentile landing lag in seconds.
+
+    Percentiles come from Spark's mergeable quantile sketch (relative rank
+    error about 1/accuracy), so a feed with many responses a day is never
+    gathered into one task.  Each response counts once.
+    """
+    frames = []
+    for t, df in feeds.items():
+        ids = df.select("response_id", "fetched_at", "landed_at").distinct()
+        lag = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(1_000_000.0)
+        q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
+        frames.append(
+            ids.groupBy(F.lit(t).alias("table_name"), utc_date(F.col("fetched_at")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("responses"), q.alias("q"))
+            .select(
+                "table_name",
+                "day",
+                "responses",
+                F.col("q")[0].alias("p50_lag_seconds"),
+                F.col("q")[1].alias("p90_lag_seconds"),
+                F.col("q")[2].alias("p99_lag_seconds"),
+            )
+        )
+    return _union(frames)
