@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tvlforge.functions.calendar import utc_date
 from tvlforge.functions.numbers import lovelace_usd
-from tvlforge.operators.prices import run_prices
+from tvlforge.operators.prices import ada_price_per_run
 from tvlforge.operators.registry import asset_of, small, unit_symbols
-from tvlforge.schemas import TVL
+from tvlforge.schemas import MONEY, TVL
 from tvlforge.sources.feeds import classify, distinct_responses, holder_entries, utxo_amounts
 
 SOURCE = "Blockfrost/CoinGecko"
+RUNS_LIMIT = 2_000_000  # per-run tables up to this many rows are broadcast
 
 
 def debt_units(protocol_registry: DataFrame) -> DataFrame:
@@ -64,9 +65,12 @@ def value_amount(unit, quantity, ada_price, ada_priced):
 def collateral_valuation(utxo_responses: DataFrame, price_responses: DataFrame, token_registry: DataFrame) -> DataFrame:
     """Every UTxO amount valued in USD at its run's ADA price."""
     amounts = utxo_amounts(utxo_responses).where(F.col("quantity").isNotNull() & F.col("unit").isNotNull())
-    prices = run_prices(utxo_responses, price_responses, token_registry)
+    # One price row per run: broadcast it (size-checked) so amounts never shuffle by run alone.
+    prices = small(ada_price_per_run(price_responses, token_registry), RUNS_LIMIT)
     a = amounts.join(prices, "fetched_at", "left")
-    value, priced = value_amount(F.col("unit"), F.col("quantity"), F.col("ada_price_usd"), F.coalesce(F.col("priced"), F.lit(False)))
+    value, priced = value_amount(
+        F.col("unit"), F.col("quantity"), F.coalesce(F.col("ada_price_usd"), F.lit(0)).cast(MONEY), F.col("ada_price_usd").isNotNull()
+    )
     return a.select(
         "response_id", "output_pos", "amount_pos", "fetched_at", "unit", value.alias("value_usd"), priced.alias("priced")
     )
@@ -90,10 +94,13 @@ def daily_tvl_rows(owned: DataFrame, price_responses: DataFrame, token_registry:
 
     Returns protocol_name, snapshot_date, address, asset_symbol, tvl_usd, priced, data_source.
     """
-    prices = run_prices(owned, price_responses, token_registry)
+    # One price row per run, broadcast after a size check so holdings never shuffle by run alone.
+    prices = small(ada_price_per_run(price_responses, token_registry), RUNS_LIMIT)
     units = small(unit_symbols(token_registry))
     v = owned.join(prices, "fetched_at", "left").join(units, "unit", "left")
-    value, priced = value_amount(F.col("unit"), F.col("quantity"), F.col("ada_price_usd"), F.coalesce(F.col("priced"), F.lit(False)))
+    value, priced = value_amount(
+        F.col("unit"), F.col("quantity"), F.coalesce(F.col("ada_price_usd"), F.lit(0)).cast(MONEY), F.col("ada_price_usd").isNotNull()
+    )
     rows = v.select(
         "fetched_at",
         "protocol_name",
