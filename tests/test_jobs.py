@@ -75,3 +75,26 @@ def test_lag_percentiles_close_to_exact(spark, sf001):
                 assert v in values
                 rank = sum(1 for x in values if x <= v)
                 assert abs(rank - p * len(values)) <= max(1, 0.01 * len(values)) + 1
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from tvlforge.plans import analytics, feeds
+
+    checks = [
+        lambda: facts.token_prices_job(spark, sf001),
+        lambda: analytics.tvl_series_response(spark, sf001),
+        lambda: analytics.risk_metrics_response(spark, sf001),
+        lambda: feeds.feed_health_daily(spark, sf001),
+    ]
+    utc = [rows_of_spark(c()) for c in checks]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # collect in UTC again so only the computation, not the display, sees the other zone
+        frames = [c() for c in checks]
+        spark.conf.set("spark.sql.session.timeZone", old)
+        shifted = [rows_of_spark(f) for f in frames]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    for a, b in zip(utc, shifted):
+        assert not diff(a, b)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tvlforge.functions.calendar import iso_utc_midnight, utc_midnight
+from tvlforge.functions.calendar import iso_utc_midnight, utc_date, utc_midnight
 from tvlforge.functions.patterns import name_matches, same_name_ignoring_case
 from tvlforge.operators.ordering import with_position
 from tvlforge.operators.tvl import OVERALL
@@ -63,7 +63,7 @@ def tvl_series_response(series: DataFrame, pattern: str) -> DataFrame:
         F.collect_list(
             F.struct(
                 F.col("position"),
-                F.concat(F.date_format(F.col("ts"), "yyyy-MM-dd"), F.lit("T00:00:00+00:00")).alias("timestamp"),
+                iso_utc_midnight(utc_date(F.col("ts"))).alias("timestamp"),
                 F.col("tvl_usd").cast("double").alias("tvl"),
             )
         ).alias("p")
