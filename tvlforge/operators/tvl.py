@@ -97,10 +97,15 @@ def lending_pool_tvl(pool_values: DataFrame) -> DataFrame:
 
 
 def first_producer_wins(producers: list[DataFrame]) -> DataFrame:
-    """Union of producers' TVL rows; per key (null-safe) the earliest producer in the list wins."""
+    """Union of producers' TVL rows; per key (null-safe) the earliest producer wins.
+
+    Producers are ranked by their position in the list, or by their own
+    ``producer`` column when they carry one.
+    """
     ranked = [
-        p.select(*[F.col(c) if c in p.columns else F.lit(None).cast("boolean").alias(c) for c in TVL_COLUMNS]).withColumn(
-            "_producer", F.lit(i)
+        p.select(
+            *[F.col(c) if c in p.columns else F.lit(None).cast("boolean").alias(c) for c in TVL_COLUMNS],
+            (F.col("producer") if "producer" in p.columns else F.lit(i)).alias("_producer"),
         )
         for i, p in enumerate(producers)
     ]

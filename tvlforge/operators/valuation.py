@@ -89,10 +89,11 @@ def holdings(amounts: DataFrame, combine: str = "sum") -> DataFrame:
     raise ValueError(combine)
 
 
-def daily_tvl_rows(owned: DataFrame, price_responses: DataFrame, token_registry: DataFrame) -> DataFrame:
+def daily_tvl_rows(owned: DataFrame, price_responses: DataFrame, token_registry: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Value per-run holdings (fetched_at, protocol_name, address, unit, quantity) and keep the day's earliest run.
 
-    Returns protocol_name, snapshot_date, address, asset_symbol, tvl_usd, priced, data_source.
+    Returns protocol_name, snapshot_date, address, asset_symbol, tvl_usd, priced, data_source
+    (plus ``extra_keys``, which also separate the groups).
     """
     # One price row per run, broadcast after a size check so holdings never shuffle by run alone.
     prices = small(ada_price_per_run(price_responses, token_registry), RUNS_LIMIT)
@@ -103,16 +104,19 @@ def daily_tvl_rows(owned: DataFrame, price_responses: DataFrame, token_registry:
     )
     rows = v.select(
         "fetched_at",
+        *extra_keys,
         "protocol_name",
         "address",
         asset_of(F.col("unit"), F.col("asset_symbol")).alias("asset_symbol"),
         value.alias("tvl_usd"),
         priced.alias("priced"),
     ).where(F.col("tvl_usd").isNotNull())
-    keys = ["protocol_name", utc_date(F.col("fetched_at")).alias("snapshot_date"), "address", "asset_symbol"]
+    keys = [*extra_keys, "protocol_name", utc_date(F.col("fetched_at")).alias("snapshot_date"), "address", "asset_symbol"]
     # One row per run and key, so the run time alone orders the candidates.
     first = rows.groupBy(*keys).agg(F.min_by("tvl_usd", "fetched_at").alias("tvl_usd"), F.min_by("priced", "fetched_at").alias("priced"))
-    return first.select("protocol_name", "snapshot_date", "address", "asset_symbol", "tvl_usd", "priced", F.lit(SOURCE).alias("data_source"))
+    return first.select(
+        *extra_keys, "protocol_name", "snapshot_date", "address", "asset_symbol", "tvl_usd", "priced", F.lit(SOURCE).alias("data_source")
+    )
 
 
 def cdp_tvl(
@@ -153,3 +157,34 @@ def dex_pool_tvl(
     held = holdings(utxo_amounts(utxo_responses, pools))
     owned = held.join(pools, ["fetched_at", "address"])
     return daily_tvl_rows(owned, price_responses, token_registry)
+
+
+CDP_PRODUCER = 1
+DEX_PRODUCER = 2
+
+
+def onchain_tvl(
+    holder_responses: DataFrame,
+    pool_entries: DataFrame,
+    utxo_responses: DataFrame,
+    price_responses: DataFrame,
+    token_registry: DataFrame,
+    protocol_registry: DataFrame,
+) -> DataFrame:
+    """CDP and DEX pool TVL rows from one pass over the UTxO responses, tagged with ``producer`` (1 CDP, 2 DEX).
+
+    The two owner sets (debt-token holders, listed pools) are unioned first,
+    so the bodies are parsed once for both producers.
+    """
+    cdp = cdp_owners(holder_responses, protocol_registry).withColumn("producer", F.lit(CDP_PRODUCER))
+    dex = (
+        pool_addresses(pool_entries, protocol_registry)
+        .withColumn("debt_unit", F.lit(None).cast("string"))
+        .withColumn("producer", F.lit(DEX_PRODUCER))
+    )
+    owners = cdp.unionByName(dex)
+    held = holdings(utxo_amounts(utxo_responses, owners))
+    owned = held.join(owners, ["fetched_at", "address"]).where(
+        F.col("debt_unit").isNull() | (F.col("unit") != F.col("debt_unit"))
+    )
+    return daily_tvl_rows(owned.drop("debt_unit"), price_responses, token_registry, ("producer",))

@@ -13,7 +13,7 @@ from tvlforge.operators import tvl as T
 from tvlforge.plans import facts as _facts_sql
 from tvlforge.plans.common import first_protocol, inputs, latest_day
 from tvlforge.plans.reference import TVL_VALUES, with_steps
-from tvlforge.plans.facts import cdp_tvl_rows, dex_pool_tvl_rows
+from tvlforge.plans.facts import cdp_tvl_rows, onchain_tvl_rows
 
 
 def _day(value, default):
@@ -142,7 +142,7 @@ def collateral_by_asset_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpriced_collateral_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of daily on-chain TVL resting on a placeholder price."""
-    return T.unpriced_share(cdp_tvl_rows(spark, data_dir).unionByName(dex_pool_tvl_rows(spark, data_dir)))
+    return T.unpriced_share(onchain_tvl_rows(spark, data_dir).drop("producer"))
 
 
 def metrics_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -211,14 +211,23 @@ def lending_pool_tvl_job(spark: SparkSession, data_dir: str, warehouse: Warehous
     return rows
 
 
+def onchain_tvl_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CDP and DEX pool rows from one pass over the UTxO bodies, with their ``producer`` tag."""
+    i = inputs(spark, data_dir)
+    return V.onchain_tvl(
+        i.holder_responses, S.pool_list_entries(i.pool_responses), i.utxo_responses, i.price_responses, i.token_registry,
+        i.protocol_registry,
+    )
+
+
 def tvl_source_union_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     i = inputs(spark, data_dir)
+    # Producer order: protocol totals (0), CDP (1), DEX pools (2), lending pools (3).
     return T.first_producer_wins(
         [
             T.protocol_tvl_daily(i.tvl_responses, i.protocol_registry),
-            cdp_tvl_rows(spark, data_dir),
-            dex_pool_tvl_rows(spark, data_dir),
-            T.lending_pool_tvl(i.pool_values),
+            onchain_tvl_rows(spark, data_dir),
+            T.lending_pool_tvl(i.pool_values).withColumn("producer", F.lit(3)),
         ]
     )
 

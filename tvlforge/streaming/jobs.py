@@ -89,9 +89,8 @@ def streaming_tvl_ingest(spark: SparkSession, data_dir: str, warehouse: Warehous
         rows = T.first_producer_wins(
             [
                 T.protocol_tvl_daily(tvl, i.protocol_registry),
-                V.cdp_tvl(holders, utxos, prices, i.token_registry, i.protocol_registry),
-                V.dex_pool_tvl(S.pool_list_entries(pools), utxos, prices, i.token_registry, i.protocol_registry),
-                T.lending_pool_tvl(readings),
+                V.onchain_tvl(holders, S.pool_list_entries(pools), utxos, prices, i.token_registry, i.protocol_registry),
+                T.lending_pool_tvl(readings).withColumn("producer", F.lit(3)),
             ]
         )
         replace_days(wh, "tvl_fact", rows, days)
