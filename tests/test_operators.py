@@ -341,3 +341,10 @@ def test_plans_stay_in_the_jvm_and_push_down(spark, sf0001):
     assert "WindowGroupLimit" in plan(top)
     scan = plan(analytics.warehouse_scan(spark, sf0001, "Vaultly", "2025-01-10", "2025-01-20"))
     assert "EqualTo(protocol_name,Vaultly)" in scan and "GreaterThanOrEqual(snapshot_date,2025-01-10)" in scan
+
+
+def test_every_amount_gets_a_row_even_without_integer_quantity(spark):
+    body = json.dumps([{"tx_hash": "tx0", "output_index": 0, "amount": [{"unit": "lovelace", "quantity": "12.5"}, {"unit": "lovelace", "quantity": "2000000"}]}])
+    u = responses(spark, [(10, RUN1, "addr_x", 1, 200, body)])
+    rows = sorted(V.collateral_valuation(u, _prices(spark, [(RUN1, 0.5)]), tokens(spark)).collect(), key=lambda r: r.amount_pos)
+    assert [(r.value_usd, r.priced) for r in rows] == [(None, True), (Decimal("1.00000000"), True)]

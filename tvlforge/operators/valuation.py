@@ -57,14 +57,14 @@ def collateral_filter(utxo_responses: DataFrame, protocol_registry: DataFrame) -
 
 def value_amount(unit, quantity, ada_price, ada_priced):
     """USD value and ``priced`` flag of one amount (or one summed holding)."""
-    is_ada = unit == F.lit("lovelace")
+    is_ada = F.coalesce(unit == F.lit("lovelace"), F.lit(False))
     value = F.when(is_ada, lovelace_usd(quantity, ada_price)).otherwise(quantity.try_cast(TVL))
     return value.cast(TVL), (is_ada & ada_priced)
 
 
 def collateral_valuation(utxo_responses: DataFrame, price_responses: DataFrame, token_registry: DataFrame) -> DataFrame:
-    """Every UTxO amount valued in USD at its run's ADA price."""
-    amounts = utxo_amounts(utxo_responses).where(F.col("quantity").isNotNull() & F.col("unit").isNotNull())
+    """Every UTxO amount valued in USD at its run's ADA price (null value when the quantity is not an integer)."""
+    amounts = utxo_amounts(utxo_responses)
     # One price row per run: broadcast it (size-checked) so amounts never shuffle by run alone.
     prices = small(ada_price_per_run(price_responses, token_registry), RUNS_LIMIT)
     a = amounts.join(prices, "fetched_at", "left")

@@ -266,7 +266,8 @@ def top_wallets_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     """Daily top-k holders in USD of each CDP debt token, from the day's first run with holder pages."""
     i = inputs(spark, data_dir)
     wh = job_warehouse(spark, "top_wallets_job", i, warehouse)
-    fit, bad = W.wallet_candidates(i.holder_responses, i.price_responses, i.token_registry, i.protocol_registry)
+    balances = W.holder_balances(i.holder_responses, i.price_responses, i.token_registry, i.protocol_registry).checkpoint()
+    fit, bad = W.split_fitting(balances)
     wh.save_report("wallet_quarantine", bad)
     rows = W.daily_top_wallets(fit, k).checkpoint()
     wh.insert_new("wallet_fact", rows)

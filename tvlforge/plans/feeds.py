@@ -230,11 +230,10 @@ WHERE unit IS NULL OR unit NOT IN (SELECT debt_unit FROM protocol_registry WHERE
 
 COLLATERAL_VALUATION_SQL = with_steps(UTXO_AMOUNTS, PRICE_QUOTES) + f"""
 SELECT a.response_id, a.output_pos, a.amount_pos, a.fetched_at, a.unit,
-       CAST(CASE WHEN a.unit = 'lovelace' THEN {SCALED_VALUE.format(q="a.quantity", d="6", p="coalesce(p.ada_price_usd, 0)")}
+       CAST(CASE WHEN coalesce(a.unit = 'lovelace', false) THEN {SCALED_VALUE.format(q="a.quantity", d="6", p="coalesce(p.ada_price_usd, 0)")}
             ELSE CAST(a.quantity AS DECIMAL(38, 8)) END AS DECIMAL(38, 8)) AS value_usd,
-       (a.unit = 'lovelace' AND p.ada_price_usd IS NOT NULL) AS priced
+       (coalesce(a.unit = 'lovelace', false) AND p.ada_price_usd IS NOT NULL) AS priced
 FROM utxo_amounts a LEFT JOIN ada_price p USING (fetched_at)
-WHERE a.quantity IS NOT NULL AND a.unit IS NOT NULL
 """
 
 RUN_PRICE_JOIN_SQL = with_steps(PRICE_QUOTES) + """
