@@ -98,3 +98,15 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", old)
     for a, b in zip(utc, shifted):
         assert not diff(a, b)
+
+
+def test_utxo_join_branches_agree(spark, sf001, monkeypatch):
+    from tvlforge.operators import valuation as V
+    from tvlforge.sources import feeds as S
+
+    i = Inputs(spark, sf001)
+    owners = V.cdp_owners(i.holder_responses, i.protocol_registry)
+    broadcast = rows_of_spark(S.utxo_amounts(i.utxo_responses, owners))
+    monkeypatch.setattr(S, "PAIRS_BROADCAST_ROWS", 0)
+    salted = S.utxo_amounts(i.utxo_responses, owners)
+    assert broadcast and not diff(broadcast, rows_of_spark(salted))

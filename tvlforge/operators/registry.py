@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 100_000
 
 
+def fits(df: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``limit`` rows (counts at most ``limit + 1``)."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+    return F.broadcast(df) if fits(df, limit) else df
 
 
 def as_array(df: DataFrame, *cols: str) -> Column:

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from tvlforge.functions.calendar import utc_date
 from tvlforge.functions.numbers import integer_decimal, json_number_text, to_decimal
-from tvlforge.operators.registry import small
+from tvlforge.operators.registry import fits, small
 from tvlforge.schemas import MONEY, TVL
 
 OK = 200
 SALT = 16
+PAIRS_BROADCAST_ROWS = 2_000_000  # run/address pairs up to this many rows are broadcast
 
 
 def _is_object(v: Column) -> Column:
@@ -166,17 +167,21 @@ def utxo_amounts(utxo_responses: DataFrame, addresses: DataFrame | None = None)
     df = utxo_responses.where(F.col("status") == OK).select(
         "response_id", "fetched_at", F.col("request_key").alias("address"), "page", "status", "body"
     )
-    if addresses is not None:
-        # One address can hold most of a run's pages.  Salting the join key by
-        # response id spreads such an address over SALT partitions (the small
-        # address side is copied once per salt), and the copy removal below
-        # reuses that partitioning instead of shuffling the bodies again.
-        df = df.withColumn("_salt", F.pmod(F.xxhash64("response_id"), F.lit(SALT)))
-        pairs = addresses.select("fetched_at", "address").distinct().withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALT - 1).cast("long")))
-        )
-        df = df.join(pairs, ["fetched_at", "address", "_salt"], "left_semi")
-    df = classify("utxo_responses", distinct_responses(df)).where("usable")
+    if addresses is None:
+        df = distinct_responses(df)
+    else:
+        pairs = addresses.select("fetched_at", "address").distinct()
+        if fits(pairs, PAIRS_BROADCAST_ROWS):
+            # Broadcast semi join first, so only the responses a job reads are shuffled to drop copies.
+            df = distinct_responses(df.join(F.broadcast(pairs), ["fetched_at", "address"], "left_semi"))
+        else:
+            # Drop copies first (partial aggregation folds replayed copies on the map side), then a
+            # salted shuffle join: one address holding most of a run's pages is spread over SALT
+            # partitions, and the address side is copied once per salt.
+            df = distinct_responses(df).withColumn("_salt", F.pmod(F.xxhash64("response_id"), F.lit(SALT)))
+            salted = pairs.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALT - 1).cast("long"))))
+            df = df.join(salted, ["fetched_at", "address", "_salt"], "left_semi")
+    df = classify("utxo_responses", df).where("usable")
     outputs = df.select(
         "response_id", "fetched_at", "address", "page", F.posexplode(_array(F.col("parsed"))).alias("output_pos", "output")
     )
