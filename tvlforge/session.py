@@ -56,3 +56,21 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder for one run's tables."""
     return os.path.join(shared_dir(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def cluster_conf(shuffle_partitions: int = 4000, advisory_bytes: str = "256m", max_partition_bytes: str = "256m") -> dict[str, str]:
+    """Settings for large runs: many initial shuffle partitions that adaptive execution
+    coalesces to ``advisory_bytes`` each, skewed partitions split, input splits of
+    ``max_partition_bytes``, and UTC days.  Pass them to ``SparkSession.builder.config``
+    or ``spark-submit --conf``; the library itself never changes a session's settings.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": advisory_bytes,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": max_partition_bytes,
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }
