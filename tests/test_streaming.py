@@ -58,3 +58,27 @@ def test_apy_stream_earliest_reading_wins_even_when_last(spark, sf001):
         got = streaming.streaming_apy_ingest(spark, sf001, warehouse=wh, source_dir=source)
     want = facts.apy_snapshots_job(spark, sf001)
     assert not diff(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_tvl_stream_equals_batch_union_across_restart(spark, sf001):
+    work = tempfile.mkdtemp(prefix="tvlforge-stream-")
+    source = os.path.join(work, "source")
+    wh = run_warehouse(spark, "test-stream-tvl")
+    tables = {
+        "tvl_responses": "landed_at",
+        "holder_responses": "landed_at",
+        "pool_responses": "landed_at",
+        "price_responses": "landed_at",
+        "utxo_responses": "landed_at",
+        "pool_values": "observed_at",
+    }
+    chunks = {t: _chunks(spark, sf001, t, os.path.join(work, t), 2, c) for t, c in tables.items()}
+    # newest arrivals first, then a stop; after the restart the older half lands, plus a replay
+    for t in tables:
+        _feed(spark, chunks[t][:1], os.path.join(source, t))
+    streaming.streaming_tvl_ingest(spark, sf001, warehouse=wh, source_dir=source)
+    for t in tables:
+        _feed(spark, chunks[t][1:] + chunks[t][:1], os.path.join(source, t))
+    got = streaming.streaming_tvl_ingest(spark, sf001, warehouse=wh, source_dir=source)
+    want = facts.tvl_source_union(spark, sf001)
+    assert not diff(rows_of_spark(got), rows_of_spark(want))
