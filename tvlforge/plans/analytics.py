@@ -10,10 +10,9 @@ from tvlforge.operators import quality as Q
 from tvlforge.operators import reads as RD
 from tvlforge.operators import risk as R
 from tvlforge.operators import tvl as T
-from tvlforge.plans import facts as _facts_sql
 from tvlforge.plans.common import first_protocol, inputs, latest_day
+from tvlforge.plans.facts import ALL_TVL_STEPS, CDP_TVL_STEPS, cdp_tvl_rows, onchain_tvl_rows
 from tvlforge.plans.reference import TVL_VALUES, with_steps
-from tvlforge.plans.facts import cdp_tvl_rows, onchain_tvl_rows
 
 
 def _day(value, default):
@@ -348,14 +347,14 @@ WITH checks AS (
 SELECT table_name, rule, column_name, violations::BIGINT AS violations FROM checks WHERE violations > 0
 """
 
-COLLATERAL_BY_ASSET_DAILY_SQL = _facts_sql._CDP + """
+COLLATERAL_BY_ASSET_DAILY_SQL = CDP_TVL_STEPS + """
 SELECT protocol_name, snapshot_date, asset_symbol, count(DISTINCT address)::BIGINT AS positions,
        CAST(sum(tvl_usd) AS DECIMAL(38, 8)) AS collateral_usd,
        CAST(coalesce(sum(tvl_usd) FILTER (WHERE NOT priced), 0) AS DECIMAL(38, 8)) AS unpriced_usd
 FROM cdp_rows GROUP BY protocol_name, snapshot_date, asset_symbol
 """
 
-UNPRICED_COLLATERAL_SHARE_SQL = _facts_sql._ALL_TVL + """
+UNPRICED_COLLATERAL_SHARE_SQL = ALL_TVL_STEPS + """
 , onchain AS (SELECT * FROM cdp_rows UNION ALL SELECT * FROM dex_rows),
 agg AS (
     SELECT protocol_name, snapshot_date, CAST(sum(tvl_usd) AS DECIMAL(38, 8)) AS total_usd,

@@ -349,12 +349,12 @@ PROTOCOL_TVL_JOB_SQL = with_steps(TVL_VALUES, PROTOCOL_DAILY) + (
     "SELECT protocol_name, snapshot_date, address, asset_symbol, tvl_usd, data_source FROM protocol_daily"
 )
 
-_CDP = with_steps(HOLDERS, UTXO_AMOUNTS, PRICE_QUOTES, UNIT_SYMBOLS, CDP_OWNERS, holdings_rows("cdp", "cdp_owners", "sum", True))
-_CDP_FIRST = with_steps(
+CDP_TVL_STEPS = with_steps(HOLDERS, UTXO_AMOUNTS, PRICE_QUOTES, UNIT_SYMBOLS, CDP_OWNERS, holdings_rows("cdp", "cdp_owners", "sum", True))
+CDP_FIRST_AMOUNT_STEPS = with_steps(
     HOLDERS, UTXO_AMOUNTS, PRICE_QUOTES, UNIT_SYMBOLS, CDP_OWNERS, holdings_rows("cdp", "cdp_owners", "first", True)
 )
-_DEX = with_steps(POOL_ENTRIES, UTXO_AMOUNTS, PRICE_QUOTES, UNIT_SYMBOLS, POOL_OWNERS, holdings_rows("dex", "pool_owners"))
-_ALL_TVL = with_steps(
+DEX_POOL_TVL_STEPS = with_steps(POOL_ENTRIES, UTXO_AMOUNTS, PRICE_QUOTES, UNIT_SYMBOLS, POOL_OWNERS, holdings_rows("dex", "pool_owners"))
+ALL_TVL_STEPS = with_steps(
     TVL_VALUES,
     PROTOCOL_DAILY,
     HOLDERS,
@@ -369,15 +369,15 @@ _ALL_TVL = with_steps(
     LENDING_ROWS,
 )
 
-CDP_TVL_JOB_SQL = _CDP + f"SELECT {_TVL_OUT}, priced, data_source FROM cdp_rows"
+CDP_TVL_JOB_SQL = CDP_TVL_STEPS + f"SELECT {_TVL_OUT}, priced, data_source FROM cdp_rows"
 
-CDP_TVL_FIRST_AMOUNT_SQL = _CDP_FIRST + f"SELECT {_TVL_OUT}, priced, data_source FROM cdp_rows"
+CDP_TVL_FIRST_AMOUNT_SQL = CDP_FIRST_AMOUNT_STEPS + f"SELECT {_TVL_OUT}, priced, data_source FROM cdp_rows"
 
-DEX_POOL_TVL_JOB_SQL = _DEX + f"SELECT {_TVL_OUT}, priced, data_source FROM dex_rows"
+DEX_POOL_TVL_JOB_SQL = DEX_POOL_TVL_STEPS + f"SELECT {_TVL_OUT}, priced, data_source FROM dex_rows"
 
 LENDING_POOL_TVL_JOB_SQL = with_steps(LENDING_ROWS) + f"SELECT {_TVL_OUT}, data_source FROM lending_rows WHERE tvl_usd IS NOT NULL"
 
-TVL_SOURCE_UNION_SQL = _ALL_TVL + f"""
+TVL_SOURCE_UNION_SQL = ALL_TVL_STEPS + f"""
 , producers AS (
     SELECT {_TVL_OUT}, NULL::BOOLEAN AS priced, data_source, 0 AS producer FROM protocol_daily
     UNION ALL SELECT {_TVL_OUT}, priced, data_source, 1 FROM cdp_rows
