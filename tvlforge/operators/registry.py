@@ -14,9 +14,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 100_000
 
 
+_FITS: dict[tuple, bool] = {}
+
+
 def fits(df: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most ``limit + 1``)."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows (counts at most ``limit + 1``).
+
+    The answer is remembered per plan and set of input files, so a job that
+    checks the same registry several times counts it once, while new input
+    files (a growing landing table) are always counted afresh.
+    """
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    if key not in _FITS:
+        _FITS[key] = df.limit(limit + 1).count() <= limit
+    return _FITS[key]
 
 
 def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
