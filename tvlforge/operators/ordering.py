@@ -19,7 +19,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", pa
 
     The sorted rows are checkpointed, so both passes see the same partitions.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     staged = sorted_df.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
     staged = staged.checkpoint()
