@@ -110,3 +110,19 @@ def test_utxo_join_branches_agree(spark, sf001, monkeypatch):
     monkeypatch.setattr(S, "PAIRS_BROADCAST_ROWS", 0)
     salted = S.utxo_amounts(i.utxo_responses, owners)
     assert broadcast and not diff(broadcast, rows_of_spark(salted))
+
+
+def test_cdp_job_quarantines_its_own_failed_utxo_responses(spark, sf001):
+    from tvlforge.operators import valuation as V
+    from tvlforge.sources import feeds as S
+
+    i = Inputs(spark, sf001)
+    wh = run_warehouse(spark, "test-cdp-quarantine")
+    facts.cdp_tvl_job(spark, sf001, warehouse=wh)
+    got = rows_of_spark(wh.read_report("utxo_rejects"))
+    owners = V.cdp_owners(i.holder_responses, i.protocol_registry).select("fetched_at", F.col("address").alias("request_key")).distinct()
+    want = rows_of_spark(
+        S.response_rejects({"utxo_responses": i.utxo_responses}).join(owners, ["fetched_at", "request_key"], "left_semi")
+        .select("table_name", "response_id", "fetched_at", "request_key", "status", "reason")
+    )
+    assert got and not diff(got, want)

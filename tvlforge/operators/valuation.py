@@ -126,10 +126,16 @@ def cdp_tvl(
     token_registry: DataFrame,
     protocol_registry: DataFrame,
     combine: str = "sum",
+    owners: DataFrame | None = None,
+    amounts: DataFrame | None = None,
 ) -> DataFrame:
-    """USD collateral per CDP holder address, asset and day (the day's earliest run wins)."""
-    owners = cdp_owners(holder_responses, protocol_registry)
-    held = holdings(utxo_amounts(utxo_responses, owners), combine)
+    """USD collateral per CDP holder address, asset and day (the day's earliest run wins).
+
+    ``owners`` and ``amounts`` may be passed when a job already computed them.
+    """
+    owners = owners if owners is not None else cdp_owners(holder_responses, protocol_registry)
+    amounts = amounts if amounts is not None else utxo_amounts(utxo_responses, owners)
+    held = holdings(amounts, combine)
     owned = held.join(owners, ["fetched_at", "address"]).where(F.col("unit") != F.col("debt_unit"))
     return daily_tvl_rows(owned.drop("debt_unit"), price_responses, token_registry)
 
@@ -151,10 +157,13 @@ def dex_pool_tvl(
     price_responses: DataFrame,
     token_registry: DataFrame,
     protocol_registry: DataFrame,
+    pools: DataFrame | None = None,
+    amounts: DataFrame | None = None,
 ) -> DataFrame:
     """USD value per DEX pool address, asset and day; no unit is dropped."""
-    pools = pool_addresses(pool_entries, protocol_registry)
-    held = holdings(utxo_amounts(utxo_responses, pools))
+    pools = pools if pools is not None else pool_addresses(pool_entries, protocol_registry)
+    amounts = amounts if amounts is not None else utxo_amounts(utxo_responses, pools)
+    held = holdings(amounts)
     owned = held.join(pools, ["fetched_at", "address"])
     return daily_tvl_rows(owned, price_responses, token_registry)
 

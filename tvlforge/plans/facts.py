@@ -60,10 +60,11 @@ def _quarantine(wh: Warehouse, name: str, table: str, responses: DataFrame) -> N
     wh.save_report(name, S.response_rejects({table: responses}))
 
 
-def _for_addresses(utxo_responses: DataFrame, pairs: DataFrame) -> DataFrame:
-    """UTxO responses of the (fetched_at, address) pairs a job reads, so its quarantine scans only those."""
-    keys = pairs.select("fetched_at", F.col("address").alias("request_key")).distinct()
-    return utxo_responses.join(keys, ["fetched_at", "request_key"], "left_semi")
+def _classified_utxo(utxo_responses: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The job's UTxO responses (all statuses) classified once and persisted: both the quarantine
+    report and the valued rows come from this one parse.  Persisted blocks that are lost are
+    recomputed from lineage."""
+    return S.classify("utxo_responses", S.scoped_utxo(utxo_responses, pairs, usable_status_only=False)).persist()
 
 
 # ------------------------------------------------------------------ prices
@@ -167,8 +168,13 @@ def cdp_tvl_job(
     wh.save_report("holder_truncated_runs", bounds.where("truncated"))
     _quarantine(wh, "holder_rejects", "holder_responses", i.holder_responses)
     owners = V.cdp_owners(i.holder_responses, i.protocol_registry)
-    _quarantine(wh, "utxo_rejects", "utxo_responses", _for_addresses(i.utxo_responses, owners))
-    rows = cdp_tvl_rows(spark, data_dir, combine).checkpoint()
+    classified = _classified_utxo(i.utxo_responses, owners)
+    wh.save_report("utxo_rejects", S.rejects_of("utxo_responses", classified, "address"))
+    rows = V.cdp_tvl(
+        i.holder_responses, i.utxo_responses, i.price_responses, i.token_registry, i.protocol_registry, combine,
+        owners=owners, amounts=S.amounts_of(classified.where("usable")),
+    ).checkpoint()
+    classified.unpersist()
     wh.insert_new("dim_asset", asset_dimension(i.token_registry, rows.select(F.col("asset_symbol").alias("unit"))))
     wh.insert_new("tvl_fact", rows)
     _retention(wh, "tvl_fact", retention_days, as_of)
@@ -193,9 +199,15 @@ def dex_pool_tvl_job(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     wh = job_warehouse(spark, "dex_pool_tvl_job", i, warehouse)
     wh.save_report("address_registry", H.address_registry(i.pool_responses, i.protocol_registry))
     _quarantine(wh, "pool_rejects", "pool_responses", i.pool_responses)
-    pools = V.pool_addresses(S.pool_list_entries(i.pool_responses), i.protocol_registry)
-    _quarantine(wh, "utxo_rejects", "utxo_responses", _for_addresses(i.utxo_responses, pools))
-    rows = dex_pool_tvl_rows(spark, data_dir).checkpoint()
+    entries = S.pool_list_entries(i.pool_responses)
+    pools = V.pool_addresses(entries, i.protocol_registry)
+    classified = _classified_utxo(i.utxo_responses, pools)
+    wh.save_report("utxo_rejects", S.rejects_of("utxo_responses", classified, "address"))
+    rows = V.dex_pool_tvl(
+        entries, i.utxo_responses, i.price_responses, i.token_registry, i.protocol_registry,
+        pools=pools, amounts=S.amounts_of(classified.where("usable")),
+    ).checkpoint()
+    classified.unpersist()
     wh.insert_new("tvl_fact", rows)
     _retention(wh, "tvl_fact", retention_days, as_of)
     return rows

@@ -156,33 +156,34 @@ def pool_list_entries(pool_responses: DataFrame) -> DataFrame:
     )
 
 
-def utxo_amounts(utxo_responses: DataFrame, addresses: DataFrame | None = None) -> DataFrame:
-    """One row per usable UTxO response, output and amount.
+def scoped_utxo(utxo_responses: DataFrame, addresses: DataFrame | None = None, usable_status_only: bool = True) -> DataFrame:
+    """UTxO responses without replayed copies, narrowed to the (fetched_at, address) pairs given.
 
-    Columns: response_id, fetched_at, address, page, output_pos, tx_hash,
-    output_index, amount_pos, unit, quantity (exact ``decimal(38,0)``, null
-    when not an integer text).  When ``addresses`` (fetched_at, address) is
-    given, only responses of those run/address pairs are parsed.
+    Columns: response_id, fetched_at, address, page, status, body.  With
+    ``usable_status_only`` the status filter runs (and is pushed down) before
+    anything moves.
     """
-    df = utxo_responses.where(F.col("status") == OK).select(
-        "response_id", "fetched_at", F.col("request_key").alias("address"), "page", "status", "body"
-    )
+    df = utxo_responses
+    if usable_status_only:
+        df = df.where(F.col("status") == OK)
+    df = df.select("response_id", "fetched_at", F.col("request_key").alias("address"), "page", "status", "body")
     if addresses is None:
-        df = distinct_responses(df)
-    else:
-        pairs = addresses.select("fetched_at", "address").distinct()
-        if fits(pairs, PAIRS_BROADCAST_ROWS):
-            # Broadcast semi join first, so only the responses a job reads are shuffled to drop copies.
-            df = distinct_responses(df.join(F.broadcast(pairs), ["fetched_at", "address"], "left_semi"))
-        else:
-            # Drop copies first (partial aggregation folds replayed copies on the map side), then a
-            # salted shuffle join: one address holding most of a run's pages is spread over SALT
-            # partitions, and the address side is copied once per salt.
-            df = distinct_responses(df).withColumn("_salt", F.pmod(F.xxhash64("response_id"), F.lit(SALT)))
-            salted = pairs.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALT - 1).cast("long"))))
-            df = df.join(salted, ["fetched_at", "address", "_salt"], "left_semi")
-    df = classify("utxo_responses", df).where("usable")
-    outputs = df.select(
+        return distinct_responses(df)
+    pairs = addresses.select("fetched_at", "address").distinct()
+    if fits(pairs, PAIRS_BROADCAST_ROWS):
+        # Broadcast semi join first, so only the responses a job reads are shuffled to drop copies.
+        return distinct_responses(df.join(F.broadcast(pairs), ["fetched_at", "address"], "left_semi"))
+    # Drop copies first (partial aggregation folds replayed copies on the map side), then a
+    # salted shuffle join: one address holding most of a run's pages is spread over SALT
+    # partitions, and the address side is copied once per salt.
+    df = distinct_responses(df).withColumn("_salt", F.pmod(F.xxhash64("response_id"), F.lit(SALT)))
+    salted = pairs.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALT - 1).cast("long"))))
+    return df.join(salted, ["fetched_at", "address", "_salt"], "left_semi").drop("_salt")
+
+
+def amounts_of(usable: DataFrame) -> DataFrame:
+    """One row per output and amount of classified, usable UTxO responses (see ``utxo_amounts``)."""
+    outputs = usable.select(
         "response_id", "fetched_at", "address", "page", F.posexplode(_array(F.col("parsed"))).alias("output_pos", "output")
     )
     amounts = outputs.select(
@@ -209,6 +210,24 @@ def utxo_amounts(utxo_responses: DataFrame, addresses: DataFrame | None = None)
     )
 
 
+def utxo_amounts(utxo_responses: DataFrame, addresses: DataFrame | None = None) -> DataFrame:
+    """One row per usable UTxO response, output and amount.
+
+    Columns: response_id, fetched_at, address, page, output_pos, tx_hash,
+    output_index, amount_pos, unit, quantity (exact ``decimal(38,0)``, null
+    when not an integer text).  When ``addresses`` (fetched_at, address) is
+    given, only responses of those run/address pairs are parsed.
+    """
+    return amounts_of(classify("utxo_responses", scoped_utxo(utxo_responses, addresses)).where("usable"))
+
+
+def rejects_of(table: str, classified: DataFrame, key_column: str = "request_key") -> DataFrame:
+    """The rejects rows (as in ``response_rejects``) of already classified, copy-free responses."""
+    return classified.where(~F.col("usable")).select(
+        F.lit(table).alias("table_name"), "response_id", "fetched_at", F.col(key_column).alias("request_key"), "status", "reason"
+    )
+
+
 # --------------------------------------------------------------------------- holder pages
 
 
