@@ -18,6 +18,13 @@ def test_daily_load_is_safe_to_repeat(spark, sf0001):
     second = {r.table_name: r.row_count for r in maintenance.daily_warehouse_load(spark, sf0001, warehouse=wh).collect()}
     assert first == second
     assert first["tvl_fact"] > 0 and first["price_fact"] > 0 and first["risk_fact"] > 0
+    # every fact row reaches its dimensions through the derived keys
+    for fact in ("tvl_fact", "wallet_fact", "risk_fact", "apy_fact"):
+        rows = wh.read(fact)
+        assert rows.join(wh.written("dim_protocol"), "protocol_id", "left_anti").count() == 0
+        assert rows.join(wh.written("dim_time"), "time_id", "left_anti").count() == 0
+    assets = wh.read("tvl_fact").where("asset_id IS NOT NULL")
+    assert assets.join(wh.written("dim_asset"), "asset_id", "left_anti").count() == 0
 
 
 def test_approximate_holders_within_five_percent(spark, sf001):

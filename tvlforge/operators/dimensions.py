@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvlforge.functions.calendar import calendar_attributes, time_id, utc_date
+from tvlforge.functions.keys import surrogate_key
 from tvlforge.operators.registry import small, unit_symbols
 
 
@@ -40,9 +41,6 @@ def run_days(feeds: list[DataFrame]) -> DataFrame:
     )
 
 
-def surrogate_key(natural: Column) -> Column:
-    """A stable 64-bit key for a natural key."""
-    return F.xxhash64(natural)
 
 
 def protocol_dimension(names: DataFrame, protocol_registry: DataFrame) -> DataFrame:

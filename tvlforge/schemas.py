@@ -100,7 +100,9 @@ INPUTS: dict[str, StructType] = {
 }
 
 # Warehouse tables.  Facts are partitioned by ``snapshot_date`` (the raw price
-# log by ``observed_date``); the partition column is listed last.
+# log by ``observed_date``); the partition column is listed last.  Facts carry
+# their natural keys and the dimension keys derived from them (see
+# ``operators.dimensions``), so they join to the dimensions without lookups.
 WAREHOUSE: dict[str, StructType] = {
     "dim_time": _s(
         ("time_id", IntegerType(), False),
@@ -135,6 +137,9 @@ WAREHOUSE: dict[str, StructType] = {
         ("observed_date", DateType(), False),
     ),
     "tvl_fact": _s(
+        ("protocol_id", LongType(), True),
+        ("asset_id", LongType(), True),
+        ("time_id", IntegerType(), True),
         ("protocol_name", StringType(), False),
         ("asset_symbol", StringType(), True),
         ("address", StringType(), True),
@@ -144,6 +149,8 @@ WAREHOUSE: dict[str, StructType] = {
         ("snapshot_date", DateType(), False),
     ),
     "price_fact": _s(
+        ("asset_id", LongType(), True),
+        ("time_id", IntegerType(), True),
         ("asset_symbol", StringType(), False),
         ("price_usd", MONEY, False),
         ("observed_at", TimestampType(), False),
@@ -151,6 +158,9 @@ WAREHOUSE: dict[str, StructType] = {
         ("snapshot_date", DateType(), False),
     ),
     "apy_fact": _s(
+        ("protocol_id", LongType(), True),
+        ("asset_id", LongType(), True),
+        ("time_id", IntegerType(), True),
         ("protocol_name", StringType(), False),
         ("asset_symbol", StringType(), True),
         ("pool_name", StringType(), True),
@@ -159,6 +169,9 @@ WAREHOUSE: dict[str, StructType] = {
         ("snapshot_date", DateType(), False),
     ),
     "wallet_fact": _s(
+        ("protocol_id", LongType(), True),
+        ("asset_id", LongType(), True),
+        ("time_id", IntegerType(), True),
         ("protocol_name", StringType(), False),
         ("asset_symbol", StringType(), False),
         ("wallet_address", StringType(), False),
@@ -168,6 +181,8 @@ WAREHOUSE: dict[str, StructType] = {
         ("snapshot_date", DateType(), False),
     ),
     "risk_fact": _s(
+        ("protocol_id", LongType(), True),
+        ("time_id", IntegerType(), True),
         ("protocol_name", StringType(), False),
         ("metric_name", StringType(), False),
         ("metric_value", MONEY, False),

@@ -25,6 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tvlforge.functions.calendar import time_id
+from tvlforge.functions.keys import surrogate_key
 from tvlforge.schemas import FACT_KEYS, PARTITION_COLUMN, WAREHOUSE
 from tvlforge.session import shared_dir
 
@@ -64,15 +66,26 @@ class Warehouse:
         df = self.written(table)
         hist = self.history.get(table)
         if hist is not None:
-            df = hist.select(*WAREHOUSE[table].fieldNames()).unionByName(df)
+            df = self._conform(table, hist).unionByName(df)
         return df
 
     # ----------------------------------------------------------------- writes
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
+        """Select the table's columns in order; dimension keys missing from ``df`` are derived from the names."""
         schema = WAREHOUSE[table]
+        derived = {
+            "protocol_id": lambda: surrogate_key(F.col("protocol_name")),
+            "asset_id": lambda: F.when(F.col("asset_symbol").isNotNull(), surrogate_key(F.col("asset_symbol"))),
+            "time_id": lambda: time_id(F.col("snapshot_date")),
+        }
         cols = []
         for f in schema.fields:
-            c = F.col(f.name) if f.name in df.columns else F.lit(None)
+            if f.name in df.columns:
+                c = F.col(f.name)
+            elif f.name in derived and table != "dim_time":
+                c = derived[f.name]()
+            else:
+                c = F.lit(None)
             cols.append(c.cast(f.dataType).alias(f.name))
         return df.select(*cols)
 
