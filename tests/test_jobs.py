@@ -126,10 +126,27 @@ def test_cdp_job_quarantines_its_own_failed_utxo_responses(spark, sf001):
     i = Inputs(spark, sf001)
     wh = run_warehouse(spark, "test-cdp-quarantine")
     facts.cdp_tvl_job(spark, sf001, warehouse=wh)
-    got = rows_of_spark(wh.read_report("utxo_rejects"))
+    got = rows_of_spark(
+        wh.written("quarantine").where("table_name = 'utxo_responses'")
+        .select("table_name", "response_id", "fetched_at", "request_key", "status", "reason")
+    )
     owners = V.cdp_owners(i.holder_responses, i.protocol_registry).select("fetched_at", F.col("address").alias("request_key")).distinct()
     want = rows_of_spark(
         S.response_rejects({"utxo_responses": i.utxo_responses}).join(owners, ["fetched_at", "request_key"], "left_semi")
         .select("table_name", "response_id", "fetched_at", "request_key", "status", "reason")
     )
     assert got and not diff(got, want)
+
+
+def test_scans_quarantine_unusable_responses_once(spark, sf001):
+    from tvlforge.plans import feeds
+    from tvlforge.sources import feeds as S
+
+    i = Inputs(spark, sf001)
+    wh = run_warehouse(spark, "test-scan-quarantine")
+    for _ in range(2):
+        feeds.protocol_tvl_scan(spark, sf001, warehouse=wh).collect()
+        feeds.pool_list_scan(spark, sf001, warehouse=wh).collect()
+    got = rows_of_spark(wh.written("quarantine").select("table_name", "response_id", "fetched_at", "request_key", "status", "reason"))
+    want = rows_of_spark(S.response_rejects({"tvl_responses": i.tvl_responses, "pool_responses": i.pool_responses}))
+    assert got and not diff(got, want)

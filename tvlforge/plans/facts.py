@@ -56,8 +56,8 @@ def _retention(wh: Warehouse, table: str, retention_days: int, as_of) -> int:
     return wh.prune(table, day, retention_days)
 
 
-def _quarantine(wh: Warehouse, name: str, table: str, responses: DataFrame) -> None:
-    wh.save_report(name, S.response_rejects({table: responses}))
+def _quarantine(wh: Warehouse, table: str, responses: DataFrame) -> None:
+    wh.quarantine(S.response_rejects({table: responses}))
 
 
 def _classified_utxo(utxo_responses: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def token_prices_job(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     wh = job_warehouse(spark, "token_prices_job", i, warehouse)
     wh.insert_new("dim_asset", asset_dimension(i.token_registry, spark.createDataFrame([], "unit string")))
     wh.insert_new("raw_prices", raw_quotes(i.price_responses, i.token_registry), ("response_id", "coin_id"))
-    _quarantine(wh, "price_rejects", "price_responses", i.price_responses)
+    _quarantine(wh, "price_responses", i.price_responses)
     wh.save_report("price_missing_quotes", P.missing_quotes(i.price_responses, i.token_registry))
     rows = daily_prices(i.price_responses, i.token_registry).checkpoint()
     wh.upsert_latest("price_fact", rows, ["observed_at"])
@@ -146,7 +146,7 @@ def protocol_tvl_job(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     i = inputs(spark, data_dir)
     wh = job_warehouse(spark, "protocol_tvl_job", i, warehouse)
     wh.insert_new("dim_protocol", protocol_dimension(i.protocol_registry, i.protocol_registry))
-    _quarantine(wh, "tvl_rejects", "tvl_responses", i.tvl_responses)
+    _quarantine(wh, "tvl_responses", i.tvl_responses)
     rows = T.protocol_tvl_daily(i.tvl_responses, i.protocol_registry).checkpoint()
     wh.insert_new("tvl_fact", rows)
     _retention(wh, "tvl_fact", retention_days, as_of)
@@ -166,10 +166,10 @@ def cdp_tvl_job(
     wh = job_warehouse(spark, "cdp_tvl_job", i, warehouse)
     bounds = S.holder_read_bounds(S.holder_page_states(i.holder_responses))
     wh.save_report("holder_truncated_runs", bounds.where("truncated"))
-    _quarantine(wh, "holder_rejects", "holder_responses", i.holder_responses)
+    _quarantine(wh, "holder_responses", i.holder_responses)
     owners = V.cdp_owners(i.holder_responses, i.protocol_registry)
     classified = _classified_utxo(i.utxo_responses, owners)
-    wh.save_report("utxo_rejects", S.rejects_of("utxo_responses", classified, "address"))
+    wh.quarantine(S.rejects_of("utxo_responses", classified, "address"))
     rows = V.cdp_tvl(
         i.holder_responses, i.utxo_responses, i.price_responses, i.token_registry, i.protocol_registry, combine,
         owners=owners, amounts=S.amounts_of(classified.where("usable")),
@@ -198,11 +198,11 @@ def dex_pool_tvl_job(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     i = inputs(spark, data_dir)
     wh = job_warehouse(spark, "dex_pool_tvl_job", i, warehouse)
     wh.save_report("address_registry", H.address_registry(i.pool_responses, i.protocol_registry))
-    _quarantine(wh, "pool_rejects", "pool_responses", i.pool_responses)
+    _quarantine(wh, "pool_responses", i.pool_responses)
     entries = S.pool_list_entries(i.pool_responses)
     pools = V.pool_addresses(entries, i.protocol_registry)
     classified = _classified_utxo(i.utxo_responses, pools)
-    wh.save_report("utxo_rejects", S.rejects_of("utxo_responses", classified, "address"))
+    wh.quarantine(S.rejects_of("utxo_responses", classified, "address"))
     rows = V.dex_pool_tvl(
         entries, i.utxo_responses, i.price_responses, i.token_registry, i.protocol_registry,
         pools=pools, amounts=S.amounts_of(classified.where("usable")),

@@ -9,17 +9,27 @@ from tvlforge.operators import prices as P
 from tvlforge.operators import valuation as V
 from tvlforge.plans.common import feeds, inputs
 from tvlforge.plans.reference import HOLDERS, POOL_ENTRIES, PRICE_QUOTES, SCALED_VALUE, TVL_VALUES, UTXO_AMOUNTS, with_steps
+from tvlforge.sinks.warehouse import Warehouse, run_warehouse
 from tvlforge.sources import feeds as S
 
 
-def price_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One quote per usable price response and coin (tracked or not)."""
-    return S.price_quotes(inputs(spark, data_dir).price_responses)
+def _quarantined(spark: SparkSession, label: str, table: str, responses: DataFrame, warehouse: Warehouse | None) -> None:
+    wh = warehouse or run_warehouse(spark, label)
+    wh.quarantine(S.response_rejects({table: responses}))
 
 
-def protocol_tvl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed TVL value per usable protocol-total response."""
-    return S.protocol_tvl_values(inputs(spark, data_dir).tvl_responses)
+def price_feed_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """One quote per usable price response and coin (tracked or not); unusable responses go to quarantine."""
+    i = inputs(spark, data_dir)
+    _quarantined(spark, "price_feed_scan", "price_responses", i.price_responses, warehouse)
+    return S.price_quotes(i.price_responses)
+
+
+def protocol_tvl_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """One typed TVL value per usable protocol-total response; unusable responses go to quarantine."""
+    i = inputs(spark, data_dir)
+    _quarantined(spark, "protocol_tvl_scan", "tvl_responses", i.tvl_responses, warehouse)
+    return S.protocol_tvl_values(i.tvl_responses)
 
 
 def holder_pages_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +37,18 @@ def holder_pages_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.holder_entries(inputs(spark, data_dir).holder_responses)
 
 
-def utxo_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per amount of every usable UTxO response, with positions."""
-    return S.utxo_amounts(inputs(spark, data_dir).utxo_responses)
+def utxo_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """One row per amount of every usable UTxO response, with positions; unusable responses go to quarantine."""
+    i = inputs(spark, data_dir)
+    _quarantined(spark, "utxo_scan", "utxo_responses", i.utxo_responses, warehouse)
+    return S.utxo_amounts(i.utxo_responses)
 
 
-def pool_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pool addresses in feed order from usable pool-list responses."""
-    return S.pool_list_entries(inputs(spark, data_dir).pool_responses)
+def pool_list_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Pool addresses in feed order from usable pool-list responses; unusable responses go to quarantine."""
+    i = inputs(spark, data_dir)
+    _quarantined(spark, "pool_list_scan", "pool_responses", i.pool_responses, warehouse)
+    return S.pool_list_entries(i.pool_responses)
 
 
 def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

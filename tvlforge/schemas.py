@@ -191,10 +191,21 @@ WAREHOUSE: dict[str, StructType] = {
     ),
 }
 
-PARTITION_COLUMN = {name: "snapshot_date" for name in WAREHOUSE if name.endswith("_fact")}
+WAREHOUSE["quarantine"] = _s(
+    ("table_name", StringType(), False),
+    ("response_id", LongType(), False),
+    ("fetched_at", TimestampType(), True),
+    ("request_key", StringType(), True),
+    ("status", IntegerType(), True),
+    ("reason", StringType(), False),
+    ("snapshot_date", DateType(), True),
+)
+
+PARTITION_COLUMN = {name: "snapshot_date" for name in WAREHOUSE if name.endswith("_fact") or name == "quarantine"}
 PARTITION_COLUMN["raw_prices"] = "observed_date"
 
 FACT_KEYS = {
+    "quarantine": ("table_name", "response_id"),
     "dim_time": ("date",),
     "dim_protocol": ("protocol_name",),
     "dim_asset": ("asset_symbol",),

@@ -115,6 +115,12 @@ class Warehouse:
         staged = self._conform(table, df).checkpoint()
         self._writer(staged, table, "overwrite").parquet(self.path(table))
 
+    def quarantine(self, rejects: DataFrame) -> int:
+        """Add rejected responses (as ``response_rejects`` lists them) to the quarantine table, each once."""
+        from tvlforge.functions.calendar import utc_date
+
+        return self.insert_new("quarantine", rejects.withColumn("snapshot_date", utc_date(F.col("fetched_at"))))
+
     def save_report(self, name: str, df: DataFrame) -> str:
         """Write a side output (quarantine, run report) to ``<root>/reports/<name>``; return its path."""
         path = os.path.join(self.root, "reports", name)

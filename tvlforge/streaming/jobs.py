@@ -33,7 +33,7 @@ def streaming_price_ingest(spark: SparkSession, data_dir: str, warehouse: Wareho
     def on_days(days):
         landed = zone.read("price_responses", days)
         wh.insert_new("raw_prices", raw_quotes(landed, i.token_registry), ("response_id", "coin_id"))
-        wh.save_report("price_rejects", S.response_rejects({"price_responses": zone.read("price_responses")}))
+        wh.quarantine(S.response_rejects({"price_responses": landed}))
         replace_days(wh, "price_fact", daily_prices(landed, i.token_registry), days)
 
     run_streams(spark, wh, source_dir or data_dir, {"price_responses": "fetched_at"}, on_days)
@@ -86,6 +86,11 @@ def streaming_tvl_ingest(spark: SparkSession, data_dir: str, warehouse: Warehous
         pools = zone.read("pool_responses", days)
         prices = zone.read("price_responses", days)
         readings = zone.read("pool_values", days)
+        wh.quarantine(
+            S.response_rejects(
+                {"tvl_responses": tvl, "holder_responses": holders, "utxo_responses": utxos, "pool_responses": pools, "price_responses": prices}
+            )
+        )
         rows = T.first_producer_wins(
             [
                 T.protocol_tvl_daily(tvl, i.protocol_registry),
