@@ -82,3 +82,19 @@ def test_tvl_stream_equals_batch_union_across_restart(spark, sf001):
     got = streaming.streaming_tvl_ingest(spark, sf001, warehouse=wh, source_dir=source)
     want = facts.tvl_source_union(spark, sf001)
     assert not diff(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_wallet_stream_equals_batch_across_restart(spark, sf001):
+    work = tempfile.mkdtemp(prefix="tvlforge-stream-")
+    source = os.path.join(work, "source")
+    wh = run_warehouse(spark, "test-stream-wallets")
+    tables = ["holder_responses", "price_responses"]
+    chunks = {t: _chunks(spark, sf001, t, os.path.join(work, t), 2, "landed_at") for t in tables}
+    for t in tables:
+        _feed(spark, chunks[t][:1], os.path.join(source, t))
+    streaming.streaming_wallet_ingest(spark, sf001, warehouse=wh, source_dir=source)
+    for t in tables:
+        _feed(spark, chunks[t][1:] + chunks[t][:1], os.path.join(source, t))
+    got = streaming.streaming_wallet_ingest(spark, sf001, warehouse=wh, source_dir=source)
+    want = facts.top_wallets_job(spark, sf001)
+    assert not diff(rows_of_spark(got), rows_of_spark(want))
