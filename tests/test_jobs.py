@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from tests.compare import diff, rows_of_spark
@@ -150,3 +153,25 @@ def test_scans_quarantine_unusable_responses_once(spark, sf001):
     got = rows_of_spark(wh.written("quarantine").select("table_name", "response_id", "fetched_at", "request_key", "status", "reason"))
     want = rows_of_spark(S.response_rejects({"tvl_responses": i.tvl_responses, "pool_responses": i.pool_responses}))
     assert got and not diff(got, want)
+
+
+def test_init_with_reset_empties_tables(spark):
+    wh = run_warehouse(spark, "test-init")
+    wh.init()
+    schema = "protocol_name string, asset_symbol string, address string, tvl_usd decimal(38,8), priced boolean, data_source string, snapshot_date date"
+    wh.append("tvl_fact", spark.createDataFrame([("Vaultly", None, "Overall", Decimal(1), None, "Test", dt.date(2024, 1, 1))], schema))
+    assert wh.written("tvl_fact").count() == 1
+    wh.init()
+    assert wh.written("tvl_fact").count() == 1
+    wh.init(reset=True)
+    assert wh.written("tvl_fact").count() == 0
+
+
+def test_job_retention_prunes_only_written_rows(spark, sf001):
+    wh = run_warehouse(spark, "test-job-retention", history={"tvl_fact": Inputs(spark, sf001).tvl_snapshots.select(
+        "protocol_name", "asset_symbol", "address", "tvl_usd", F.lit(None).cast("boolean").alias("priced"), "data_source", "snapshot_date")})
+    rows = facts.lending_pool_tvl_job(spark, sf001, warehouse=wh, retention_days=20, as_of="2025-03-12")
+    written = wh.written("tvl_fact")
+    assert rows.count() > written.count() > 0
+    assert written.where(F.col("snapshot_date") < F.lit("2025-02-20").cast("date")).count() == 0
+    assert wh.read("tvl_fact").count() == Inputs(spark, sf001).tvl_snapshots.count() + written.count()
