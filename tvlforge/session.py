@@ -35,22 +35,19 @@ def shared_dir(spark: SparkSession) -> str:
     that setting gets a fresh temporary folder of its own; a cluster session
     without it is an error, since a machine-local folder is not shared.
     """
-    conf = spark.conf.get(CHECKPOINT_CONF, None)
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    if conf:
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    if conf := spark.conf.get(CHECKPOINT_CONF, None):
         if not current.isDefined():
-            spark.sparkContext.setCheckpointDir(conf)
+            context.setCheckpointDir(conf)
         return conf
     if current.isDefined():
         return current.get()
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
     path = tempfile.mkdtemp(prefix="tvlforge-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    context.setCheckpointDir(path)
+    return context._jsc.sc().getCheckpointDir().get()
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
