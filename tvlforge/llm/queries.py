@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tvlforge.llm import decontaminate, exact_dedup, mixing, near_dedup, quality, records, secrets, sharding, toxicity
+from tvlforge.llm import decontaminate, exact_dedup, language_model, mixing, near_dedup, quality, records, secrets, sharding, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +18,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def text_likelihood(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """How likely every document's text is under a word model and an attention model."""
+    return language_model.score_texts(table(spark, data_dir, "documents"), tokenizer or default_tokenizer())
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of benchmark items, and how much of them."""
     return decontaminate.find_overlaps(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")).drop("text_hash")

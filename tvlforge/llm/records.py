@@ -49,6 +49,18 @@ def load(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
     return _CACHE[path]
 
 
+def encode_pieces(pieces: list[bytes], path: str) -> list[bytes]:
+    """The token ids of each piece as 32-bit numbers; those a worker has met before come from its cache."""
+    tokenizer, known = load(path)
+    found = [known.get(p) for p in pieces]
+    new = [i for i, x in enumerate(found) if x is None]
+    for i, e in zip(new, tokenizer.encode_batch_fast([pieces[i].decode() for i in new], add_special_tokens=False), strict=True):
+        found[i] = np.array(e.ids, dtype=np.uint32).tobytes()
+        if len(known) < CACHE_PIECES:
+            known[pieces[i]] = found[i]
+    return found
+
+
 def piece_starts(data: np.ndarray, offset: np.ndarray) -> np.ndarray:
     """Where texts can be cut without changing their tokens: at each text, and at each space after a character that isn't white space.
 
@@ -65,7 +77,6 @@ def piece_starts(data: np.ndarray, offset: np.ndarray) -> np.ndarray:
 
 def encode(texts: list[bytes], path: str) -> tuple[np.ndarray, np.ndarray]:
     """All token ids of the texts, end to end, and how many each text has; each distinct piece is encoded once."""
-    tokenizer, known = load(path)
     offset = np.cumsum([0, *map(len, texts)])
     joined = b"".join(texts) + b"\0" * 8
     data = np.frombuffer(joined, dtype=np.uint8)
@@ -76,12 +87,7 @@ def encode(texts: list[bytes], path: str) -> tuple[np.ndarray, np.ndarray]:
     end = np.append(start[1:], offset[-1])
     codes, first = distinct(joined, start, end)
     pieces = [joined[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)]
-    found = [known.get(p) for p in pieces]
-    new = [i for i, x in enumerate(found) if x is None]
-    for i, e in zip(new, tokenizer.encode_batch_fast([pieces[i].decode() for i in new], add_special_tokens=False), strict=True):
-        found[i] = np.array(e.ids, dtype=np.uint32).tobytes()
-        if len(known) < CACHE_PIECES:
-            known[pieces[i]] = found[i]
+    found = encode_pieces(pieces, path)
     size = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
     flat, begin = np.frombuffer(b"".join(found), dtype=np.uint32), np.cumsum(size) - size
     each = size[codes]
