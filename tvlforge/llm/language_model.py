@@ -27,9 +27,9 @@ from tvlforge.llm.records import encode_pieces, load
 from tvlforge.llm.words import Words, slices
 from tvlforge.session import shared_dir
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 END_WORD = b" "  # no word has a space
-SINGLE, SHARED = 224, 32
+SINGLE, SHARED = 128, 32
 INPUTS = 1024
 WIDTH = 16
 SPAN, CONTEXT = 48, 16
