@@ -99,34 +99,50 @@ def plausible(percent: int) -> Callable:
 
 
 def across(percent: int) -> Callable:
-    """Pairs of one bucket's block pair that are still in different components and could be similar enough."""
+    """Links of one bucket's block pair between documents that are still in different components.
+
+    Similar signatures are compared on their sets of short hashes.  A link joins two components,
+    whose other pairs needn't be compared, so a block gives fewer links than it has documents.
+    """
 
     def run(rows: pa.Table) -> pa.Table:
         ids, comp, n, block = (rows.column(c).to_numpy() for c in ("doc_id", "component_id", "n_shingles", "block"))
         packed = np.frombuffer(b"".join(rows.column("packed").to_pylist()), np.uint8).reshape(len(ids), -1)
+        sets = [np.frombuffer(x, np.uint32) for x in rows.column("shingles").to_pylist()]
         one, two = rows.column("one")[0].as_py(), rows.column("two")[0].as_py()
-        others = np.flatnonzero(block == two)
-        found_a, found_b = [ids[:0]], [ids[:0]]
+        others, comp, found = np.flatnonzero(block == two), comp.copy(), []
         for i in np.flatnonzero(block == one).tolist():
             js = others[(comp[others] != comp[i]) & (100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i]))]
-            if one == two:
-                js = js[js > i]
             js = js[similarity(packed[js], packed[i]) >= percent / 100 - SLACK]
-            found_a.append(np.minimum(ids[js], ids[i]))
-            found_b.append(np.maximum(ids[js], ids[i]))
-        return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
+            if not len(js):
+                continue
+            theirs = np.concatenate([sets[j] for j in js])
+            at = np.minimum(np.searchsorted(sets[i], theirs), len(sets[i]) - 1)
+            both = np.add.reduceat(sets[i][at] == theirs, np.cumsum(n[js]) - n[js], dtype=np.int64)
+            for j in js[100 * both >= percent * (n[i] + n[js] - both)].tolist():
+                if comp[j] != comp[i]:
+                    found.append(sorted((ids[i], ids[j])))
+                    comp[comp == comp[j]] = comp[i]
+        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return run
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets reach the similarity."""
+def known_sets(docs: DataFrame, ids: DataFrame, k: int, short: bool = False) -> DataFrame:
+    """``doc_id, shingles`` of the documents in ``ids``: sorted 64-bit hashes, or their upper halves."""
 
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = [s.tobytes() for s in shingle_sets(part.column("text"), k)]
+            found = [((s >> np.uint64(32)).astype(np.uint32) if short else s).tobytes() for s in shingle_sets(part.column("text"), k)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
+    return docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(run, "doc_id long, shingles binary")
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets reach the similarity."""
+
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             good = []
@@ -137,7 +153,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFram
             yield b.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    known = docs.join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary").checkpoint()
+    known = known_sets(docs, ids, k).checkpoint()
     left, right = (known.select(F.col("doc_id").alias(i), F.col("shingles").alias(s)) for i, s in (("a", "x"), ("b", "y")))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
@@ -205,8 +221,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     others = F.sequence(F.lit(0), F.when(F.col("is_main"), F.col("rests")).otherwise(F.col("rests") + F.col("mains")) - 1)
     meets = F.transform(others, lambda o: F.struct(F.least("block", o).alias("one"), F.greatest("block", o).alias("two")))
     open_rows = open_rows.withColumn("block", block).select("band", "key", "doc_id", "component_id", "block", F.inline(meets))
-    open_rows = open_rows.join(firsts.select("doc_id", "n_shingles", "packed"), "doc_id")
-    rest = open_rows.groupBy("band", "key", "one", "two").applyInArrow(across(percent), "a long, b long").distinct().join(candidates, ["a", "b"], "left_anti").checkpoint()
+    open_rows = open_rows.checkpoint()
+    sets = known_sets(own, open_rows.select("doc_id").distinct(), shingle, short=True)
+    open_rows = open_rows.join(firsts.select("doc_id", "n_shingles", "packed").join(sets, "doc_id"), "doc_id")
+    rest = open_rows.groupBy("band", "key", "one", "two").applyInArrow(across(percent), "a long, b long").distinct().checkpoint()
     if rest.head(1):
         found = components(links.unionByName(confirm(rest, own, shingle, percent)))
 
