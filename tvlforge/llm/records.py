@@ -28,7 +28,7 @@ from tvlforge.llm.words import SLICE_BYTES, mix, raw, slices
 from tvlforge.session import shared_dir
 
 END_ID = 2
-CACHE_PIECES = 300_000
+CACHE_PIECES = 450_000
 HEAD_BYTES = 12
 INDEX = "doc_id long, file_no int, file string, at long, size long, n_tokens long, before long"
 
