@@ -52,8 +52,10 @@ def sample_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_strin
 
     The random strings are digests of running numbers, made up for training.
     """
-    first = docs.where("text is not null").select(F.xxhash64("doc_id", "text").alias("order"), F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_+/=-]+"), F.lit(0)).alias("words"))
-    words = first.orderBy("order").limit(sample_docs).select(F.explode("words").alias("value"), F.lit(False).alias("random"))
+    order = F.xxhash64("doc_id")
+    chosen = docs.where("text is not null").select(order.alias("chosen")).distinct().orderBy("chosen").limit(sample_docs)
+    first = docs.join(F.broadcast(chosen), order == F.col("chosen"), "left_semi")  # at most sample_docs rows
+    words = first.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_+/=-]+"), F.lit(0))).alias("value"), F.lit(False).alias("random"))
     digest = F.sha2(F.col("id").cast("string"), 256)
     plain = F.base64(F.unhex(digest))
     alphabets = F.array(digest, plain, F.upper(F.regexp_replace(plain, "[^A-Za-z0-9]", "")))
