@@ -48,19 +48,19 @@ def double_to_decimal(value: Column, precision: int, scale: int) -> Column:
 def scaled_usd(quantity: Column, decimals: Column, price: Column) -> Column:
     """Exact ``quantity / 10^decimals * price`` rounded half up to 8 places, as ``decimal(38,8)``.
 
-    ``quantity`` is an integer decimal, ``decimals`` an integer from 0 to 8 and
-    ``price`` a ``decimal(20,8)``.  The price is split into its integer part
-    and its fraction so that both partial products fit in 38 digits without
-    losing scale: the integer part times the amount is exact at 8 places, the
-    fraction times the amount is exact at 16 places and is rounded once.
-    Amounts of 10^17 whole tokens or more give null.
+    ``quantity`` is an integer decimal, ``decimals`` an integer from 0 to 8 and ``price`` a
+    ``decimal(20,8)``.  Whole tokens times the price is exact at 8 places, as a product of
+    integers; only the last token's fraction is rounded.  Values of 10^28 USD or more give null.
     """
-    amount = F.concat(quantity.cast("string"), F.lit("E-"), decimals.cast("string")).try_cast(DecimalType(25, 8))
-    price_int = F.floor(price).cast(DecimalType(12, 0))
-    price_frac = (price - price_int).cast(DecimalType(8, 8))
-    whole = (amount * price_int).try_cast(DecimalType(37, 8))
-    frac = F.round(amount * price_frac, 8).try_cast(DecimalType(37, 8))
-    return (whole + frac).cast(DecimalType(38, 8))
+    amount = F.concat(quantity.cast("string"), F.lit("E-"), decimals.cast("string")).try_cast(DecimalType(38, 8))
+    one = F.lit(1).cast(DecimalType(1, 0))
+    tokens = (amount - amount % one).cast(DecimalType(30, 0))
+    price_int = (price - price % one).cast(DecimalType(12, 0))
+    price_frac = ((price % one) * F.lit(10**8).cast(DecimalType(9, 0))).cast(DecimalType(8, 0))
+    whole = F.try_multiply(tokens, price_int).try_cast(DecimalType(37, 8))
+    part = F.concat(F.try_multiply(tokens, price_frac).cast("string"), F.lit("E-8")).try_cast(DecimalType(36, 8))
+    rest = F.round((amount % one) * price, 8).cast(DecimalType(36, 8))
+    return (whole + (part + rest)).cast(DecimalType(38, 8))
 
 
 def lovelace_usd(quantity: Column, ada_price: Column) -> Column:

@@ -82,7 +82,7 @@ def holdings(amounts: DataFrame, combine: str = "sum") -> DataFrame:
     a = amounts.where(F.col("quantity").isNotNull() & F.col("unit").isNotNull())
     g = a.groupBy("fetched_at", "address", "unit")
     if combine == "sum":
-        return g.agg(F.sum("quantity").alias("quantity"))
+        return g.agg(F.try_sum("quantity").alias("quantity"))
     if combine == "first":
         at = F.col("page").cast("long") * F.lit(1 << 42) + F.col("output_pos").cast("long") * F.lit(1 << 21) + F.col("amount_pos")
         return g.agg(F.min_by("quantity", at).alias("quantity"))

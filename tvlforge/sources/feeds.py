@@ -46,8 +46,14 @@ def _is_number(v: Column) -> Column:
 
 
 def parsed_body(body: Column | None = None) -> Column:
-    """The body parsed as JSON into a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(F.col("body") if body is None else body)
+    """The body parsed as JSON into a VARIANT; null when it is not exactly one valid JSON value.
+
+    The parser ignores what follows a value.  Inside an array, with a zero behind it, anything
+    more than the one value breaks the array or moves the zero.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body") if body is None else body, F.lit(",0]")))
+    single = (F.try_variant_get(wrapped, "$[1]", "int") == 0) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def shape_ok(table: str, v: Column, body: Column | None = None) -> Column:
