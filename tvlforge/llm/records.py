@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tvlforge.llm.words import SLICE_BYTES, mix, raw, slices
+from tvlforge.llm.words import mix, raw, slices
 from tvlforge.session import shared_dir
 
 END_ID = 2
-CACHE_PIECES = 450_000
+CACHE_PIECES = 250_000
+WRITE_BYTES = 2 << 20
 HEAD_BYTES = 12
 INDEX = "doc_id long, file_no int, file string, at long, size long, n_tokens long, before long"
 
@@ -125,7 +126,7 @@ def writer(root: str, path: str, end_id: int) -> Callable:
         kind = id_type(path)
         where, folder = fs.FileSystem.from_uri(root)
         out, at, before = None, 0, 0
-        for part in slices(batches, limit=SLICE_BYTES):
+        for part in slices(batches, limit=WRITE_BYTES):
             out = out or where.open_output_stream(f"{folder}/{name}")
             ids, counts = encode(raw(part.column("text")), path)
             rows, low = [], 0
