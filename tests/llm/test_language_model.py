@@ -71,16 +71,19 @@ def test_gradients_match_differences(path, monkeypatch):
     monkeypatch.setattr(lm, "ROUNDS", 0)
     model = lm.train([row], path)
     draw = np.random.default_rng(0)
-    model.pairs = model.pairs.astype(float)
+    model.pairs, model.inner = model.pairs.astype(float), model.inner.astype(float)
     model.weights = {k: w.astype(float) + draw.normal(0, 0.1, w.shape) for k, w in model.weights.items()}
     doc, at = lm.windows(np.diff(chunk.first))
-    _, x, valid, target, scored = next(iter(lm.batches_of(model, chunk, doc, at)))
-    kind = model.kind[target]
+    _, x, valid, kind, scored = next(iter(lm.batches_of(model, chunk, doc, at)))
 
     def loss() -> float:
-        z = lm.forward(model, x, valid)[-1]
-        p = np.take_along_axis(z, kind[..., None], -1)[..., 0] - np.log(np.exp(z).sum(-1))
-        return -(p * scored).sum() / scored.sum()
+        h, z = (m.reshape(-1, m.shape[-1]) for m in lm.forward(model, x, valid)[-2:])
+        group, slot = np.divmod(kind.ravel(), lm.SLOTS)
+        order, y, _ = lm.within_groups(model, h, x[:, lm.CONTEXT :].ravel(), group)
+        rows = np.arange(len(h))
+        p = z[rows, group] - np.log(np.exp(z).sum(-1))
+        p[order] += y[rows, slot[order]] - np.log(np.exp(y).sum(-1))
+        return -(p * scored.ravel()).sum() / scored.sum()
 
     for k, g in lm.gradients(model, x, valid, kind, scored).items():
         place = np.unravel_index(np.abs(g).argmax(), g.shape)

@@ -5,8 +5,10 @@ the counts of words, of subwords and of subword pairs.  A one-layer attention mo
 earlier subwords say about the next one; tasks train it side by side on their own documents
 and their weights are averaged.
 
-The next subword is predicted by class and then within its class: frequent subwords are
-classes of their own, and the rest share classes by frequency and by whether they begin a word.
+The next subword is predicted in three steps: its group of classes and its class, both by attention
+and the last subword, and then the subword by its share of the class.  Frequent subwords are
+classes of their own; the rest share classes by frequency.  No group or class mixes subwords
+that begin a word with others.
 Every document is read in overlapping windows that score each of its subwords once.
 """
 
@@ -27,16 +29,20 @@ from tvlforge.llm.records import encode_pieces, load
 from tvlforge.llm.words import Words, slices
 from tvlforge.session import shared_dir
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 END_WORD = b" "  # no word has a space
-SINGLE, SHARED = 224, 32
+#: Groups, and classes in each.  The second half of the groups begins words.
+GROUPS, SLOTS = 32, 16
+KINDS = GROUPS * SLOTS
+#: Classes of several subwords, in each half.
+SHARED = 32
 INPUTS = 1024
 WIDTH = 16
-SPAN, CONTEXT = 48, 16
+SPAN, CONTEXT = 32, 16
 #: One window in this many of every training document takes part in a training round.
 TRAIN_EACH = 16
 ROUNDS = 2
-BATCH = 128
+BATCH = 192
 RATE = 0.03
 SUM_PARTS = 16
 #: Weight of a word's share of the training words in the model's prediction; the rest is the attention model's.
@@ -50,7 +56,7 @@ def encode_chunks(path: str) -> Callable:
     """A task that turns texts into chunks: a list of distinct words with their subword ids and training counts, and word numbers per document."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end_id = np.uint32(load(path)[0].get_vocab_size() - 1)  # the end-of-text id, which no text encodes to
+        end_id = np.uint32(len(load(path)[1]) - 1)  # the end-of-text id, which no text encodes to
         for part in slices(batches, limit=CHUNK_BYTES):
             words = Words(part.column("text"))
             numbers, values = pd.factorize(words.hashes())
@@ -96,13 +102,13 @@ class Chunk:
 @dataclass
 class Model:
     """``kind`` and ``within``: class and log probability within it of each subword id; ``seen``: its number as an input;
-    ``opens``: which classes begin a word."""
+    ``pairs`` and ``inner``: log probability of each group, and of each class within its group, after each input."""
 
     kind: np.ndarray
     within: np.ndarray
     seen: np.ndarray
-    opens: np.ndarray
     pairs: np.ndarray | None = None
+    inner: np.ndarray | None = None
     weights: dict[str, np.ndarray] | None = None
 
 
@@ -132,18 +138,32 @@ def subword_classes(counts: np.ndarray, begins: np.ndarray) -> Model:
     counts = counts + 0.01
     order = np.argsort(-counts, kind="stable")
     kind = np.zeros(len(counts), dtype=np.int64)
-    kind[order[:SINGLE]] = np.arange(SINGLE)
     for side in (False, True):
-        rest = order[SINGLE:][begins[order[SINGLE:]] == side]
-        share = np.cumsum(counts[rest]) / counts[rest].sum()
-        kind[rest] = SINGLE + side * SHARED // 2 + np.minimum((share * SHARED / 2).astype(int), SHARED // 2 - 1)
-    seen = np.full(len(counts), 0)
-    seen[order[: INPUTS - SHARED]] = np.arange(INPUTS - SHARED)
-    late = order[INPUTS - SHARED :]
-    seen[late] = INPUTS - SHARED + np.maximum(kind[late] - SINGLE, 0)
-    opens = np.zeros(SINGLE + SHARED, dtype=np.float32)
-    opens[kind[begins]] = 1
-    return Model(kind, np.log(counts / np.bincount(kind, counts, SINGLE + SHARED)[kind]), seen, opens)
+        own = order[begins[order] == side]
+        single = KINDS // 2 - SHARED
+        share = np.cumsum(counts[own[single:]]) / counts[own[single:]].sum()
+        kind[own] = side * KINDS // 2 + np.append(np.arange(single), single + np.minimum(share * SHARED, SHARED - 1).astype(int))
+    seen = INPUTS - GROUPS + kind // SLOTS
+    seen[order[: INPUTS - GROUPS]] = np.arange(INPUTS - GROUPS)
+    return Model(kind, np.log(counts / np.bincount(kind, counts, KINDS)[kind]), seen)
+
+
+def pair_model(model: Model, pairs: np.ndarray) -> None:
+    """Set what the last subword says about the next one, from counts by input and class."""
+    overall = (pairs.sum(0) + 1) / (pairs.sum() + KINDS)
+    after = ((pairs + 2 * overall) / (pairs.sum(1, keepdims=True) + 2)).reshape(INPUTS, GROUPS, SLOTS)
+    groups = after.sum(-1)
+    model.pairs = np.log(groups).astype(np.float32)
+    model.inner = np.log(after / groups[..., None]).astype(np.float32)
+
+
+def inputs(model: Model, chunk: Chunk) -> np.ndarray:
+    """The input number of the subword before each one.  Before a document stands an end mark: the last document's, or the chunk's own last."""
+    return model.seen[np.roll(chunk.ids, 1)]
+
+
+def flat(m: np.ndarray) -> np.ndarray:
+    return m.reshape(-1, m.shape[-1])
 
 
 def windows(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,19 +174,33 @@ def windows(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def forward(model: Model, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Attention of the last ``SPAN`` positions of each window to all positions up to themselves, and the next class's log weights."""
+    """Attention of the last ``SPAN`` positions of each window to all positions up to themselves, and the next group's log weights."""
     w = model.weights
-    e = w["embed"][x]
+    e = w["embed"].take(x, 0)
     q, k, v = e[:, CONTEXT:] @ w["query"], e @ w["key"], e @ w["value"]
-    s = q @ k.transpose(0, 2, 1) + w["near"][_BACK]
     # Both exponents stay small: weights are, and pairs are log probabilities.
-    a = np.exp(np.minimum(s, 60)) * (mask[:, None, :] & _CAUSAL)
-    a /= a.sum(-1, keepdims=True) + np.float32(1e-30)
-    h = a @ v
+    a = q @ k.transpose(0, 2, 1)
+    np.exp(np.minimum(a, 60, out=a), out=a)
+    a *= np.exp(w["near"])[_BACK] * _CAUSAL
+    seen = mask[..., None].astype(a.dtype)
+    h = a @ np.concatenate([v * seen, seen], -1)
+    total = h[..., -1:] + np.float32(1e-30)
+    h = h[..., :-1] / total
     z = h @ w["out"]
-    z += model.pairs[x[:, CONTEXT:]]
+    z += model.pairs.take(x[:, CONTEXT:], 0)
     np.minimum(z, 60, out=z)
-    return e, q, k, v, a, h, z
+    return e, q, k, v, a, total, h, z
+
+
+def within_groups(model: Model, h: np.ndarray, x: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+    """Positions ordered by group, the log weights of their group's classes in that order, and each group's part of it."""
+    order = np.argsort(group.astype(np.int16), kind="stable")
+    edges = np.cumsum([0, *np.bincount(group, minlength=GROUPS)]).tolist()
+    parts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    y, h = model.inner.reshape(-1, SLOTS).take((x * GROUPS + group)[order], 0), h.take(order, 0)
+    for part, w in zip(parts, model.weights["slots"], strict=True):
+        y[part] += h[part] @ w
+    return order, np.minimum(y, 60, out=y), parts
 
 
 _BACK = np.clip(np.arange(CONTEXT, CONTEXT + SPAN)[:, None] - np.arange(CONTEXT + SPAN), 0, None)
@@ -174,15 +208,14 @@ _CAUSAL = np.arange(CONTEXT, CONTEXT + SPAN)[:, None] >= np.arange(CONTEXT + SPA
 
 
 def batches_of(model: Model, chunk: Chunk, doc: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Windows in batches: which, inputs, valid inputs, targets and valid targets.  A document's first input is the end mark before it."""
-    inputs = model.seen[np.concatenate([chunk.ids[-1:], chunk.ids[:-1]])]
-    inputs[chunk.first[:-1]] = model.seen[chunk.ids[-1]]
+    """Windows in batches: which, inputs, valid inputs, classes to predict and which of them count."""
+    before, kinds = inputs(model, chunk), model.kind[chunk.ids]
     low, high = chunk.first[doc] + at, chunk.first[doc + 1]
     for i in range(0, len(doc), BATCH):
         place = low[i : i + BATCH, None] + np.arange(-CONTEXT, SPAN)
         valid = (place >= chunk.first[doc[i : i + BATCH]][:, None]) & (place < high[i : i + BATCH, None])
         place = np.where(valid, place, low[i : i + BATCH, None])
-        yield slice(i, i + BATCH), inputs[place], valid, chunk.ids[place[:, CONTEXT:]], valid[:, CONTEXT:]
+        yield slice(i, i + BATCH), before[place], valid, kinds[place[:, CONTEXT:]], valid[:, CONTEXT:]
 
 
 def word_probability(model: Model, chunk: Chunk) -> np.ndarray:
@@ -193,27 +226,46 @@ def word_probability(model: Model, chunk: Chunk) -> np.ndarray:
     """
     doc, at = windows(np.diff(chunk.first))
     own, start = (np.zeros(len(chunk.ids) + 1) for _ in range(2))
-    for which, x, valid, target, scored in batches_of(model, chunk, doc, at):
-        z = forward(model, x, valid)[-1]
-        own_class = np.take_along_axis(z, model.kind[target][..., None], -1)[..., 0]
-        total, opens = np.moveaxis(np.exp(z, out=z) @ np.stack([np.ones_like(model.opens), model.opens], 1), -1, 0)
-        p = own_class - np.log(total) + model.within[target]
-        place = (chunk.first[doc[which]] + at[which])[:, None] + np.arange(SPAN)
-        own[place[scored]], start[place[scored]] = p[scored], np.log(opens / total + 1e-9)[scored]
+    halves = np.repeat(np.eye(2, dtype=np.float32), GROUPS // 2, 0)
+    for which, x, valid, kind, scored in batches_of(model, chunk, doc, at):
+        h, z = (flat(m) for m in forward(model, x, valid)[-2:])
+        group, slot = np.divmod(kind.ravel(), SLOTS)
+        order, y, _ = within_groups(model, h, x[:, CONTEXT:].ravel(), group)
+        rows, p = np.arange(len(h)), z[np.arange(len(h)), group]
+        inside, opens = (np.exp(z, out=z) @ halves).T
+        total = inside + opens
+        p -= np.log(total)
+        p[order] += y[rows, slot[order]] - np.log(np.exp(y, out=y) @ np.ones(SLOTS, np.float32))
+        use = scored.ravel()
+        place = ((chunk.first[doc[which]] + at[which])[:, None] + np.arange(SPAN)).ravel()[use]
+        own[place], start[place] = p[use], np.log(opens / total + np.float32(1e-9))[use]
+    own[:-1] += model.within[chunk.ids]
     out = np.add.reduceat(own, chunk.words[:-1]) - start[chunk.words[:-1]] + start[chunk.words[1:]]
     last = np.cumsum(chunk.sizes) - 1
     out[last] -= start[chunk.words[1:]][last]  # nothing follows the end mark
     return out
 
 
+def missed(weights: np.ndarray, hit: np.ndarray, each: np.ndarray) -> np.ndarray:
+    """Predicted less true probabilities, from log weights, times ``each`` row's share."""
+    p = np.exp(weights, out=weights)
+    p /= p.sum(-1, keepdims=True)
+    p[np.arange(len(p)), hit] -= 1
+    return p * each[:, None]
+
+
 def gradients(model: Model, x: np.ndarray, valid: np.ndarray, kind: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
     w = model.weights
-    e, q, k, v, a, h, z = forward(model, x, valid)
-    dz = np.exp(z, out=z)
-    dz /= dz.sum(-1, keepdims=True)
-    np.put_along_axis(dz, kind[..., None], np.take_along_axis(dz, kind[..., None], -1) - 1, -1)
-    dz *= (scored / max(1, scored.sum()))[..., None].astype(np.float32)
-    dh = dz @ w["out"].T
+    e, q, k, v, a, total, h, z = forward(model, x, valid)
+    a *= valid[:, None, :] / total
+    group, slot = np.divmod(kind.ravel(), SLOTS)
+    order, y, parts = within_groups(model, flat(h), x[:, CONTEXT:].ravel(), group)
+    each = (scored.ravel() / max(1, scored.sum())).astype(np.float32)
+    dz, dy = missed(flat(z), group, each), missed(y, slot[order], each[order])
+    dh, sorted_h = dz @ w["out"].T, flat(h)[order]
+    dh[order] += np.concatenate([dy[part] @ m.T for part, m in zip(parts, w["slots"], strict=True)])
+    slots = np.stack([sorted_h[part].T @ dy[part] for part in parts])
+    dh = dh.reshape(h.shape)
     da = dh @ v.transpose(0, 2, 1)
     ds = a * (da - (da * a).sum(-1, keepdims=True))
     dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
@@ -221,19 +273,18 @@ def gradients(model: Model, x: np.ndarray, valid: np.ndarray, kind: np.ndarray,
     de[:, CONTEXT:] += dq @ w["query"].T
     embed = np.zeros_like(w["embed"])
     np.add.at(embed, x.ravel(), de.reshape(-1, WIDTH))
-    flat = lambda m: m.reshape(-1, m.shape[-1])
     return {
         "embed": embed, "query": flat(e[:, CONTEXT:]).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv),
-        "near": np.bincount(_BACK.ravel(), ds.sum(0).ravel(), CONTEXT + SPAN).astype(np.float32), "out": flat(h).T @ flat(dz),
+        "near": np.bincount(_BACK.ravel(), ds.sum(0).ravel(), CONTEXT + SPAN).astype(np.float32), "out": flat(h).T @ dz, "slots": slots,
     }
 
 
 def start_weights(seed: int) -> dict[str, np.ndarray]:
-    """Small random weights; ``out`` is zero, so an untrained model predicts from subword pairs alone."""
+    """Small random weights; ``out`` and ``slots`` are zero, so an untrained model predicts from subword pairs alone."""
     draw = np.random.default_rng(seed)
     shapes = {"embed": (INPUTS, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH)}
     weights = {k: draw.normal(0, WIDTH**-0.5, s).astype(np.float32) for k, s in shapes.items()}
-    return weights | {"near": np.zeros(CONTEXT + SPAN, np.float32), "out": np.zeros((WIDTH, SINGLE + SHARED), np.float32)}
+    return weights | {"near": np.zeros(CONTEXT + SPAN, np.float32), "out": np.zeros((WIDTH, GROUPS), np.float32), "slots": np.zeros((GROUPS, WIDTH, SLOTS), np.float32)}
 
 
 def train_on(model: Model, chunk: Chunk, turn: int) -> tuple[dict[str, np.ndarray], int]:
@@ -244,8 +295,8 @@ def train_on(model: Model, chunk: Chunk, turn: int) -> tuple[dict[str, np.ndarra
     use = np.flatnonzero(~chunk.held[doc])[turn::TRAIN_EACH]
     use = np.random.default_rng(turn).permutation(use)
     mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    for step, (_, x, valid, target, scored) in enumerate(batches_of(own, chunk, doc[use], at[use]), 1):
-        for k, g in gradients(own, x, valid, model.kind[target], scored).items():
+    for step, (_, x, valid, kind, scored) in enumerate(batches_of(own, chunk, doc[use], at[use]), 1):
+        for k, g in gradients(own, x, valid, kind, scored).items():
             mean[k] = 0.9 * mean[k] + 0.1 * g
             square[k] = 0.99 * square[k] + 0.01 * g * g
             weights[k] -= RATE * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
@@ -254,29 +305,25 @@ def train_on(model: Model, chunk: Chunk, turn: int) -> tuple[dict[str, np.ndarra
 
 def train(chunks: DataFrame, path: str, seed: int = 3) -> Model:
     """Fit the model on the chunks' training documents."""
-    tokenizer = load(path)[0]
-    n = tokenizer.get_vocab_size()
+    begins = load(path)[1].copy()
+    n = len(begins)
 
     def unit_counts(row: dict) -> np.ndarray:
         each = np.repeat(np.array(row["counts"], dtype=float), np.frombuffer(row["unit_sizes"], dtype="<i4"))
         return np.bincount(np.frombuffer(row["units"], dtype="<u4"), each, n)
 
     counts = sums(chunks, ["counts", "units", "unit_sizes"], unit_counts)
-    begins = np.array([(tokenizer.id_to_token(i) or "").startswith("Ġ") or i == n - 1 for i in range(n)])
+    begins[-1] = True  # the end mark
     model = subword_classes(counts if np.ndim(counts) else np.zeros(n), begins)
-    kinds = SINGLE + SHARED
     texts = ["held", "codes", "sizes", "units", "unit_sizes"]
 
     def pair_counts(row: dict) -> np.ndarray:
         chunk = Chunk.read(row)
-        before = model.seen[np.concatenate([chunk.ids[-1:], chunk.ids[:-1]])]
         use = np.repeat(~chunk.held, np.diff(chunk.first))
-        return np.bincount((before * kinds + model.kind[chunk.ids])[use], minlength=INPUTS * kinds).astype(float)
+        return np.bincount((inputs(model, chunk) * KINDS + model.kind[chunk.ids])[use], minlength=INPUTS * KINDS).astype(float)
 
     pairs = sums(chunks, texts, pair_counts)
-    pairs = (pairs if np.ndim(pairs) else np.zeros(INPUTS * kinds)).reshape(INPUTS, kinds)
-    overall = (pairs.sum(0) + 1) / (pairs.sum() + kinds)
-    model.pairs = np.log((pairs + 2 * overall) / (pairs.sum(1, keepdims=True) + 2)).astype(np.float32)
+    pair_model(model, (pairs if np.ndim(pairs) else np.zeros(INPUTS * KINDS)).reshape(INPUTS, KINDS))
     model.weights = start_weights(seed)
     for turn in range(ROUNDS):
 
@@ -324,8 +371,9 @@ def score_texts(docs: DataFrame, tokenizer: str, folds: int = 7, fold: int = 2)
             doc = np.repeat(np.arange(len(chunk.sizes)), chunk.sizes)
             n_known = np.bincount(doc, c[chunk.codes] > 0, len(chunk.sizes)).astype(int)
             logs = np.bincount(doc, np.log10(c + 1)[chunk.codes], len(chunk.sizes))
-            counted = np.where(c > 0, (c + 1) / (train_tokens + distinct + 1), 0)[chunk.codes]
-            score = np.bincount(doc, np.log10(COUNTED * counted + (1 - COUNTED) * np.exp(word_probability(model, chunk)) + 1e-300), len(chunk.sizes))
+            counted = np.where(c > 0, np.log(COUNTED * (c + 1) / (train_tokens + distinct + 1)), -np.inf)[chunk.codes]
+            both = np.logaddexp(counted, np.log(1 - COUNTED) + word_probability(model, chunk))
+            score = np.bincount(doc, both / np.log(10), len(chunk.sizes))
             columns = [row["doc_ids"], chunk.held, chunk.sizes, n_known, logs, score]
             kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
             out.append(pa.table([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], names=[c.split()[0] for c in RESULT.split(", ")]))

@@ -33,7 +33,10 @@ WRITE_BYTES = 2 << 20
 HEAD_BYTES = 12
 INDEX = "doc_id long, file_no int, file string, at long, size long, n_tokens long, before long"
 
-_CACHE: dict[str, tuple[Tokenizer, dict[bytes, bytes]]] = {}
+#: Pieces that one call of the tokenizer takes.
+JOINED = 2000
+
+_CACHE: dict[str, tuple[Tokenizer, np.ndarray, dict[bytes, bytes]]] = {}
 
 
 def masked(data: bytes) -> int:
@@ -41,24 +44,42 @@ def masked(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def load(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    """The tokenizer and its pieces encoded so far, kept for the life of a worker."""
+def load(path: str) -> tuple[Tokenizer, np.ndarray, dict[bytes, bytes]]:
+    """The tokenizer, which ids begin with a space, and the pieces encoded so far, kept for the life of a worker."""
     if path not in _CACHE:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True  # special tokens written out in a text are ordinary text
-        _CACHE[path] = (tokenizer, {})
+        spaced = np.array([(tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(tokenizer.get_vocab_size())])
+        _CACHE[path] = (tokenizer, spaced, {})
     return _CACHE[path]
 
 
 def encode_pieces(pieces: list[bytes], path: str) -> list[bytes]:
-    """The token ids of each piece as 32-bit numbers; those a worker has met before come from its cache."""
-    tokenizer, known = load(path)
+    """The token ids of each piece as 32-bit numbers; those a worker has met before come from its cache.
+
+    A piece whose only space comes first, and which ends in a visible ASCII character, can be
+    encoded in one text with others like it: its ids are those from one beginning with a space
+    to the next.
+    """
+    tokenizer, spaced, known = load(path)
     found = [known.get(p) for p in pieces]
     new = [i for i, x in enumerate(found) if x is None]
-    for i, e in zip(new, tokenizer.encode_batch_fast([pieces[i].decode() for i in new], add_special_tokens=False), strict=True):
-        found[i] = np.array(e.ids, dtype=np.uint32).tobytes()
-        if len(known) < CACHE_PIECES:
-            known[pieces[i]] = found[i]
+    plain, other = [], []
+    for i in new:
+        p = pieces[i]
+        (plain if p[0] == 32 < p[-1] < 127 and p.count(b" ") == 1 else other).append(i)
+    for low in range(0, len(plain), JOINED):
+        part = plain[low : low + JOINED]
+        text = b"".join([pieces[i] for i in part]).decode()
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        edges, data = [*(np.flatnonzero(spaced[ids]) * 4).tolist(), len(ids) * 4], ids.tobytes()
+        for i, a, b in zip(part, edges[:-1], edges[1:], strict=True):
+            found[i] = data[a:b]
+    for low in range(0, len(other), JOINED):
+        part = other[low : low + JOINED]
+        for i, e in zip(part, tokenizer.encode_batch_fast([pieces[i].decode() for i in part], add_special_tokens=False), strict=True):
+            found[i] = np.array(e.ids, dtype=np.uint32).tobytes()
+    known.update((pieces[i], found[i]) for i in new[: max(0, CACHE_PIECES - len(known))])
     return found
 
 
