@@ -40,9 +40,10 @@ INPUTS = 1024
 WIDTH = 16
 SPAN, CONTEXT = 32, 16
 #: One window in this many of every training document takes part in a training round.
-TRAIN_EACH = 16
+TRAIN_EACH = 24
 ROUNDS = 2
-BATCH = 192
+#: Windows scored together, and in one training step.
+BATCH, STEP = 192, 48
 RATE = 0.03
 SUM_PARTS = 16
 #: Weight of a word's share of the training words in the model's prediction; the rest is the attention model's.
@@ -207,15 +208,15 @@ _BACK = np.clip(np.arange(CONTEXT, CONTEXT + SPAN)[:, None] - np.arange(CONTEXT
 _CAUSAL = np.arange(CONTEXT, CONTEXT + SPAN)[:, None] >= np.arange(CONTEXT + SPAN)
 
 
-def batches_of(model: Model, chunk: Chunk, doc: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def batches_of(model: Model, chunk: Chunk, doc: np.ndarray, at: np.ndarray, most: int = BATCH) -> Iterator[tuple[np.ndarray, ...]]:
     """Windows in batches: which, inputs, valid inputs, classes to predict and which of them count."""
     before, kinds = inputs(model, chunk), model.kind[chunk.ids]
     low, high = chunk.first[doc] + at, chunk.first[doc + 1]
-    for i in range(0, len(doc), BATCH):
-        place = low[i : i + BATCH, None] + np.arange(-CONTEXT, SPAN)
-        valid = (place >= chunk.first[doc[i : i + BATCH]][:, None]) & (place < high[i : i + BATCH, None])
-        place = np.where(valid, place, low[i : i + BATCH, None])
-        yield slice(i, i + BATCH), before[place], valid, kinds[place[:, CONTEXT:]], valid[:, CONTEXT:]
+    for i in range(0, len(doc), most):
+        place = low[i : i + most, None] + np.arange(-CONTEXT, SPAN)
+        valid = (place >= chunk.first[doc[i : i + most]][:, None]) & (place < high[i : i + most, None])
+        place = np.where(valid, place, low[i : i + most, None])
+        yield slice(i, i + most), before[place], valid, kinds[place[:, CONTEXT:]], valid[:, CONTEXT:]
 
 
 def word_probability(model: Model, chunk: Chunk) -> np.ndarray:
@@ -295,7 +296,7 @@ def train_on(model: Model, chunk: Chunk, turn: int) -> tuple[dict[str, np.ndarra
     use = np.flatnonzero(~chunk.held[doc])[turn::TRAIN_EACH]
     use = np.random.default_rng(turn).permutation(use)
     mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    for step, (_, x, valid, kind, scored) in enumerate(batches_of(own, chunk, doc[use], at[use]), 1):
+    for step, (_, x, valid, kind, scored) in enumerate(batches_of(own, chunk, doc[use], at[use], STEP), 1):
         for k, g in gradients(own, x, valid, kind, scored).items():
             mean[k] = 0.9 * mean[k] + 0.1 * g
             square[k] = 0.99 * square[k] + 0.01 * g * g
