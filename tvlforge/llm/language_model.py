@@ -21,7 +21,8 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvlforge.llm.labelled import held_out
@@ -50,7 +51,16 @@ SUM_PARTS = 16
 COUNTED = 0.3
 
 CHUNK = "chunk long, doc_ids array<long>, held array<boolean>, sizes binary, words array<binary>, counts array<long>, codes binary, units binary, unit_sizes binary"
-RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double"
+RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, new_words long"
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with all lowest bytes first, then the next ones, and so on."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
 def encode_chunks(path: str) -> Callable:
@@ -65,13 +75,13 @@ def encode_chunks(path: str) -> Callable:
             first[numbers[::-1]] = np.arange(len(numbers))[::-1]
             own = [words.bytes[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
             ids = [*encode_pieces([b" " + w for w in own], path), end_id.tobytes()]
-            codes = np.insert(numbers, words.first[1:], len(own)).astype("<i4")
+            codes = np.insert(numbers, words.first[1:], len(own))
             sizes = np.diff(words.first) + 1
             held = np.array(part.column("held").to_pylist(), dtype=bool)
             counts = np.bincount(codes[np.repeat(~held, sizes)], minlength=len(ids))
             row = [
-                [uuid.uuid4().int >> 65], [part.column("doc_id").to_pylist()], [held.tolist()], [sizes.astype("<i4").tobytes()], [[*own, END_WORD]], [counts.tolist()],
-                [codes.tobytes()], [b"".join(ids)], [np.array([len(i) // 4 for i in ids], dtype="<i4").tobytes()],
+                [uuid.uuid4().int >> 65], [part.column("doc_id").to_pylist()], [held.tolist()], [pack(sizes)], [[*own, END_WORD]], [counts.tolist()],
+                [pack(codes)], [pack(np.frombuffer(b"".join(ids), dtype="<u4"))], [pack(np.array([len(i) // 4 for i in ids]))],
             ]
             kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, kinds, strict=True)], [c.split()[0] for c in CHUNK.split(", ")])
@@ -92,8 +102,8 @@ class Chunk:
 
     @classmethod
     def read(cls, row: dict) -> Chunk:
-        codes, sizes, unit_sizes = (np.frombuffer(row[k], dtype="<i4") for k in ("codes", "sizes", "unit_sizes"))
-        units, begin = np.frombuffer(row["units"], dtype="<u4"), np.cumsum(unit_sizes) - unit_sizes
+        codes, sizes, units, unit_sizes = (unpack(row[k]) for k in ("codes", "sizes", "units", "unit_sizes"))
+        begin = np.cumsum(unit_sizes) - unit_sizes
         each = unit_sizes[codes].astype(np.int64)
         total = np.concatenate([[0], np.cumsum(each)])
         ids = units[np.repeat(begin[codes] - total[:-1], each) + np.arange(total[-1])]
@@ -310,8 +320,8 @@ def train(chunks: DataFrame, path: str, seed: int = 3) -> Model:
     n = len(begins)
 
     def unit_counts(row: dict) -> np.ndarray:
-        each = np.repeat(np.array(row["counts"], dtype=float), np.frombuffer(row["unit_sizes"], dtype="<i4"))
-        return np.bincount(np.frombuffer(row["units"], dtype="<u4"), each, n)
+        each = np.repeat(np.array(row["counts"], dtype=float), unpack(row["unit_sizes"]))
+        return np.bincount(unpack(row["units"]), each, n)
 
     counts = sums(chunks, ["counts", "units", "unit_sizes"], unit_counts)
     begins[-1] = True  # the end mark
@@ -358,29 +368,33 @@ def score_texts(docs: DataFrame, tokenizer: str, folds: int = 7, fold: int = 2)
     chunks = spark.read.schema(CHUNK).parquet(where)
     model = train(chunks, tokenizer)
 
-    entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "entry")).select("chunk", "code", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n"))
-    counts = entries.groupBy("word").agg(F.sum("n").alias("c")).where("c > 0").checkpoint()
-    train_tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    known = entries.select("chunk", "code", "word").join(counts, "word").select(F.col("chunk").alias("of"), "code", "c")
+    train_tokens = chunks.select(F.coalesce(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()[0]
+    # A word has one row for each chunk that holds it, so no word has more than a small share of the rows.
+    entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "entry"))
+    same = Window.partitionBy("entry.words")
+    known = entries.select(F.col("chunk").alias("of"), "code", F.sum("entry.counts").over(same).alias("c"), (F.min("chunk").over(same) == F.col("chunk")).alias("new")).where("c > 0")
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         out = []
         for row in texts.to_pylist():
             chunk = Chunk.read(row)
-            c = np.zeros(len(row["unit_sizes"]) // 4)
+            c = np.zeros(chunk.codes.max() + 1)
             c[known.column("code").to_numpy()] = known.column("c").to_numpy()
             doc = np.repeat(np.arange(len(chunk.sizes)), chunk.sizes)
             n_known = np.bincount(doc, c[chunk.codes] > 0, len(chunk.sizes)).astype(int)
             logs = np.bincount(doc, np.log10(c + 1)[chunk.codes], len(chunk.sizes))
-            counted = np.where(c > 0, np.log(COUNTED * (c + 1) / (train_tokens + distinct + 1)), -np.inf)[chunk.codes]
+            counted = np.where(c > 0, np.log(COUNTED * np.maximum(c, 1) / max(1, train_tokens)), -np.inf)[chunk.codes]
             both = np.logaddexp(counted, np.log(1 - COUNTED) + word_probability(model, chunk))
             score = np.bincount(doc, both / np.log(10), len(chunk.sizes))
-            columns = [row["doc_ids"], chunk.held, chunk.sizes, n_known, logs, score]
-            kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            new_words = [sum(known.column("new").to_pylist()), *[0] * (len(chunk.sizes) - 1)]
+            columns = [row["doc_ids"], chunk.held, chunk.sizes, n_known, logs, score, new_words]
+            kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()]
             out.append(pa.table([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], names=[c.split()[0] for c in RESULT.split(", ")]))
         return pa.concat_tables(out) if out else pa.table({c.split()[0]: [] for c in RESULT.split(", ")})
 
     texts = chunks.select("chunk", "doc_ids", "held", "codes", "sizes", "units", "unit_sizes")
-    scored = texts.groupBy("chunk").cogroup(known.groupBy("of")).applyInArrow(score, RESULT)
+    texts.groupBy("chunk").cogroup(known.groupBy("of")).applyInArrow(score, RESULT).write.parquet(f"{where}-scored")
+    scored = spark.read.schema(RESULT).parquet(f"{where}-scored")
+    distinct = scored.agg(F.coalesce(F.sum("new_words"), F.lit(0))).first()[0]
     base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(train_tokens + distinct + 1)))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
