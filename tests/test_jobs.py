@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -110,16 +111,33 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         assert not diff(a, b)
 
 
-def test_utxo_join_branches_agree(spark, sf001, monkeypatch):
-    from tvlforge.operators import valuation as V
+def exchanged_columns(df) -> list[str]:
+    """The input columns of every exchange in the plan."""
+    text = df._jdf.queryExecution().explainString(df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return re.findall(r"\) (?:Broadcast)?Exchange\nInput \[\d+\]: \[(.*)\]", text)
+
+
+def test_no_exchange_carries_response_bodies(spark, sf001):
     from tvlforge.sources import feeds as S
 
     i = Inputs(spark, sf001)
-    owners = V.cdp_owners(i.holder_responses, i.protocol_registry)
-    broadcast = rows_of_spark(S.utxo_amounts(i.utxo_responses, owners))
-    monkeypatch.setattr(S, "PAIRS_BROADCAST_ROWS", 0)
-    salted = S.utxo_amounts(i.utxo_responses, owners)
-    assert broadcast and not diff(broadcast, rows_of_spark(salted))
+    plans = [
+        facts.cdp_tvl_rows(spark, sf001), facts.dex_pool_tvl_rows(spark, sf001), facts.onchain_tvl_rows(spark, sf001),
+        facts.top_holders(spark, sf001), S.utxo_amounts(i.utxo_responses), S.utxo_units(i.utxo_responses),
+    ]
+    for df in plans:
+        columns = exchanged_columns(df)
+        assert columns and not [c for c in columns if re.search(r"\b(body|parsed)#", c)]
+
+
+def test_building_a_plan_starts_no_job(spark, sf001):
+    spark.sparkContext.setJobGroup("plan-only", "building a plan")
+    try:
+        facts.cdp_tvl_rows(spark, sf001)
+        facts.top_holders(spark, sf001)
+        assert not list(spark.sparkContext.statusTracker().getJobIdsForGroup("plan-only"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_cdp_job_quarantines_its_own_failed_utxo_responses(spark, sf001):

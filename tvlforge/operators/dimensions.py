@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tvlforge.functions.calendar import calendar_attributes, time_id, utc_date
 from tvlforge.functions.keys import surrogate_key
-from tvlforge.operators.registry import small, unit_symbols
+from tvlforge.operators.registry import unit_symbols
 
 
 def calendar_days(start, end) -> DataFrame:
@@ -45,7 +45,7 @@ def run_days(feeds: list[DataFrame]) -> DataFrame:
 
 def protocol_dimension(names: DataFrame, protocol_registry: DataFrame) -> DataFrame:
     """Protocol rows for distinct names (exact text), with registry attributes where known."""
-    reg = small(protocol_registry.select("protocol_name", "protocol_segment", "chain"))
+    reg = protocol_registry.select("protocol_name", "protocol_segment", "chain")
     n = names.select("protocol_name").where(F.col("protocol_name").isNotNull()).distinct()
     return n.join(reg, "protocol_name", "left").select(
         "protocol_name", surrogate_key(F.col("protocol_name")).alias("protocol_id"), "protocol_segment", "chain"
@@ -64,7 +64,7 @@ def asset_dimension(token_registry: DataFrame, units: DataFrame) -> DataFrame:
         F.col("policy_id").alias("asset_policy_id"),
         F.col("asset_name_hex").alias("asset_fingerprint"),
     )
-    known = small(unit_symbols(token_registry))
+    known = unit_symbols(token_registry)
     seen = units.select("unit").where(F.col("unit").isNotNull()).distinct()
     unknown = seen.join(known, "unit", "left_anti").select(
         F.col("unit").alias("asset_symbol"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tvlforge.operators.registry import as_array, small, tracked_tokens
+from tvlforge.operators.registry import as_array, tracked_tokens
 from tvlforge.schemas import MONEY
 from tvlforge.sources.feeds import price_quotes
 
@@ -13,13 +13,13 @@ from tvlforge.sources.feeds import price_quotes
 def tracked_quotes(price_responses: DataFrame, token_registry: DataFrame) -> DataFrame:
     """Quotes of tracked tokens with a numeric price: fetched_at, asset_symbol, coin_id, price_usd."""
     quotes = price_quotes(price_responses).where(F.col("price_usd").isNotNull())
-    tokens = small(tracked_tokens(token_registry).select("asset_symbol", "coin_id"))
+    tokens = tracked_tokens(token_registry).select("asset_symbol", "coin_id")
     return quotes.join(tokens, "coin_id").select("fetched_at", "asset_symbol", "coin_id", "price_usd")
 
 
 def token_metadata(price_responses: DataFrame, token_registry: DataFrame) -> DataFrame:
     """Tracked quotes with the token's policy id and hex name (null where it has none)."""
-    meta = small(token_registry.select("asset_symbol", "policy_id", "asset_name_hex"))
+    meta = token_registry.select("asset_symbol", "policy_id", "asset_name_hex")
     return tracked_quotes(price_responses, token_registry).join(meta, "asset_symbol", "left").select(
         "fetched_at", "asset_symbol", "coin_id", "price_usd", "policy_id", "asset_name_hex"
     )
@@ -49,7 +49,7 @@ def token_price_per_run(price_responses: DataFrame, token_registry: DataFrame) -
 def ada_price_per_run(price_responses: DataFrame, token_registry: DataFrame) -> DataFrame:
     """Per run with a usable ADA quote: fetched_at, ada_price_usd."""
     ada = token_registry.where(F.col("asset_symbol") == "ADA").select("coin_id")
-    q = price_quotes(price_responses).where(F.col("price_usd").isNotNull()).join(small(ada), "coin_id", "left_semi")
+    q = price_quotes(price_responses).where(F.col("price_usd").isNotNull()).join(ada, "coin_id", "left_semi")
     return q.groupBy("fetched_at").agg(F.min_by("price_usd", "response_id").alias("ada_price_usd"))
 
 

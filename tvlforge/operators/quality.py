@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tvlforge.operators.registry import small
 
 MAX_TEXT = 255
 
@@ -44,10 +43,10 @@ def fact_violations(
     dup = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations"))
     parts.append(_report(table, "unique", ",".join(key), dup))
     # foreign keys to the registries (exact text)
-    protos = small(protocol_registry.select("protocol_name").distinct())
+    protos = protocol_registry.select("protocol_name").distinct()
     fk_p = df.join(protos, "protocol_name", "left_anti").where(F.col("protocol_name").isNotNull())
     parts.append(_report(table, "foreign_key", "protocol_name", fk_p.agg(F.count(F.lit(1)).alias("violations"))))
-    symbols = small(token_registry.select("asset_symbol").distinct())
+    symbols = token_registry.select("asset_symbol").distinct()
     fk_a = df.where(F.col("asset_symbol").isNotNull()).join(symbols, "asset_symbol", "left_anti")
     parts.append(_report(table, "foreign_key", "asset_symbol", fk_a.agg(F.count(F.lit(1)).alias("violations"))))
     out = reduce(lambda a, b: a.unionByName(b), parts)

@@ -36,7 +36,7 @@ def dimension_semi_join(tvl: DataFrame, protocol_registry: DataFrame, segment: s
     """Stored TVL rows of protocols in one segment within a date range; rows are never multiplied."""
     seg = segment if isinstance(segment, Column) else F.lit(segment)
     protos = protocol_registry.where(F.col("protocol_segment") == seg).select("protocol_name")
-    return _bounded(tvl, date_from, date_to).join(F.broadcast(protos), "protocol_name", "left_semi").select(*TVL_STORED)
+    return _bounded(tvl, date_from, date_to).join(protos, "protocol_name", "left_semi").select(*TVL_STORED)
 
 
 def tvl_time_series(tvl: DataFrame, pattern: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Registry helpers.
 
-Registries (protocols, tokens) are small, fixed dimension tables.  They are
-broadcast only after their size is checked; beyond the limit the plain
-DataFrame is returned so Spark shuffles instead.  Registry rows needed once
+Registries (protocols, tokens) are small dimension tables.  Joins carry no
+broadcast hints: Spark broadcasts a side whose measured size is below its
+threshold and shuffles it otherwise.  Registry rows needed once
 per run are attached as a scalar array rather than by a cross join.
 """
 
@@ -11,30 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 100_000
-
-
-_FITS: dict[tuple, bool] = {}
-
-
-def fits(df: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most ``limit + 1``).
-
-    The answer is remembered per plan and set of input files, so a job that
-    checks the same registry several times counts it once, while new input
-    files (a growing landing table) are always counted afresh.
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
-    if key not in _FITS:
-        _FITS[key] = df.limit(limit + 1).count() <= limit
-    return _FITS[key]
-
-
-def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if fits(df, limit) else df
-
-
 def as_array(df: DataFrame, *cols: str) -> Column:
     """All rows of a small DataFrame as one array of structs, usable in any row (a scalar subquery)."""
     return df.select(F.coalesce(F.collect_list(F.struct(*cols)), F.array())).scalar()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tvlforge.functions.calendar import utc_date
 from tvlforge.functions.numbers import double_to_decimal
-from tvlforge.operators.registry import as_array, small
+from tvlforge.operators.registry import as_array
 from tvlforge.schemas import TVL
 from tvlforge.sources.feeds import protocol_tvl_values
 
@@ -40,7 +40,7 @@ def protocol_totals_per_run(tvl_responses: DataFrame, protocol_registry: DataFra
     Columns: fetched_at, protocol_name, address, asset_symbol, tvl_usd, data_source.
     """
     values = protocol_tvl_values(tvl_responses)
-    fed = values.join(small(_feed_protocols(protocol_registry)), "feed_id").select(
+    fed = values.join(_feed_protocols(protocol_registry), "feed_id").select(
         "fetched_at", "protocol_name", "tvl_usd", F.lit(FEED_SOURCE).alias("data_source")
     )
     runs = tvl_responses.select("fetched_at").distinct()
@@ -61,7 +61,7 @@ def protocol_tvl_daily(tvl_responses: DataFrame, protocol_registry: DataFrame) -
     """One ``Overall`` row per protocol and day: the day's earliest usable feed value, or a manual zero."""
     values = protocol_tvl_values(tvl_responses)
     fed = (
-        values.join(small(_feed_protocols(protocol_registry)), "feed_id")
+        values.join(_feed_protocols(protocol_registry), "feed_id")
         .groupBy("protocol_name", utc_date(F.col("fetched_at")).alias("snapshot_date"))
         .agg(F.min_by("tvl_usd", F.struct("fetched_at", "response_id")).alias("tvl_usd"))
         .withColumn("data_source", F.lit(FEED_SOURCE))

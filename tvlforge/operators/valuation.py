@@ -1,10 +1,8 @@
 """On-chain collateral: holder UTxOs, debt-token filter and USD valuation.
 
-The plan keeps the bulky UTxO bodies moving as little as possible: responses
-are first narrowed to the run/address pairs that matter (a semi join, which
-adaptive execution splits when one address is hot), copies are dropped by
-response id, and amounts are summed per run, address and unit before any
-join with protocols or prices, so later shuffles carry one row per holding.
+Bulky UTxO bodies never move: they are parsed where they are read, copies are
+dropped on the parsed amounts, and amounts are summed per run, address and unit
+before any join with owners or prices, so later shuffles carry one row per holding.
 """
 
 from __future__ import annotations
@@ -15,12 +13,11 @@ from pyspark.sql import functions as F
 from tvlforge.functions.calendar import utc_date
 from tvlforge.functions.numbers import lovelace_usd
 from tvlforge.operators.prices import ada_price_per_run
-from tvlforge.operators.registry import asset_of, small, unit_symbols
+from tvlforge.operators.registry import asset_of, unit_symbols
 from tvlforge.schemas import MONEY, TVL
-from tvlforge.sources.feeds import classify, distinct_responses, holder_entries, utxo_amounts
+from tvlforge.sources.feeds import holder_entries, usable_responses, utxo_amounts, utxo_quantities
 
 SOURCE = "Blockfrost/CoinGecko"
-RUNS_LIMIT = 2_000_000  # per-run tables up to this many rows are broadcast
 
 
 def debt_units(protocol_registry: DataFrame) -> DataFrame:
@@ -31,25 +28,21 @@ def debt_units(protocol_registry: DataFrame) -> DataFrame:
 def cdp_owners(holder_responses: DataFrame, protocol_registry: DataFrame) -> DataFrame:
     """Per run the holders of each CDP protocol's debt unit: fetched_at, address, protocol_name, debt_unit."""
     holders = holder_entries(holder_responses).select("fetched_at", "unit", "address")
-    cdp = small(debt_units(protocol_registry))
+    cdp = debt_units(protocol_registry)
     return holders.join(cdp, holders["unit"] == cdp["debt_unit"]).select("fetched_at", "address", "protocol_name", "debt_unit")
 
 
 def holder_utxo_responses(utxo_responses: DataFrame, holder_responses: DataFrame) -> DataFrame:
     """Usable UTxO responses whose address held a unit in the same run: response_id, fetched_at, address, page, unit."""
     holders = holder_entries(holder_responses).select("fetched_at", "unit", "address")
-    u = utxo_responses.where(F.col("status") == 200).select(
-        "response_id", "fetched_at", F.col("request_key").alias("address"), "page", "status", "body"
-    )
-    u = u.join(holders.select("fetched_at", "address").distinct(), ["fetched_at", "address"], "left_semi")
-    u = classify("utxo_responses", distinct_responses(u)).where("usable").select("response_id", "fetched_at", "address", "page")
+    u = usable_responses("utxo_responses", utxo_responses).withColumnRenamed("request_key", "address")
     return u.join(holders, ["fetched_at", "address"]).select("response_id", "fetched_at", "address", "page", "unit")
 
 
 def collateral_filter(utxo_responses: DataFrame, protocol_registry: DataFrame) -> DataFrame:
     """UTxO amounts whose unit is no registry debt unit."""
     amounts = utxo_amounts(utxo_responses)
-    debt = small(debt_units(protocol_registry).select(F.col("debt_unit").alias("unit")).distinct())
+    debt = debt_units(protocol_registry).select(F.col("debt_unit").alias("unit")).distinct()
     return amounts.join(debt, "unit", "left_anti").select(
         "response_id", "output_pos", "amount_pos", "address", "unit", "quantity"
     )
@@ -65,8 +58,7 @@ def value_amount(unit, quantity, ada_price, ada_priced):
 def collateral_valuation(utxo_responses: DataFrame, price_responses: DataFrame, token_registry: DataFrame) -> DataFrame:
     """Every UTxO amount valued in USD at its run's ADA price (null value when the quantity is not an integer)."""
     amounts = utxo_amounts(utxo_responses)
-    # One price row per run: broadcast it (size-checked) so amounts never shuffle by run alone.
-    prices = small(ada_price_per_run(price_responses, token_registry), RUNS_LIMIT)
+    prices = ada_price_per_run(price_responses, token_registry)
     a = amounts.join(prices, "fetched_at", "left")
     value, priced = value_amount(
         F.col("unit"), F.col("quantity"), F.coalesce(F.col("ada_price_usd"), F.lit(0)).cast(MONEY), F.col("ada_price_usd").isNotNull()
@@ -78,13 +70,13 @@ def collateral_valuation(utxo_responses: DataFrame, price_responses: DataFrame,
 
 def holdings(amounts: DataFrame, combine: str = "sum") -> DataFrame:
     """Per run, address and unit the held quantity: the exact sum, or with ``combine='first'``
-    the first amount in output order (page, output, amount position)."""
+    the first amount in page and position order."""
     a = amounts.where(F.col("quantity").isNotNull() & F.col("unit").isNotNull())
     g = a.groupBy("fetched_at", "address", "unit")
     if combine == "sum":
         return g.agg(F.try_sum("quantity").alias("quantity"))
     if combine == "first":
-        at = F.col("page").cast("long") * F.lit(1 << 42) + F.col("output_pos").cast("long") * F.lit(1 << 21) + F.col("amount_pos")
+        at = F.col("page").cast("long") * F.lit(1 << 31) + F.col("position")
         return g.agg(F.min_by("quantity", at).alias("quantity"))
     raise ValueError(combine)
 
@@ -95,9 +87,8 @@ def daily_tvl_rows(owned: DataFrame, price_responses: DataFrame, token_registry:
     Returns protocol_name, snapshot_date, address, asset_symbol, tvl_usd, priced, data_source
     (plus ``extra_keys``, which also separate the groups).
     """
-    # One price row per run, broadcast after a size check so holdings never shuffle by run alone.
-    prices = small(ada_price_per_run(price_responses, token_registry), RUNS_LIMIT)
-    units = small(unit_symbols(token_registry))
+    prices = ada_price_per_run(price_responses, token_registry)
+    units = unit_symbols(token_registry)
     v = owned.join(prices, "fetched_at", "left").join(units, "unit", "left")
     value, priced = value_amount(
         F.col("unit"), F.col("quantity"), F.coalesce(F.col("ada_price_usd"), F.lit(0)).cast(MONEY), F.col("ada_price_usd").isNotNull()
@@ -127,22 +118,20 @@ def cdp_tvl(
     protocol_registry: DataFrame,
     combine: str = "sum",
     owners: DataFrame | None = None,
-    amounts: DataFrame | None = None,
 ) -> DataFrame:
     """USD collateral per CDP holder address, asset and day (the day's earliest run wins).
 
-    ``owners`` and ``amounts`` may be passed when a job already computed them.
+    ``owners`` may be passed when a job already computed them.
     """
     owners = owners if owners is not None else cdp_owners(holder_responses, protocol_registry)
-    amounts = amounts if amounts is not None else utxo_amounts(utxo_responses, owners)
-    held = holdings(amounts, combine)
+    held = holdings(utxo_quantities(utxo_responses), combine)
     owned = held.join(owners, ["fetched_at", "address"]).where(F.col("unit") != F.col("debt_unit"))
     return daily_tvl_rows(owned.drop("debt_unit"), price_responses, token_registry)
 
 
 def pool_addresses(pool_entries: DataFrame, protocol_registry: DataFrame) -> DataFrame:
     """Per run the distinct pool addresses each registry protocol's lists name: fetched_at, protocol_name, address."""
-    reg = small(protocol_registry.select("protocol_name", F.lower("protocol_name").alias("protocol_key")))
+    reg = protocol_registry.select("protocol_name", F.lower("protocol_name").alias("protocol_key"))
     return (
         pool_entries.where(F.col("pool_address").isNotNull())
         .join(reg, "protocol_key")
@@ -158,12 +147,10 @@ def dex_pool_tvl(
     token_registry: DataFrame,
     protocol_registry: DataFrame,
     pools: DataFrame | None = None,
-    amounts: DataFrame | None = None,
 ) -> DataFrame:
     """USD value per DEX pool address, asset and day; no unit is dropped."""
     pools = pools if pools is not None else pool_addresses(pool_entries, protocol_registry)
-    amounts = amounts if amounts is not None else utxo_amounts(utxo_responses, pools)
-    held = holdings(amounts)
+    held = holdings(utxo_quantities(utxo_responses))
     owned = held.join(pools, ["fetched_at", "address"])
     return daily_tvl_rows(owned, price_responses, token_registry)
 
@@ -192,7 +179,7 @@ def onchain_tvl(
         .withColumn("producer", F.lit(DEX_PRODUCER))
     )
     owners = cdp.unionByName(dex)
-    held = holdings(utxo_amounts(utxo_responses, owners))
+    held = holdings(utxo_quantities(utxo_responses))
     owned = held.join(owners, ["fetched_at", "address"]).where(
         F.col("debt_unit").isNull() | (F.col("unit") != F.col("debt_unit"))
     )

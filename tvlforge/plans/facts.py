@@ -10,8 +10,6 @@ stored snapshots as the facts' history.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,11 +58,11 @@ def _quarantine(wh: Warehouse, table: str, responses: DataFrame) -> None:
     wh.quarantine(S.response_rejects({table: responses}))
 
 
-def _classified_utxo(utxo_responses: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The job's UTxO responses (all statuses) classified once and persisted: both the quarantine
-    report and the valued rows come from this one parse.  Persisted blocks that are lost are
-    recomputed from lineage."""
-    return S.classify("utxo_responses", S.scoped_utxo(utxo_responses, pairs, usable_status_only=False)).persist()
+def _quarantine_utxo(wh: Warehouse, utxo_responses: DataFrame, pairs: DataFrame) -> None:
+    """Quarantine the unusable UTxO responses of the given run/address pairs."""
+    addresses = pairs.select("fetched_at", F.col("address").alias("request_key"))
+    rejects = S.response_rejects({"utxo_responses": utxo_responses})
+    wh.quarantine(rejects.join(addresses, ["fetched_at", "request_key"], "left_semi"))
 
 
 # ------------------------------------------------------------------ prices
@@ -74,7 +72,7 @@ def raw_quotes(price_responses: DataFrame, token_registry: DataFrame) -> DataFra
     """Usable tracked quotes for the raw log: response_id, coin_id, price_usd, observed_at, observed_date."""
     q = S.price_quotes(price_responses).where(F.col("price_usd").isNotNull())
     coins = tracked_tokens(token_registry).select("coin_id").distinct()
-    return q.join(F.broadcast(coins), "coin_id", "left_semi").select(
+    return q.join(coins, "coin_id", "left_semi").select(
         "response_id", "coin_id", "price_usd", F.col("fetched_at").alias("observed_at"),
         utc_date(F.col("fetched_at")).alias("observed_date"),
     )
@@ -83,7 +81,7 @@ def raw_quotes(price_responses: DataFrame, token_registry: DataFrame) -> DataFra
 def daily_prices(price_responses: DataFrame, token_registry: DataFrame) -> DataFrame:
     """Per tracked token and UTC day the quote of the day's latest run."""
     q = S.price_quotes(price_responses).where(F.col("price_usd").isNotNull())
-    tokens = F.broadcast(tracked_tokens(token_registry).select("asset_symbol", "coin_id"))
+    tokens = tracked_tokens(token_registry).select("asset_symbol", "coin_id")
     t = q.join(tokens, "coin_id")
     last = t.groupBy("asset_symbol", utc_date(F.col("fetched_at")).alias("snapshot_date")).agg(
         F.max_by(F.struct("price_usd", "fetched_at"), F.struct("fetched_at", "response_id")).alias("q")
@@ -167,14 +165,11 @@ def cdp_tvl_job(
     bounds = S.holder_read_bounds(S.holder_page_states(i.holder_responses))
     wh.save_report("holder_truncated_runs", bounds.where("truncated"))
     _quarantine(wh, "holder_responses", i.holder_responses)
-    owners = V.cdp_owners(i.holder_responses, i.protocol_registry)
-    classified = _classified_utxo(i.utxo_responses, owners)
-    wh.quarantine(S.rejects_of("utxo_responses", classified, "address"))
+    owners = V.cdp_owners(i.holder_responses, i.protocol_registry).checkpoint()
+    _quarantine_utxo(wh, i.utxo_responses, owners)
     rows = V.cdp_tvl(
-        i.holder_responses, i.utxo_responses, i.price_responses, i.token_registry, i.protocol_registry, combine,
-        owners=owners, amounts=S.amounts_of(classified.where("usable")),
+        i.holder_responses, i.utxo_responses, i.price_responses, i.token_registry, i.protocol_registry, combine, owners
     ).checkpoint()
-    classified.unpersist()
     wh.insert_new("dim_asset", asset_dimension(i.token_registry, rows.select(F.col("asset_symbol").alias("unit"))))
     wh.insert_new("tvl_fact", rows)
     _retention(wh, "tvl_fact", retention_days, as_of)
@@ -200,14 +195,11 @@ def dex_pool_tvl_job(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     wh.save_report("address_registry", H.address_registry(i.pool_responses, i.protocol_registry))
     _quarantine(wh, "pool_responses", i.pool_responses)
     entries = S.pool_list_entries(i.pool_responses)
-    pools = V.pool_addresses(entries, i.protocol_registry)
-    classified = _classified_utxo(i.utxo_responses, pools)
-    wh.quarantine(S.rejects_of("utxo_responses", classified, "address"))
+    pools = V.pool_addresses(entries, i.protocol_registry).checkpoint()
+    _quarantine_utxo(wh, i.utxo_responses, pools)
     rows = V.dex_pool_tvl(
-        entries, i.utxo_responses, i.price_responses, i.token_registry, i.protocol_registry,
-        pools=pools, amounts=S.amounts_of(classified.where("usable")),
+        entries, i.utxo_responses, i.price_responses, i.token_registry, i.protocol_registry, pools
     ).checkpoint()
-    classified.unpersist()
     wh.insert_new("tvl_fact", rows)
     _retention(wh, "tvl_fact", retention_days, as_of)
     return rows

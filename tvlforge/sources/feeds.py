@@ -6,9 +6,9 @@ identified by ``fetched_at``.  Landing records may be replayed, so rows with
 the same ``response_id`` are copies and count once.
 
 Bodies are parsed once into a VARIANT, which keeps JSON types (so a quoted
-number is not a number) and turns malformed text into null.  Shape checks run
-map-side on each row; only narrow columns cross a shuffle when copies are
-removed, except where the parsed content itself is needed downstream.
+number is not a number) and turns malformed text into null.  Parsing and shape
+checks run where a row is read; copies are removed afterwards, on the parsed
+values, so no body ever crosses a shuffle.
 """
 
 from __future__ import annotations
@@ -20,12 +20,9 @@ from pyspark.sql import functions as F
 
 from tvlforge.functions.calendar import utc_date
 from tvlforge.functions.numbers import integer_decimal, json_number_text, to_decimal
-from tvlforge.operators.registry import fits, small
 from tvlforge.schemas import MONEY, TVL
 
 OK = 200
-SALT = 16
-PAIRS_BROADCAST_ROWS = 2_000_000  # run/address pairs up to this many rows are broadcast
 
 
 def _is_object(v: Column) -> Column:
@@ -90,17 +87,6 @@ def classify(table: str, responses: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
 
 
-def distinct_responses(df: DataFrame) -> DataFrame:
-    """Drop replayed copies: one row per ``response_id``.
-
-    Copies are equal in every column, so a plain ``distinct`` over the
-    projected columns is the same as de-duplicating on the id; it groups on
-    the row itself and needs no aggregation buffer, which keeps it a hash
-    aggregate even with the body in the row.
-    """
-    return df.distinct()
-
-
 # --------------------------------------------------------------------------- scans
 
 
@@ -110,10 +96,7 @@ def price_quotes(price_responses: DataFrame) -> DataFrame:
     ``price_usd`` is the ``usd`` member rounded half up to 8 places; null when
     it is null, absent, not a JSON number or too large for ``decimal(20,8)``.
     """
-    usable = (
-        distinct_responses(price_responses.where(F.col("status") == OK).select("response_id", "fetched_at", "status", "body"))
-    )
-    usable = classify("price_responses", usable).where("usable")
+    usable = classify("price_responses", price_responses.where(F.col("status") == OK)).where("usable")
     entries = usable.select(
         "response_id",
         "fetched_at",
@@ -125,7 +108,7 @@ def price_quotes(price_responses: DataFrame) -> DataFrame:
         "fetched_at",
         "coin_id",
         F.when(_is_number(usd), F.try_variant_get("quote", "$.usd", "decimal(20,8)")).cast(MONEY).alias("price_usd"),
-    )
+    ).distinct()
 
 
 def protocol_tvl_values(tvl_responses: DataFrame) -> DataFrame:
@@ -133,7 +116,7 @@ def protocol_tvl_values(tvl_responses: DataFrame) -> DataFrame:
     df = tvl_responses.where(F.col("status") == OK).select("response_id", "fetched_at", "request_key", "body")
     value = to_decimal(json_number_text(F.col("body")), 38, 8)
     df = df.select("response_id", "fetched_at", F.col("request_key").alias("feed_id"), value.cast(TVL).alias("tvl_usd"))
-    return distinct_responses(df.where(F.col("tvl_usd").isNotNull()))
+    return df.where(F.col("tvl_usd").isNotNull()).distinct()
 
 
 def usable_responses(table: str, responses: DataFrame) -> DataFrame:
@@ -144,10 +127,7 @@ def usable_responses(table: str, responses: DataFrame) -> DataFrame:
 
 def pool_list_entries(pool_responses: DataFrame) -> DataFrame:
     """One row per usable pool-list response and array element, with its 0-based position."""
-    df = distinct_responses(
-        pool_responses.where(F.col("status") == OK).select("response_id", "fetched_at", "request_key", "status", "body")
-    )
-    df = classify("pool_responses", df).where("usable")
+    df = classify("pool_responses", pool_responses.where(F.col("status") == OK)).where("usable")
     return df.select(
         "response_id",
         "fetched_at",
@@ -159,81 +139,64 @@ def pool_list_entries(pool_responses: DataFrame) -> DataFrame:
         "protocol_key",
         F.col("position").cast("int").alias("position"),
         F.try_variant_get("entry", "$.poolAddress", "string").alias("pool_address"),
-    )
+    ).distinct()
 
 
-def scoped_utxo(utxo_responses: DataFrame, addresses: DataFrame | None = None, usable_status_only: bool = True) -> DataFrame:
-    """UTxO responses without replayed copies, narrowed to the (fetched_at, address) pairs given.
+def _usable_utxo(utxo_responses: DataFrame) -> DataFrame:
+    usable = classify("utxo_responses", utxo_responses.where(F.col("status") == OK)).where("usable")
+    return usable.withColumnRenamed("request_key", "address")
 
-    Columns: response_id, fetched_at, address, page, status, body.  With
-    ``usable_status_only`` the status filter runs (and is pushed down) before
-    anything moves.
-    """
-    df = utxo_responses
-    if usable_status_only:
-        df = df.where(F.col("status") == OK)
-    df = df.select("response_id", "fetched_at", F.col("request_key").alias("address"), "page", "status", "body")
-    if addresses is None:
-        return distinct_responses(df)
-    pairs = addresses.select("fetched_at", "address").distinct()
-    if fits(pairs, PAIRS_BROADCAST_ROWS):
-        # Broadcast semi join first, so only the responses a job reads are shuffled to drop copies.
-        return distinct_responses(df.join(F.broadcast(pairs), ["fetched_at", "address"], "left_semi"))
-    # Drop copies first (partial aggregation folds replayed copies on the map side), then a
-    # salted shuffle join: one address holding most of a run's pages is spread over SALT
-    # partitions, and the address side is copied once per salt.
-    df = distinct_responses(df).withColumn("_salt", F.pmod(F.xxhash64("response_id"), F.lit(SALT)))
-    salted = pairs.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALT - 1).cast("long"))))
-    return df.join(salted, ["fetched_at", "address", "_salt"], "left_semi").drop("_salt")
-
-
-def amounts_of(usable: DataFrame) -> DataFrame:
-    """One row per output and amount of classified, usable UTxO responses (see ``utxo_amounts``)."""
-    outputs = usable.select(
-        "response_id", "fetched_at", "address", "page", F.posexplode(_array(F.col("parsed"))).alias("output_pos", "output")
-    )
-    amounts = outputs.select(
-        "response_id",
-        "fetched_at",
-        "address",
-        "page",
-        F.col("output_pos").cast("int").alias("output_pos"),
-        F.try_variant_get("output", "$.tx_hash", "string").alias("tx_hash"),
-        F.try_variant_get("output", "$.output_index", "int").alias("output_index"),
-        F.posexplode(_array(F.col("output"), "$.amount")).alias("amount_pos", "amount"),
-    )
-    return amounts.select(
-        "response_id",
-        "fetched_at",
-        "address",
-        "page",
-        "output_pos",
-        "tx_hash",
-        "output_index",
-        F.col("amount_pos").cast("int").alias("amount_pos"),
-        F.try_variant_get("amount", "$.unit", "string").alias("unit"),
-        integer_decimal(F.try_variant_get("amount", "$.quantity", "string")).alias("quantity"),
+
+def _amounts(output: Column) -> Column:
+    """The amounts of one output: unit, and exact ``decimal(38,0)`` quantity (null when not an integer text)."""
+    return F.transform(
+        _array(output, "$.amount"),
+        lambda a: F.struct(
+            F.try_variant_get(a, "$.unit", "string").alias("unit"),
+            integer_decimal(F.try_variant_get(a, "$.quantity", "string")).alias("quantity"),
+        ),
     )
 
 
-def utxo_amounts(utxo_responses: DataFrame, addresses: DataFrame | None = None) -> DataFrame:
+def utxo_amounts(utxo_responses: DataFrame) -> DataFrame:
     """One row per usable UTxO response, output and amount.
 
     Columns: response_id, fetched_at, address, page, output_pos, tx_hash,
-    output_index, amount_pos, unit, quantity (exact ``decimal(38,0)``, null
-    when not an integer text).  When ``addresses`` (fetched_at, address) is
-    given, only responses of those run/address pairs are parsed.
+    output_index, amount_pos, unit, quantity (null when not an integer text).
     """
-    return amounts_of(classify("utxo_responses", scoped_utxo(utxo_responses, addresses)).where("usable"))
+    outputs = F.transform(
+        _array(F.col("parsed")),
+        lambda o: F.struct(
+            F.try_variant_get(o, "$.tx_hash", "string").alias("tx_hash"),
+            F.try_variant_get(o, "$.output_index", "int").alias("output_index"),
+            _amounts(o).alias("amounts"),
+        ),
+    )
+    envelope = ["response_id", "fetched_at", "address", "page"]
+    responses = _usable_utxo(utxo_responses).select(*envelope, outputs.alias("outputs")).distinct()
+    each = responses.select(*envelope, F.posexplode("outputs").alias("output_pos", "output"))
+    position = [*envelope, "output_pos", "output.tx_hash", "output.output_index"]
+    return each.select(*position, F.posexplode("output.amounts").alias("amount_pos", "amount")).select(
+        *envelope, "output_pos", "tx_hash", "output_index", "amount_pos", "amount.unit", "amount.quantity"
+    )
 
 
-def rejects_of(table: str, classified: DataFrame, key_column: str = "request_key") -> DataFrame:
-    """The rejects rows (as in ``response_rejects``) of already classified, copy-free responses."""
-    return classified.where(~F.col("usable")).select(
-        F.lit(table).alias("table_name"), "response_id", "fetched_at", F.col(key_column).alias("request_key"), "status", "reason"
+def utxo_quantities(utxo_responses: DataFrame) -> DataFrame:
+    """The amounts alone, for sums: fetched_at, address, page, position (of the amount on its page), unit, quantity."""
+    amounts = F.flatten(F.transform(_array(F.col("parsed")), _amounts))
+    envelope = ["fetched_at", "address", "page"]
+    responses = _usable_utxo(utxo_responses).select("response_id", *envelope, amounts.alias("amounts")).distinct()
+    return responses.select(*envelope, F.posexplode("amounts").alias("position", "amount")).select(
+        *envelope, "position", "amount.unit", "amount.quantity"
     )
 
 
+def utxo_units(utxo_responses: DataFrame) -> DataFrame:
+    """Every unit in usable UTxO responses, once."""
+    units = F.flatten(F.transform(_array(F.col("parsed")), lambda o: _amounts(o)["unit"]))
+    return _usable_utxo(utxo_responses).select(F.explode(F.array_distinct(units)).alias("unit")).distinct()
+
+
 # --------------------------------------------------------------------------- holder pages
 
 
@@ -302,13 +265,9 @@ def holder_entries(holder_responses: DataFrame) -> DataFrame:
     copies of a page list the same holders and disappear in the per-address
     minimum.
     """
-    # One row per run and unit: grows with runs, not holders.  Broadcasting it
-    # keeps a unit with very many pages from landing in one join partition.
-    bounds = small(holder_read_bounds(holder_page_states(holder_responses)), 1_000_000)
     good = _holder_ranked(holder_responses).where(F.col("rank") == 0)
-    read = good.join(bounds, ["fetched_at", "unit"]).where(F.col("page") < F.col("stop_page"))
     entries = (
-        read.select("fetched_at", "unit", "page", F.posexplode(_array(F.col("parsed"))).alias("pos", "holder"))
+        good.select("fetched_at", "unit", "page", F.posexplode(_array(F.col("parsed"))).alias("pos", "holder"))
         .select(
             "fetched_at",
             "unit",
@@ -320,9 +279,13 @@ def holder_entries(holder_responses: DataFrame) -> DataFrame:
         )
         .where(F.col("address").isNotNull())
     )
-    return entries.groupBy("fetched_at", "unit", "address").agg(
+    holders = entries.groupBy("fetched_at", "unit", "address").agg(
         F.min("page").cast("int").alias("first_page"), F.min_by("quantity", "at").alias("quantity")
     )
+    # Every page before the stop is read, so a holder counts when the first page naming it is.
+    bounds = holder_read_bounds(holder_page_states(holder_responses))
+    read = holders.join(bounds, ["fetched_at", "unit"]).where(F.col("first_page") < F.col("stop_page"))
+    return read.select("fetched_at", "unit", "address", "first_page", "quantity")
 
 
 # --------------------------------------------------------------------------- reports
