@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvlforge.functions.calendar import utc_date
 from tvlforge.functions.numbers import double_to_decimal
+from tvlforge.operators.ordering import with_position
 from tvlforge.schemas import APY
 
 SOURCE = "Estimated"
@@ -63,3 +64,19 @@ def apy_daily(candidates: DataFrame) -> DataFrame:
         "protocol_name", "asset_symbol", "snapshot_date", "pool_name", F.col("f.apy_value").alias("apy_value"),
         F.lit(SOURCE).alias("data_source"),
     )
+
+
+def yield_comparison(daily: DataFrame, as_of: Column, days: int = 7) -> DataFrame:
+    """Lending pools by their mean supply yield over the ``days`` days ending on ``as_of``, best first."""
+    recent = daily.where((F.col("snapshot_date") > F.date_sub(as_of, days)) & (F.col("snapshot_date") <= as_of))
+    supply = F.when(F.col("pool_name").endswith(" - Supply"), F.col("apy_value"))
+    borrow = F.when(F.col("pool_name").endswith(" - Borrow"), F.col("apy_value"))
+    pools = recent.groupBy("protocol_name", "asset_symbol", F.regexp_replace("pool_name", " - (Supply|Borrow)$", "").alias("pool")).agg(
+        (F.sum(supply).cast("double") / F.nullif(F.count(supply), F.lit(0))).alias("supply_apy"),
+        (F.sum(borrow).cast("double") / F.nullif(F.count(borrow), F.lit(0))).alias("borrow_apy"),
+        F.count(supply).alias("supply_days"),
+    )
+    order = [F.col("supply_apy").desc_nulls_last(), F.col("protocol_name"), F.col("asset_symbol"), F.col("pool")]
+    return with_position(pools, order).select(
+        F.col("position").cast("int").alias("position"), "protocol_name", "asset_symbol", "pool", "supply_apy", "borrow_apy", "supply_days"
+    )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +9,6 @@ from pyspark.sql import functions as F
 MAX_TEXT = 255
 
 
-def _report(table: str, rule: str, column: str, violations) -> DataFrame:
-    return violations.select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), "violations"
-    )
-
-
-def _count(df: DataFrame, cond) -> DataFrame:
-    return df.agg(F.count(F.when(cond, 1)).alias("violations"))
-
-
 def fact_violations(
     table: str,
     df: DataFrame,
@@ -30,27 +18,28 @@ def fact_violations(
     protocol_registry: DataFrame,
     token_registry: DataFrame,
 ) -> DataFrame:
-    """All rule violations of one fact, one row per rule and column with any."""
-    parts = []
-    # not-null and length rules share one scan
-    checks = [F.count(F.when(F.col(c).isNull(), 1)).alias(f"nn_{c}") for c in not_null]
-    checks.append(F.count(F.when(F.length(address_col) > MAX_TEXT, 1)).alias("len"))
-    scan = df.agg(*checks)
-    for c in not_null:
-        parts.append(_report(table, "not_null", c, scan.select(F.col(f"nn_{c}").alias("violations"))))
-    parts.append(_report(table, "length", address_col, scan.select(F.col("len").alias("violations"))))
-    # unique: rows beyond the first per key, nulls equal (grouping treats them so)
-    dup = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations"))
-    parts.append(_report(table, "unique", ",".join(key), dup))
-    # foreign keys to the registries (exact text)
-    protos = protocol_registry.select("protocol_name").distinct()
-    fk_p = df.join(protos, "protocol_name", "left_anti").where(F.col("protocol_name").isNotNull())
-    parts.append(_report(table, "foreign_key", "protocol_name", fk_p.agg(F.count(F.lit(1)).alias("violations"))))
-    symbols = token_registry.select("asset_symbol").distinct()
-    fk_a = df.where(F.col("asset_symbol").isNotNull()).join(symbols, "asset_symbol", "left_anti")
-    parts.append(_report(table, "foreign_key", "asset_symbol", fk_a.agg(F.count(F.lit(1)).alias("violations"))))
-    out = reduce(lambda a, b: a.unionByName(b), parts)
-    return out.where(F.col("violations") > 0).withColumn("violations", F.col("violations").cast("bigint"))
+    """All rule violations of one fact, one row per rule and column with any; the fact is read once.
+
+    Rows are counted per key first (nulls equal), which is all that the rules on key columns need.
+    """
+    others = [c for c in not_null if c not in key]
+    groups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in others])
+    for c, registry in (("protocol_name", protocol_registry), ("asset_symbol", token_registry)):
+        groups = groups.join(registry.select(c, F.lit(True).alias(f"known_{c}")).distinct(), c, "left")
+
+    def rows(condition):
+        return F.when(condition, F.col("n"))
+
+    rules = [("not_null", c, F.col(f"null_{c}") if c in others else rows(F.col(c).isNull())) for c in not_null]
+    rules.append(("length", address_col, rows(F.length(address_col) > MAX_TEXT)))
+    rules.append(("unique", ",".join(key), F.col("n") - 1))
+    rules += [("foreign_key", c, rows(F.col(c).isNotNull() & F.col(f"known_{c}").isNull())) for c in ("protocol_name", "asset_symbol")]
+    totals = groups.agg(*[F.sum(count).alias(f"rule_{i}") for i, (_, _, count) in enumerate(rules)])
+    found = [
+        F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.col(f"rule_{i}").alias("violations"))
+        for i, (rule, column, _) in enumerate(rules)
+    ]
+    return totals.select(F.lit(table).alias("table_name"), F.inline(F.array(*found))).where("violations > 0")
 
 
 def constraint_check(tvl: DataFrame, wallets: DataFrame, protocol_registry: DataFrame, token_registry: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from tvlforge.operators import reads as RD
 from tvlforge.operators import risk as R
 from tvlforge.operators import tvl as T
 from tvlforge.plans.common import first_protocol, inputs, latest_day
-from tvlforge.plans.facts import ALL_TVL_STEPS, CDP_TVL_STEPS, cdp_tvl_rows, onchain_tvl_rows
+from tvlforge.plans.facts import ALL_TVL_STEPS, APY_SNAPSHOTS_JOB_SQL, CDP_TVL_STEPS, cdp_tvl_rows, onchain_tvl_rows
 from tvlforge.plans.reference import TVL_VALUES, with_steps
+from tvlforge.session import shared_dir
 
 
 def _day(value, default):
@@ -397,3 +398,26 @@ SELECT protocol_name, snapshot_date, tvl_usd, previous_date, previous_tvl_usd,
             THEN 100.0 * (tvl_usd::DOUBLE - previous_tvl_usd::DOUBLE) / previous_tvl_usd::DOUBLE END AS change_pct
 FROM prev
 """
+
+
+def lending_yield_comparison(spark: SparkSession, data_dir: str, as_of=None, days: int = 7) -> DataFrame:
+    """Lending pools by their average yield over recent days, best supply yield first (default: up to the newest day)."""
+    shared_dir(spark)
+    daily = A.apy_daily(A.apy_candidates(inputs(spark, data_dir).lending_rates))
+    return A.yield_comparison(daily, _day(as_of, latest_day(daily)), days)
+
+
+LENDING_YIELD_COMPARISON_SQL = f"""
+WITH daily AS ({APY_SNAPSHOTS_JOB_SQL}),
+recent AS (
+    SELECT protocol_name, asset_symbol, left(pool_name, -9) AS pool, right(pool_name, 6) AS side, apy_value
+    FROM daily WHERE snapshot_date > (SELECT max(snapshot_date) FROM daily) - 7
+),
+pools AS (
+    SELECT protocol_name, asset_symbol, pool, sum(apy_value) FILTER (side = 'Supply')::DOUBLE / count(*) FILTER (side = 'Supply') AS supply_apy,
+           sum(apy_value) FILTER (side = 'Borrow')::DOUBLE / count(*) FILTER (side = 'Borrow') AS borrow_apy,
+           count(*) FILTER (side = 'Supply') AS supply_days
+    FROM recent GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY supply_apy DESC NULLS LAST, protocol_name, asset_symbol, pool)::INTEGER AS position, * FROM pools
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tvlforge.operators import holders as H
+from tvlforge.operators import monitoring as M
 from tvlforge.operators import prices as P
 from tvlforge.operators import valuation as V
 from tvlforge.plans.common import feeds, inputs
@@ -296,3 +297,36 @@ SELECT d.unit, d.day, d.holders::BIGINT AS holders, d.previous_day,
        ) END::BIGINT AS gone_holders
 FROM days d
 """
+
+
+def price_candles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low and close price of each tracked token per day, for the price chart."""
+    i = inputs(spark, data_dir)
+    return M.price_candles(i.price_responses, i.token_registry)
+
+
+PRICE_CANDLES_DAILY_SQL = with_steps(PRICE_QUOTES) + """
+SELECT asset_symbol, (fetched_at AT TIME ZONE 'UTC')::DATE AS snapshot_date, first(price_usd ORDER BY fetched_at, response_id) AS open_usd,
+       max(price_usd) AS high_usd, min(price_usd) AS low_usd, last(price_usd ORDER BY fetched_at, response_id) AS close_usd, count(*) AS quotes
+FROM tracked_quotes GROUP BY 1, 2
+"""
+
+
+def feed_value_jumps(spark: SparkSession, data_dir: str, threshold: float = 50) -> DataFrame:
+    """Quotes and protocol totals that jump by more than ``threshold`` percent from the reading before them."""
+    i = inputs(spark, data_dir)
+    return M.value_jumps(i.price_responses, i.tvl_responses, i.token_registry, threshold)
+
+
+FEED_VALUE_JUMPS_SQL = with_steps(PRICE_QUOTES, TVL_VALUES) + """
+, readings AS (
+    SELECT 'price' AS kind, asset_symbol AS series, response_id, fetched_at, price_usd::DECIMAL(38, 8) AS value FROM tracked_quotes
+    UNION ALL SELECT 'tvl', feed_id, response_id, fetched_at, tvl_usd FROM tvl_values
+),
+pairs AS (
+    SELECT *, lag(value) OVER (PARTITION BY kind, series ORDER BY fetched_at, response_id) AS previous_value FROM readings
+)
+SELECT kind, series, response_id, fetched_at, value, previous_value,
+       CASE WHEN previous_value <> 0 THEN 100 * (value::DOUBLE - previous_value::DOUBLE) / abs(previous_value::DOUBLE) END AS change_pct
+FROM pairs WHERE abs(value - previous_value) + abs(value - previous_value) > abs(previous_value)
+"""
