@@ -142,19 +142,28 @@ def pool_list_entries(pool_responses: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _usable_utxo(utxo_responses: DataFrame) -> DataFrame:
+def _landed_amounts(utxo_responses: DataFrame) -> DataFrame:
+    """The rows of ``utxo_amounts``, with those of replayed copies."""
     usable = classify("utxo_responses", utxo_responses.where(F.col("status") == OK)).where("usable")
-    return usable.withColumnRenamed("request_key", "address")
-
-
-def _amounts(output: Column) -> Column:
-    """The amounts of one output: unit, and exact ``decimal(38,0)`` quantity (null when not an integer text)."""
-    return F.transform(
-        _array(output, "$.amount"),
-        lambda a: F.struct(
-            F.try_variant_get(a, "$.unit", "string").alias("unit"),
-            integer_decimal(F.try_variant_get(a, "$.quantity", "string")).alias("quantity"),
-        ),
+    envelope = ["response_id", "fetched_at", "address", "page"]
+    outputs = usable.withColumnRenamed("request_key", "address").select(
+        *envelope, F.posexplode(_array(F.col("parsed"))).alias("output_pos", "output")
+    )
+    amounts = outputs.select(
+        *envelope,
+        "output_pos",
+        F.try_variant_get("output", "$.tx_hash", "string").alias("tx_hash"),
+        F.try_variant_get("output", "$.output_index", "int").alias("output_index"),
+        F.posexplode(_array(F.col("output"), "$.amount")).alias("amount_pos", "amount"),
+    )
+    return amounts.select(
+        *envelope,
+        "output_pos",
+        "tx_hash",
+        "output_index",
+        "amount_pos",
+        F.try_variant_get("amount", "$.unit", "string").alias("unit"),
+        integer_decimal(F.try_variant_get("amount", "$.quantity", "string")).alias("quantity"),
     )
 
 
@@ -162,39 +171,20 @@ def utxo_amounts(utxo_responses: DataFrame) -> DataFrame:
     """One row per usable UTxO response, output and amount.
 
     Columns: response_id, fetched_at, address, page, output_pos, tx_hash,
-    output_index, amount_pos, unit, quantity (null when not an integer text).
+    output_index, amount_pos, unit, quantity (exact ``decimal(38,0)``, null
+    when not an integer text).
     """
-    outputs = F.transform(
-        _array(F.col("parsed")),
-        lambda o: F.struct(
-            F.try_variant_get(o, "$.tx_hash", "string").alias("tx_hash"),
-            F.try_variant_get(o, "$.output_index", "int").alias("output_index"),
-            _amounts(o).alias("amounts"),
-        ),
-    )
-    envelope = ["response_id", "fetched_at", "address", "page"]
-    responses = _usable_utxo(utxo_responses).select(*envelope, outputs.alias("outputs")).distinct()
-    each = responses.select(*envelope, F.posexplode("outputs").alias("output_pos", "output"))
-    position = [*envelope, "output_pos", "output.tx_hash", "output.output_index"]
-    return each.select(*position, F.posexplode("output.amounts").alias("amount_pos", "amount")).select(
-        *envelope, "output_pos", "tx_hash", "output_index", "amount_pos", "amount.unit", "amount.quantity"
-    )
+    return _landed_amounts(utxo_responses).distinct()
 
 
 def utxo_quantities(utxo_responses: DataFrame) -> DataFrame:
-    """The amounts alone, for sums: fetched_at, address, page, position (of the amount on its page), unit, quantity."""
-    amounts = F.flatten(F.transform(_array(F.col("parsed")), _amounts))
-    envelope = ["fetched_at", "address", "page"]
-    responses = _usable_utxo(utxo_responses).select("response_id", *envelope, amounts.alias("amounts")).distinct()
-    return responses.select(*envelope, F.posexplode("amounts").alias("position", "amount")).select(
-        *envelope, "position", "amount.unit", "amount.quantity"
-    )
+    """``utxo_amounts`` without transaction columns, so that sums move less."""
+    return _landed_amounts(utxo_responses).drop("tx_hash", "output_index").distinct()
 
 
 def utxo_units(utxo_responses: DataFrame) -> DataFrame:
     """Every unit in usable UTxO responses, once."""
-    units = F.flatten(F.transform(_array(F.col("parsed")), lambda o: _amounts(o)["unit"]))
-    return _usable_utxo(utxo_responses).select(F.explode(F.array_distinct(units)).alias("unit")).distinct()
+    return _landed_amounts(utxo_responses).select("unit").distinct()
 
 
 # --------------------------------------------------------------------------- holder pages
