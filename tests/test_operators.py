@@ -17,6 +17,7 @@ from tvlforge.operators import tvl as T
 from tvlforge.operators import valuation as V
 from tvlforge.operators.apy import apy_candidates
 from tvlforge.operators.dimensions import calendar_days
+from tvlforge.operators.monitoring import price_candles, value_jumps
 from tvlforge.operators.ordering import with_position
 from tvlforge.operators.reads import recent_risk_metrics
 from tvlforge.schemas import INPUTS
@@ -348,3 +349,16 @@ def test_every_amount_gets_a_row_even_without_integer_quantity(spark):
     u = responses(spark, [(10, RUN1, "addr_x", 1, 200, body)])
     rows = sorted(V.collateral_valuation(u, _prices(spark, [(RUN1, 0.5)]), tokens(spark)).collect(), key=lambda r: r.amount_pos)
     assert [(r.value_usd, r.priced) for r in rows] == [(None, True), (Decimal("1.00000000"), True)]
+
+
+# ------------------------------------------------------------------ feed monitoring
+
+
+def test_jumps_and_candles_of_a_short_series(spark):
+    days = [dt.datetime(2024, 1, 29, 23), RUN1, RUN2]
+    polls = responses(spark, [(i, at, "prices", 1, 200, json.dumps({"coin-ada": {"usd": v}})) for i, (at, v) in enumerate(zip(days, [10, 16, 15]))])
+    totals = responses(spark, [(i, at, "swapper-feed", 1, 200, v) for i, (at, v) in enumerate(zip(days, ["0", "2", "3"]))])
+    jumps = value_jumps(polls.unionByName(polls), totals, tokens(spark)).orderBy("kind").collect()
+    assert [(r.series, r.value, r.previous_value, r.change_pct) for r in jumps] == [("ADA", 16, 10, 60.0), ("swapper-feed", 2, 0, None)]
+    candles = price_candles(polls.unionByName(polls), tokens(spark)).orderBy("snapshot_date").collect()
+    assert [tuple(r)[2:] for r in candles] == [(10, 10, 10, 10, 1), (16, 16, 15, 15, 2)]
