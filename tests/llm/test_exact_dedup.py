@@ -22,6 +22,15 @@ def test_trie_groups_equal_strings_even_when_it_spills(texts, limit):
     assert len(got) == len(want) and dict(got) == want
 
 
+def test_text_that_splits_an_edge_at_the_limit_is_kept():
+    trie = RadixTrie(min, 1500)
+    texts = [b"ab", b"cd", b"ef", b"gh", b"ij", b"kl", b"mn", b"ac", b"ac"]
+    for i, t in enumerate(texts):
+        trie.add(t, (i, 1))
+    assert trie.spilled
+    assert dict(trie.groups()) == {t: (i, 1) for i, t in enumerate(texts[:7])} | {b"ac": (7, 2)}
+
+
 def test_groups_match_brute_force(spark):
     rng = random.Random(3)
     texts = odd_texts() + [rng.choice(["one text", "another text", "one text "]) for _ in range(300)]

@@ -67,12 +67,18 @@ class RadixTrie:
         if text and (out := self.spilled.get(text[0])):
             pickle.dump((text, group), out)
             return
+        self.insert(text, group)
+        # Only now: a subtree that leaves earlier would leave without this text.
+        if self.used > self.limit and len(self.root.children) > 1:
+            self.spill()
+
+    def insert(self, text: bytes, group: tuple) -> None:
         node, at = self.root, 0
         while at < len(text):
             child = node.children.get(text[at])
             if child is None:
                 node.children[text[at]] = Node(text[at:], group)
-                self.grow(len(text) - at)
+                self.used += len(text) - at + NODE_BYTES
                 return
             label = child.label
             if text.startswith(label, at):
@@ -83,15 +89,10 @@ class RadixTrie:
             child.label = label[cut:]
             middle.children[child.label[0]] = child
             node.children[text[at]] = middle
-            self.grow(0)
+            self.used += NODE_BYTES
             node, at = middle, at + cut
         node.group = self.merge(node.group, group)
 
-    def grow(self, size: int) -> None:
-        self.used += size + NODE_BYTES
-        if self.used > self.limit and len(self.root.children) > 1:
-            self.spill()
-
     def spill(self) -> None:
         """Move the largest subtree below the root to a file; later texts with its first byte follow it."""
         sizes = {k: sum(len(t) + NODE_BYTES for t, _ in walk(n, b"")) for k, n in self.root.children.items()}
