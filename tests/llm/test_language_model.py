@@ -65,6 +65,21 @@ def test_words_see_only_what_precedes_them_in_their_document(path, monkeypatch):
     assert np.allclose(p[:79], cut[:79], atol=1e-4)
 
 
+def test_training_covers_every_window_of_every_training_document(path, monkeypatch):
+    chunk, row = chunk_of(["one two three four " * 60, "five six", "", "seven eight", "nine ten " * 70], path)
+    monkeypatch.setattr(lm, "sums", lambda rows, columns, term: sum(term(r) for r in rows))
+    row["held"] = [False, False, False, True, False]
+    seen, batches_of = [], lm.batches_of
+
+    def noted(model, chunk, doc, at, *most):
+        seen.extend(zip(doc.tolist(), at.tolist(), strict=True))
+        return batches_of(model, chunk, doc, at, *most)
+
+    monkeypatch.setattr(lm, "batches_of", noted)
+    lm.train([row], path)
+    assert sorted(seen) == [(d, at) for d in (0, 1, 2, 4) for at in range(0, chunk.first[d + 1] - chunk.first[d], lm.SPAN)]
+
+
 def test_gradients_match_differences(path, monkeypatch):
     chunk, row = chunk_of(["a b c d a b c e " * 12, "b c"], path)
     monkeypatch.setattr(lm, "sums", lambda rows, columns, term: sum(term(r) for r in rows))

@@ -40,8 +40,7 @@ SHARED = 32
 INPUTS = 1024
 WIDTH = 16
 SPAN, CONTEXT = 32, 16
-#: One window in this many of every training document takes part in a training round.
-TRAIN_EACH = 24
+#: Each training round takes every ``ROUNDS``-th window, so that all rounds together learn from every window once.
 ROUNDS = 2
 #: Windows scored together, and in one training step.
 BATCH, STEP = 192, 48
@@ -299,11 +298,11 @@ def start_weights(seed: int) -> dict[str, np.ndarray]:
 
 
 def train_on(model: Model, chunk: Chunk, turn: int) -> tuple[dict[str, np.ndarray], int]:
-    """Adam steps over one window in ``TRAIN_EACH`` of the chunk's training documents; the weights and how many windows they saw."""
+    """Adam steps over this turn's share of the windows of the chunk's training documents; the weights and how many windows they saw."""
     weights = {k: v.copy() for k, v in model.weights.items()}
     own = replace(model, weights=weights)
     doc, at = windows(np.diff(chunk.first))
-    use = np.flatnonzero(~chunk.held[doc])[turn::TRAIN_EACH]
+    use = np.flatnonzero(~chunk.held[doc])[turn::ROUNDS]
     use = np.random.default_rng(turn).permutation(use)
     mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
     for step, (_, x, valid, kind, scored) in enumerate(batches_of(own, chunk, doc[use], at[use], STEP), 1):
