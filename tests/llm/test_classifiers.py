@@ -49,6 +49,20 @@ def test_isotonic_rises_and_keeps_the_mean():
     assert (np.diff(out) >= 0).all() and abs((out * n).sum() - good.sum()) < 1e-9
 
 
+def test_rare_terms_count_by_their_evidence(spark):
+    # Made-up words for the test: 39 of 2,000 toxic documents hold the first, two the second.
+    toxic = ["zumpel day"] * 39 + ["krabolt day"] * 2 + ["a day"] * 1959
+    rows = [(1, t) for t in toxic] + [(0, "a day")] * 4000
+    assert toxicity.learn_lexicon(spark.createDataFrame(rows, "label int, text string")) == ([b"zumpel"], [])
+
+
+def test_toxic_documents_are_found_in_every_language(spark, data_root):
+    docs, labels = tables(spark, os.path.join(data_root, "sf0.1"))
+    rows = toxicity.toxicity_scores(docs, labels).join(labels.where("toxic = 1"), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    found = {r.lang: r.share for r in rows.where("held_out").groupBy("lang").agg({"predicted": "avg"}).toDF("lang", "share").collect()}
+    assert len(found) == 4 and min(found.values()) >= 0.85, found
+
+
 def edits(a: bytes, b: bytes) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -25,8 +25,10 @@ from tvlforge.session import shared_dir
 FLAG_FROM = 0.7
 STEM_SIZES = range(4, 11)
 FUZZY_FROM = 5
-LEAST_SHARE = 0.02
+LEAST_DOCS = 3
 LEAST_LIFT = 20
+#: What the lift must exceed at the lower end of its confidence interval, ``DEVIATIONS`` standard deviations wide on each side.
+SURE_LIFT, DEVIATIONS = 7, 2
 CONTEXT = 3
 MOST_HITS = 3
 END = b"\0"
@@ -157,7 +159,10 @@ def word_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_lexicon(sample: DataFrame) -> tuple[list[bytes], list[bytes]]:
-    """Terms and stems that at least ``LEAST_SHARE`` of toxic documents hold, ``LEAST_LIFT`` times as often as others."""
+    """Terms and stems that toxic documents hold ``LEAST_LIFT`` times as often as others, and surely ``SURE_LIFT`` times.
+
+    A few documents are evidence enough however many others there are, so a language with few documents keeps its terms.
+    """
     totals = {r.label: r.n for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic:
@@ -166,7 +171,11 @@ def learn_lexicon(sample: DataFrame) -> tuple[list[bytes], list[bytes]]:
         F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("bad"), F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("good")
     )
     lift = F.col("bad") * (clean + 1) >= LEAST_LIFT * toxic * (F.col("good") + F.lit(0.5))
-    found = {bytes(r.entry): r.bad for r in counts.where((F.col("bad") >= max(3, LEAST_SHARE * toxic)) & lift).collect()}
+    # The lower end of Wilson's interval for the toxic share of an entry's documents.
+    n, z = F.col("bad") + F.col("good"), DEVIATIONS**2
+    low = (F.col("bad") + z / 2 - DEVIATIONS * F.sqrt(F.col("bad") * F.col("good") / n + z / 4)) / (n + z)
+    sure = low * (clean + 1) >= SURE_LIFT * toxic * (1 - low)
+    found = {bytes(r.entry): r.bad for r in counts.where((F.col("bad") >= LEAST_DOCS) & lift & sure).collect()}
     whole = {e[:-1]: n for e, n in found.items() if e.endswith(END)}
     stems: list[bytes] = []
     for entry in sorted((e for e in found if not e.endswith(END)), key=len):
