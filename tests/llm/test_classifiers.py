@@ -84,6 +84,17 @@ def test_automaton_finds_words_within_one_edit():
         assert kind == (toxicity.EXACT if exact else toxicity.NEAR if near else toxicity.NONE), word
 
 
+def test_inflected_words_may_have_one_edit_in_their_stem():
+    terms, stems = [b"idiom"], [b"idioti", b"gren"]
+    found = toxicity.build_automaton(terms, stems)
+    own = b"idiotic idiotically idotically idiiotical idxotically xidiotic ixxotically idiom idiomatic idiots idio grxnade diotically zzz".split()
+    kinds = found.match(Words([b" ".join(own)], NOT_ALNUM)).tolist()
+    for word, kind in zip(own, kinds, strict=True):
+        exact = word in terms or word.startswith(tuple(stems))
+        near = edits(word, terms[0]) <= 1 or any(edits(word[:n], stems[0]) <= 1 for n in range(len(word) + 1))
+        assert kind == (toxicity.EXACT if exact else toxicity.NEAR if near else toxicity.NONE), word
+
+
 def test_quotation_counts_apart():
     found = toxicity.build_automaton([b"idiot"], [])
     plain, marked, reported = toxicity.count_hits([b"you are an idiot today", 'he wrote "an idiot" there'.encode(), b"the word idiot is old"], found).tolist()

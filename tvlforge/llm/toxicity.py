@@ -60,10 +60,12 @@ class Automaton:
 
 
 def build_automaton(terms: list[bytes], stems: list[bytes]) -> Automaton:
-    """Words within one edit of a term of ``FUZZY_FROM`` bytes or more, equal to a shorter term, or beginning with a stem."""
+    """Words within one edit of a term of ``FUZZY_FROM`` bytes or more, equal to a shorter term, or beginning with a stem; a stem of that length may have one edit, too."""
     children: list[dict[int, int]] = [{}]
     ends: dict[int, bytes] = {}
     sticky: set[int] = set()
+    fuzzy: set[int] = set()
+    begun = -1  # stands for the trie nodes of a word that begins with nearly a stem
 
     def insert(text: bytes) -> int:
         at = 0
@@ -78,6 +80,8 @@ def build_automaton(terms: list[bytes], stems: list[bytes]) -> Automaton:
         ends[insert(term)] = term
     for stem in stems:
         sticky.add(insert(stem))
+        if len(stem) >= FUZZY_FROM:
+            fuzzy.add(insert(stem))
     alphabet = sorted({c for t in (*terms, *stems) for c in t})
     classes = np.zeros(256, dtype=np.int64)
     classes[alphabet] = np.arange(1, len(alphabet) + 1)
@@ -90,11 +94,17 @@ def build_automaton(terms: list[bytes], stems: list[bytes]) -> Automaton:
         for node in [n for n, e in best.items() if not e]:
             for child in children[node].values():
                 best[child] = min(best.get(child, 2), 1)
+        if begun in best or any(e and n in fuzzy for n, e in best.items()):
+            # The word is near whatever follows; only an exact term or stem can say more.
+            best = {n: e for n, e in best.items() if not e} | {begun: 1}
         return frozenset(best.items())
 
     def step(places: frozenset, c: int) -> frozenset:
         out = []
         for node, edits in places:
+            if node == begun:
+                out.append((begun, 1))
+                continue
             if c in children[node]:
                 out.append((children[node][c], edits))
             if not edits:
@@ -103,6 +113,7 @@ def build_automaton(terms: list[bytes], stems: list[bytes]) -> Automaton:
 
     def accepted(places: frozenset) -> int:
         found = [EXACT if not e else NEAR for n, e in places if n in ends and (not e or len(ends[n]) >= FUZZY_FROM)]
+        found += [NEAR for n, _ in places if n == begun]
         return max(found, default=NONE)
 
     start = close([(0, 0)])
