@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.corpus import documents, odd_texts, words
 from tvlforge.llm import near_dedup
@@ -72,3 +73,13 @@ def test_estimate_is_corrected_for_chance():
     rng = np.random.default_rng(1)
     a, b = rng.integers(0, 256, (2, 4000, 80), dtype=np.uint8)
     assert abs(near_dedup.similarity(a, b).mean()) < 0.01 and (near_dedup.similarity(a, a) == 1).all()
+
+
+def test_blocks_link_on_full_hashes_only():
+    high = [np.arange(a, a + 10, dtype=np.uint64) << np.uint64(32) for a in (0, 100)]
+    # Documents 1 and 3 share 8 of 12 shingles and the upper half of one more; 2 and 4 share all.
+    other = np.sort(high[0] + np.array([0] * 8 + [1, 1 << 40], dtype=np.uint64))
+    sets = [high[0], high[1], other, high[1]]
+    rows = {"doc_id": [1, 2, 3, 4], "component_id": [1, 1, 3, 3], "n_shingles": [10] * 4, "block": [0, 0, 1, 1], "one": [0] * 4, "two": [1] * 4}
+    table = pa.table(rows | {"packed": [bytes(80)] * 4, "shingles": [s.tobytes() for s in sets]})
+    assert near_dedup.across(80)(table).to_pylist() == [{"a": 2, "b": 4}]

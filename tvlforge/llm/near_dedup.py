@@ -101,14 +101,14 @@ def plausible(percent: int) -> Callable:
 def across(percent: int) -> Callable:
     """Links of one bucket's block pair between documents that are still in different components.
 
-    Similar signatures are compared on their sets of short hashes.  A link joins two components,
+    Similar signatures are compared on their full shingle sets.  A link joins two components,
     whose other pairs needn't be compared, so a block gives fewer links than it has documents.
     """
 
     def run(rows: pa.Table) -> pa.Table:
         ids, comp, n, block = (rows.column(c).to_numpy() for c in ("doc_id", "component_id", "n_shingles", "block"))
         packed = np.frombuffer(b"".join(rows.column("packed").to_pylist()), np.uint8).reshape(len(ids), -1)
-        sets = [np.frombuffer(x, np.uint32) for x in rows.column("shingles").to_pylist()]
+        sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
         one, two = rows.column("one")[0].as_py(), rows.column("two")[0].as_py()
         others, comp, found = np.flatnonzero(block == two), comp.copy(), []
         for i in np.flatnonzero(block == one).tolist():
@@ -129,12 +129,12 @@ def across(percent: int) -> Callable:
     return run
 
 
-def known_sets(docs: DataFrame, ids: DataFrame, k: int, short: bool = False) -> DataFrame:
-    """``doc_id, shingles`` of the documents in ``ids``: sorted 64-bit hashes, or their upper halves."""
+def known_sets(docs: DataFrame, ids: DataFrame, k: int) -> DataFrame:
+    """``doc_id, shingles`` of the documents in ``ids``: sorted 64-bit hashes."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = [((s >> np.uint64(32)).astype(np.uint32) if short else s).tobytes() for s in shingle_sets(part.column("text"), k)]
+            found = [s.tobytes() for s in shingle_sets(part.column("text"), k)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
     return docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(run, "doc_id long, shingles binary")
@@ -222,11 +222,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     meets = F.transform(others, lambda o: F.struct(F.least("block", o).alias("one"), F.greatest("block", o).alias("two")))
     open_rows = open_rows.withColumn("block", block).select("band", "key", "doc_id", "component_id", "block", F.inline(meets))
     open_rows = open_rows.checkpoint()
-    sets = known_sets(own, open_rows.select("doc_id").distinct(), shingle, short=True)
+    sets = known_sets(own, open_rows.select("doc_id").distinct(), shingle)
     open_rows = open_rows.join(firsts.select("doc_id", "n_shingles", "packed").join(sets, "doc_id"), "doc_id")
     rest = open_rows.groupBy("band", "key", "one", "two").applyInArrow(across(percent), "a long, b long").distinct().checkpoint()
     if rest.head(1):
-        found = components(links.unionByName(confirm(rest, own, shingle, percent)))
+        found = components(links.unionByName(rest))
 
     groups = classes.join(found.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
     groups = groups.where("members > 1 or component_id is not null").select("digest", "class_id", F.coalesce("component_id", "class_id").alias("component_id"))
