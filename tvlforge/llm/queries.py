@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tvlforge.llm import decontaminate, exact_dedup, language_model, mixing, near_dedup, quality, records, secrets, sharding, toxicity
+from tvlforge.llm import collocations, decontaminate, exact_dedup, language_model, mixing, near_dedup, quality, quality_rules, records, secrets, sharding, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, each shard within a byte limit."""
     return sharding.assign_shards(table(spark, data_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents the table of quality rules keeps, with what it measured."""
+    judged = quality_rules.judge(table(spark, data_dir, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, "failed")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, data_dir, "documents"))

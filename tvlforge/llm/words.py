@@ -46,15 +46,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of a slice of texts, with A-Z in lower case.
+    """The words of a slice of texts, with A-Z in lower case unless ``lower`` is false.
 
     ``start`` and ``end`` are byte positions in ``data``; the words of text i are
     those from ``first[i]`` to before ``first[i + 1]``.
     """
 
-    def __init__(self, texts: pa.Array | list[bytes], separator: np.ndarray = SPACE):
+    def __init__(self, texts: pa.Array | list[bytes], separator: np.ndarray = SPACE, lower: bool = True):
         parts = texts if isinstance(texts, list) else raw(texts)
-        self.bytes = b" ".join([b"", *parts, b" " * 8]).lower()
+        joined = b" ".join([b"", *parts, b" " * 8])
+        self.bytes = joined.lower() if lower else joined
         self.data = np.frombuffer(self.bytes, dtype=np.uint8)
         self.offset = np.cumsum([1, *(len(p) + 1 for p in parts)])
         inside = ~separator[self.data]
