@@ -31,6 +31,8 @@ ABSORBED = 100
 SCORE = "cast(1000 * a as decimal(20)) * cast(n as decimal(18)) div (cast(l as decimal(19)) * cast(r as decimal(19)))"
 #: Bits of the tables that tell which words and pairs may be frequent: 8 MB each, whatever the corpus.
 TABLE_BITS = 26
+#: Bits of a hashed pair that are counted: enough to tell pairs apart, few enough to shuffle cheaply.
+PAIR_BITS = 40
 #: Suffixes that are sorted at once, more only if one leading triple has more.
 SORT_ROWS = 500_000
 
@@ -62,37 +64,41 @@ def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def hash_table(keys: DataFrame) -> np.ndarray:
-    """A table with one bit set per slot of the 64-bit ``key`` column; it is as large for any number of keys."""
-    slot = keys.select(F.shiftrightunsigned("key", 64 - TABLE_BITS).alias("slot"))
-    rows = slot.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
+def bit_table(slots: DataFrame) -> np.ndarray:
+    """A table with one bit set per value of ``slot``; it is as large for any number of rows."""
+    rows = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
     table = np.zeros(1 << (TABLE_BITS - 6), dtype=np.uint64)
     table[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return table
 
 
 def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task: ``lang, phrase, key, n`` of each word of a slice, and the number of all words under a null phrase."""
+    """Task: ``lang, phrase, n`` of each word of a slice, and the number of all words under a null phrase."""
     for part in slices(batches):
         s = Suffixes(part)
-        keys, at, n = np.unique(s.key, return_index=True, return_counts=True)
+        _, at, n = np.unique(s.key, return_index=True, return_counts=True)
         totals = np.bincount(s.lang, minlength=len(s.langs))
         langs = [s.langs[i] for i in s.lang[at].tolist()] + s.langs
         phrases = [s.words.bytes[a:b].decode() for a, b in zip(s.words.start[at].tolist(), s.words.end[at].tolist(), strict=True)]
-        keys = np.concatenate([keys.view(np.int64), np.zeros(len(totals), dtype=np.int64)])
-        arrays = [pa.array(langs, pa.string()), pa.array(phrases + [None] * len(totals), pa.string()), pa.array(keys), pa.array(np.concatenate([n, totals]), pa.int64())]
-        yield pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "key", "n"])
+        arrays = [pa.array(langs, pa.string()), pa.array(phrases + [None] * len(totals), pa.string()), pa.array(np.concatenate([n, totals]), pa.int64())]
+        yield pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "n"])
+
+
+def word_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task: the table slot of each single word, given as ``lang, text``."""
+    for part in slices(batches):
+        yield pa.RecordBatch.from_arrays([pa.array((Suffixes(part).key >> np.uint64(64 - TABLE_BITS)).view(np.int64))], ["slot"])
 
 
 def count_pairs(word_table: np.ndarray) -> Callable:
-    """A task that counts hashed pairs of possibly frequent words: ``key, n``."""
+    """A task that counts pairs of possibly frequent words by the leading bits of their hashes: ``pair, n``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             s = Suffixes(part)
             good = may_hold(word_table, s.key)
-            keys, n = np.unique(s.pair_keys()[s.joined & good[1:] & good[:-1]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], ["key", "n"])
+            pairs, n = np.unique(s.pair_keys()[s.joined & good[1:] & good[:-1]] >> np.uint64(64 - PAIR_BITS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n, pa.int64())], ["pair", "n"])
 
     return run
 
@@ -192,18 +198,18 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    words = texts.mapInArrow(count_words, "lang string, phrase string, key long, n long").groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n"))
+    words = texts.mapInArrow(count_words, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     words = words.where((F.col("n") >= least) | F.col("phrase").isNull()).checkpoint()
-    word_table = hash_table(words.where("phrase is not null"))
-    pairs = texts.mapInArrow(count_pairs(word_table), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    pair_table = hash_table(pairs.where(F.col("n") >= least))
+    word_table = bit_table(words.where("phrase is not null").select("lang", F.col("phrase").alias("text")).mapInArrow(word_slots, "slot long"))
+    pairs = texts.mapInArrow(count_pairs(word_table), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pair_table = bit_table(pairs.where(F.col("n") >= least).select(F.shiftright("pair", PAIR_BITS - TABLE_BITS).alias("slot")))
     suffixes = texts.mapInArrow(cut_suffixes(pair_table, longest), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     # A pair's sum is its count already.
     useful = suffixes.where((F.size(F.split("phrase", " ")) > 2) | (F.col("n") >= least))
     lead = F.xxhash64("lang", F.substring_index("phrase", " ", 3)).alias("lead")
     routed = useful.select("lang", "phrase", "n", lead).repartition("lead").sortWithinPartitions("lead")
     phrases = routed.mapInArrow(count_phrases(least, longest), "lang string, phrase string, n long")
-    return words.select("lang", "phrase", "n").unionByName(phrases)
+    return words.unionByName(phrases)
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST, absorbed: int = ABSORBED, top: int = TOP) -> DataFrame:
