@@ -10,25 +10,25 @@ from pyspark.sql import functions as F
 
 from tests.compare import diff, rows_of_spark
 from tvlforge.operators import holders as H
-from tvlforge.plans import facts, maintenance
+from tvlforge.plans import facts, loads
 from tvlforge.sinks.warehouse import run_warehouse
 from tvlforge.sources.feeds import holder_entries
 from tvlforge.sources.tables import Inputs
 
 
 def test_daily_load_is_safe_to_repeat(spark, sf0001):
-    wh = run_warehouse(spark, "test-daily", history={})
-    first = {r.table_name: r.row_count for r in maintenance.daily_warehouse_load(spark, sf0001, warehouse=wh).collect()}
-    second = {r.table_name: r.row_count for r in maintenance.daily_warehouse_load(spark, sf0001, warehouse=wh).collect()}
+    wh = run_warehouse(spark, "test-daily")
+    first = {r.table_name: r.row_count for r in loads.daily_warehouse_load(spark, sf0001, warehouse=wh).collect()}
+    second = {r.table_name: r.row_count for r in loads.daily_warehouse_load(spark, sf0001, warehouse=wh).collect()}
     assert first == second
     assert first["tvl_fact"] > 0 and first["price_fact"] > 0 and first["risk_fact"] > 0
     # every fact row reaches its dimensions through the derived keys
     for fact in ("tvl_fact", "wallet_fact", "risk_fact", "apy_fact"):
         rows = wh.read(fact)
-        assert rows.join(wh.written("dim_protocol"), "protocol_id", "left_anti").count() == 0
-        assert rows.join(wh.written("dim_time"), "time_id", "left_anti").count() == 0
+        assert rows.join(wh.read("dim_protocol"), "protocol_id", "left_anti").count() == 0
+        assert rows.join(wh.read("dim_time"), "time_id", "left_anti").count() == 0
     assets = wh.read("tvl_fact").where("asset_id IS NOT NULL")
-    assert assets.join(wh.written("dim_asset"), "asset_id", "left_anti").count() == 0
+    assert assets.join(wh.read("dim_asset"), "asset_id", "left_anti").count() == 0
 
 
 def test_approximate_holders_within_five_percent(spark, sf001):
@@ -60,7 +60,7 @@ def test_risk_job_keeps_stored_rows(spark, sf0001):
     rows = facts.risk_metrics_job(spark, sf0001, warehouse=wh).collect()
     again = facts.risk_metrics_job(spark, sf0001, warehouse=wh).collect()
     assert rows and sorted(rows) == sorted(again)
-    assert wh.written("risk_fact").count() == len(rows)
+    assert wh.read("risk_fact").count() == len(rows)
 
 
 def test_lag_percentiles_close_to_exact(spark, sf001):
@@ -122,7 +122,7 @@ def test_no_exchange_carries_response_bodies(spark, sf001):
 
     i = Inputs(spark, sf001)
     plans = [
-        facts.cdp_tvl_rows(spark, sf001), facts.dex_pool_tvl_rows(spark, sf001), facts.onchain_tvl_rows(spark, sf001),
+        facts.cdp_tvl_rows(spark, sf001), facts.dex_pool_tvl_rows(spark, sf001), facts.onchain_tvl_rows(i),
         facts.top_holders(spark, sf001), S.utxo_amounts(i.utxo_responses), S.utxo_units(i.utxo_responses),
     ]
     for df in plans:
@@ -148,7 +148,7 @@ def test_cdp_job_quarantines_its_own_failed_utxo_responses(spark, sf001):
     wh = run_warehouse(spark, "test-cdp-quarantine")
     facts.cdp_tvl_job(spark, sf001, warehouse=wh)
     got = rows_of_spark(
-        wh.written("quarantine").where("table_name = 'utxo_responses'")
+        wh.read("quarantine").where("table_name = 'utxo_responses'")
         .select("table_name", "response_id", "fetched_at", "request_key", "status", "reason")
     )
     owners = V.cdp_owners(i.holder_responses, i.protocol_registry).select("fetched_at", F.col("address").alias("request_key")).distinct()
@@ -168,7 +168,7 @@ def test_scans_quarantine_unusable_responses_once(spark, sf001):
     for _ in range(2):
         feeds.protocol_tvl_scan(spark, sf001, warehouse=wh).collect()
         feeds.pool_list_scan(spark, sf001, warehouse=wh).collect()
-    got = rows_of_spark(wh.written("quarantine").select("table_name", "response_id", "fetched_at", "request_key", "status", "reason"))
+    got = rows_of_spark(wh.read("quarantine").select("table_name", "response_id", "fetched_at", "request_key", "status", "reason"))
     want = rows_of_spark(S.response_rejects({"tvl_responses": i.tvl_responses, "pool_responses": i.pool_responses}))
     assert got and not diff(got, want)
 
@@ -178,18 +178,19 @@ def test_init_with_reset_empties_tables(spark):
     wh.init()
     schema = "protocol_name string, asset_symbol string, address string, tvl_usd decimal(38,8), priced boolean, data_source string, snapshot_date date"
     wh.append("tvl_fact", spark.createDataFrame([("Vaultly", None, "Overall", Decimal(1), None, "Test", dt.date(2024, 1, 1))], schema))
-    assert wh.written("tvl_fact").count() == 1
+    assert wh.read("tvl_fact").count() == 1
     wh.init()
-    assert wh.written("tvl_fact").count() == 1
+    assert wh.read("tvl_fact").count() == 1
     wh.init(reset=True)
-    assert wh.written("tvl_fact").count() == 0
-
-
-def test_job_retention_prunes_only_written_rows(spark, sf001):
-    wh = run_warehouse(spark, "test-job-retention", history={"tvl_fact": Inputs(spark, sf001).tvl_snapshots.select(
-        "protocol_name", "asset_symbol", "address", "tvl_usd", F.lit(None).cast("boolean").alias("priced"), "data_source", "snapshot_date")})
-    rows = facts.lending_pool_tvl_job(spark, sf001, warehouse=wh, retention_days=20, as_of="2025-03-12")
-    written = wh.written("tvl_fact")
-    assert rows.count() > written.count() > 0
-    assert written.where(F.col("snapshot_date") < F.lit("2025-02-20").cast("date")).count() == 0
-    assert wh.read("tvl_fact").count() == Inputs(spark, sf001).tvl_snapshots.count() + written.count()
+    assert wh.read("tvl_fact").count() == 0
+
+
+def test_job_retention_prunes_stored_and_new_rows(spark, sf001):
+    wh = run_warehouse(spark, "test-job-retention")
+    rows = facts.lending_pool_tvl_job(spark, sf001, warehouse=wh, retention_days=20, as_of="2025-03-12").checkpoint()
+    cutoff = F.lit("2025-02-20").cast("date")
+    stored = Inputs(spark, sf001).tvl_snapshots
+    kept = wh.read("tvl_fact")
+    assert rows.where(F.col("snapshot_date") < cutoff).count() and stored.where(F.col("snapshot_date") < cutoff).count()
+    assert kept.where(F.col("snapshot_date") < cutoff).count() == 0
+    assert kept.where("was_stored").count() == stored.where(F.col("snapshot_date") >= cutoff).count()

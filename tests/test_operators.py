@@ -263,11 +263,11 @@ def test_upsert_latest_keeps_newest_quote(spark):
     wh = run_warehouse(spark, "test-upsert")
     wh.upsert_latest("price_fact", daily_prices(p2, tokens(spark)), ["observed_at"])
     wh.upsert_latest("price_fact", daily_prices(p1, tokens(spark)), ["observed_at"])
-    assert [r.price_usd for r in wh.written("price_fact").collect()] == [Decimal("0.45000000")]
+    assert [r.price_usd for r in wh.read("price_fact").collect()] == [Decimal("0.45000000")]
     both = p1.unionByName(p2)
     for _ in range(2):
         wh.insert_new("raw_prices", raw_quotes(both, tokens(spark)), ("response_id", "coin_id"))
-    assert wh.written("raw_prices").count() == 2
+    assert wh.read("raw_prices").count() == 2
 
 
 def test_retention_cutoff_and_emptied_dates(spark):
@@ -281,12 +281,12 @@ def test_retention_cutoff_and_emptied_dates(spark):
     wh.append("tvl_fact", spark.createDataFrame(rows, schema))
     assert wh.prune("tvl_fact", D(2024, 1, 30), 0) == 0
     assert wh.prune("tvl_fact", D(2024, 1, 30), 7, "Vaultly") == 1
-    assert sorted((r.protocol_name, r.snapshot_date) for r in wh.written("tvl_fact").collect()) == [
+    assert sorted((r.protocol_name, r.snapshot_date) for r in wh.read("tvl_fact").collect()) == [
         ("Swapper", D(2024, 1, 22)),
         ("Vaultly", D(2024, 1, 23)),
     ]
     assert wh.prune("tvl_fact", D(2024, 1, 30), 7) == 1
-    assert [r.snapshot_date for r in wh.written("tvl_fact").collect()] == [D(2024, 1, 23)]
+    assert [r.snapshot_date for r in wh.read("tvl_fact").collect()] == [D(2024, 1, 23)]
 
 
 def test_apy_out_of_range_is_quarantined(spark):

@@ -44,7 +44,7 @@ def test_price_stream_equals_batch_across_restart(spark, sf001):
     got = streaming.streaming_price_ingest(spark, sf001, warehouse=wh, source_dir=source)
     want = facts.token_prices_job(spark, sf001)
     assert not diff(rows_of_spark(got), rows_of_spark(want))
-    raw = wh.written("raw_prices")
+    raw = wh.read("raw_prices")
     assert raw.count() == raw.select("response_id", "coin_id").distinct().count()
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tvlforge.functions.calendar import iso_utc_midnight, utc_date, utc_midnight
 from tvlforge.functions.patterns import name_matches, same_name_ignoring_case
 from tvlforge.operators.ordering import with_position
-from tvlforge.operators.tvl import OVERALL
+from tvlforge.operators.risk import tvl_volatility, whale_concentration
+from tvlforge.operators.tvl import MANUAL_SOURCE, OVERALL
+from tvlforge.schemas import TVL
 
 TVL_STORED = ["protocol_name", "asset_symbol", "snapshot_date", "address", "tvl_usd", "data_source"]
 
@@ -169,3 +171,24 @@ def tvl_daily_change(tvl: DataFrame) -> DataFrame:
     return prev.select(
         "protocol_name", "snapshot_date", "tvl_usd", "previous_date", "previous_tvl_usd", change.alias("change_usd"), pct.alias("change_pct")
     )
+
+
+def protocol_overview(tvl: DataFrame, wallets: DataFrame, protocol_registry: DataFrame, as_of) -> DataFrame:
+    """One row per registry protocol: its newest TVL up to ``as_of`` and both risk metrics.
+
+    The newest day's TVL is its largest total that a feed reported, else the sum of its address rows.
+    """
+    day = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
+    total = F.coalesce(F.col("address") == OVERALL, F.lit(False))
+    reported = total & ~F.coalesce(F.col("data_source") == MANUAL_SOURCE, F.lit(False))
+    per_day = tvl.where(F.col("snapshot_date") <= day).groupBy("protocol_name", "snapshot_date").agg(
+        F.max(F.when(reported, F.col("tvl_usd"))).alias("reported"), F.sum(F.when(~total, F.col("tvl_usd"))).alias("summed")
+    )
+    value = F.coalesce("reported", "summed", F.lit(0)).cast(TVL)
+    newest = per_day.groupBy("protocol_name").agg(F.max("snapshot_date").alias("tvl_date"), F.max_by(value, "snapshot_date").alias("tvl_usd"))
+    return (
+        protocol_registry.select("protocol_name")
+        .join(newest, "protocol_name", "left")
+        .join(tvl_volatility(tvl, protocol_registry, day).drop("rows"), "protocol_name")
+        .join(whale_concentration(wallets, protocol_registry, day), "protocol_name")
+    )

@@ -142,7 +142,7 @@ def collateral_by_asset_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpriced_collateral_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of daily on-chain TVL resting on a placeholder price."""
-    return T.unpriced_share(onchain_tvl_rows(spark, data_dir).drop("producer"))
+    return T.unpriced_share(onchain_tvl_rows(inputs(spark, data_dir)).drop("producer"))
 
 
 def metrics_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,12 @@ def stored_wallet_fact(i: Inputs) -> DataFrame:
     )
 
 
-def job_warehouse(spark: SparkSession, label: str, i: Inputs, warehouse: Warehouse | None = None) -> Warehouse:
-    """The given warehouse, or a fresh one for this run whose facts start from the stored history."""
-    if warehouse is not None:
-        return warehouse
-    return run_warehouse(spark, label, history={"tvl_fact": stored_tvl_fact(i), "wallet_fact": stored_wallet_fact(i)})
+HISTORY = {"tvl_fact": stored_tvl_fact, "wallet_fact": stored_wallet_fact}
+
+
+def job_warehouse(spark: SparkSession, label: str, i: Inputs, warehouse: Warehouse | None = None, history: tuple[str, ...] = ()) -> Warehouse:
+    """The given warehouse, or a fresh one for this run, after the facts in ``history`` took in their stored rows."""
+    wh = warehouse or run_warehouse(spark, label)
+    for table in history:
+        wh.take_history(table, HISTORY[table](i))
+    return wh

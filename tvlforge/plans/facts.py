@@ -4,8 +4,8 @@ Each job computes its rows as one lazy plan, materialises them once with a
 reliable checkpoint, then merges them into its fact (stored rows win, or the
 latest quote wins for prices), writes its quarantine and run reports, and
 applies retention.  The job's rows are returned.  Without a warehouse
-argument a fresh one is made below the session's shared folder, with the
-stored snapshots as the facts' history.
+argument a fresh one is made below the session's shared folder.  A job first
+takes the stored history of its fact into the warehouse, once.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ from tvlforge.plans.reference import (
 from tvlforge.schemas import MONEY
 from tvlforge.sinks.warehouse import Warehouse
 from tvlforge.sources import feeds as S
+from tvlforge.sources.tables import Inputs
 
 PRICE_SOURCE = "CoinGecko"
 
@@ -112,7 +113,7 @@ def raw_price_append(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     wh = job_warehouse(spark, "raw_price_append", i, warehouse)
     for _ in range(2):
         wh.insert_new("raw_prices", raw_quotes(i.price_responses, i.token_registry), ("response_id", "coin_id"))
-    return wh.written("raw_prices").select("coin_id", "price_usd", "observed_at")
+    return wh.read("raw_prices").select("coin_id", "price_usd", "observed_at")
 
 
 def _cut_default(price_responses: DataFrame):
@@ -133,7 +134,7 @@ def upsert_latest(spark: SparkSession, data_dir: str, cut=None, warehouse: Wareh
     late = i.price_responses.where(~(F.col("landed_at") < c))
     wh.upsert_latest("price_fact", daily_prices(early, i.token_registry), ["observed_at"])
     wh.upsert_latest("price_fact", daily_prices(late, i.token_registry), ["observed_at"])
-    return wh.written("price_fact").select("asset_symbol", "snapshot_date", "price_usd", "observed_at", "data_source")
+    return wh.read("price_fact").select("asset_symbol", "snapshot_date", "price_usd", "observed_at", "data_source")
 
 
 # ------------------------------------------------------------------ TVL
@@ -142,7 +143,7 @@ def upsert_latest(spark: SparkSession, data_dir: str, cut=None, warehouse: Wareh
 def protocol_tvl_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, retention_days: int = 0, as_of=None) -> DataFrame:
     """One Overall TVL row per registry protocol and day from the protocol-total feed or a manual zero."""
     i = inputs(spark, data_dir)
-    wh = job_warehouse(spark, "protocol_tvl_job", i, warehouse)
+    wh = job_warehouse(spark, "protocol_tvl_job", i, warehouse, ("tvl_fact",))
     wh.insert_new("dim_protocol", protocol_dimension(i.protocol_registry, i.protocol_registry))
     _quarantine(wh, "tvl_responses", i.tvl_responses)
     rows = T.protocol_tvl_daily(i.tvl_responses, i.protocol_registry).checkpoint()
@@ -161,7 +162,7 @@ def cdp_tvl_job(
 ) -> DataFrame:
     """USD collateral per CDP holder address, asset and day."""
     i = inputs(spark, data_dir)
-    wh = job_warehouse(spark, "cdp_tvl_job", i, warehouse)
+    wh = job_warehouse(spark, "cdp_tvl_job", i, warehouse, ("tvl_fact",))
     bounds = S.holder_read_bounds(S.holder_page_states(i.holder_responses))
     wh.save_report("holder_truncated_runs", bounds.where("truncated"))
     _quarantine(wh, "holder_responses", i.holder_responses)
@@ -191,7 +192,7 @@ def dex_pool_tvl_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def dex_pool_tvl_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, retention_days: int = 0, as_of=None) -> DataFrame:
     """USD value per DEX pool address, asset and day."""
     i = inputs(spark, data_dir)
-    wh = job_warehouse(spark, "dex_pool_tvl_job", i, warehouse)
+    wh = job_warehouse(spark, "dex_pool_tvl_job", i, warehouse, ("tvl_fact",))
     wh.save_report("address_registry", H.address_registry(i.pool_responses, i.protocol_registry))
     _quarantine(wh, "pool_responses", i.pool_responses)
     entries = S.pool_list_entries(i.pool_responses)
@@ -208,29 +209,27 @@ def dex_pool_tvl_job(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def lending_pool_tvl_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, retention_days: int = 0, as_of=None) -> DataFrame:
     """Lending pool TVL readings -> TVL fact, first reading of the day wins."""
     i = inputs(spark, data_dir)
-    wh = job_warehouse(spark, "lending_pool_tvl_job", i, warehouse)
+    wh = job_warehouse(spark, "lending_pool_tvl_job", i, warehouse, ("tvl_fact",))
     rows = T.lending_pool_tvl(i.pool_values).checkpoint()
     wh.insert_new("tvl_fact", rows)
     _retention(wh, "tvl_fact", retention_days, as_of)
     return rows
 
 
-def onchain_tvl_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def onchain_tvl_rows(i: Inputs) -> DataFrame:
     """CDP and DEX pool rows from one pass over the UTxO bodies, with their ``producer`` tag."""
-    i = inputs(spark, data_dir)
     return V.onchain_tvl(
         i.holder_responses, S.pool_list_entries(i.pool_responses), i.utxo_responses, i.price_responses, i.token_registry,
         i.protocol_registry,
     )
 
 
-def tvl_source_union_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = inputs(spark, data_dir)
+def tvl_source_union_rows(i: Inputs) -> DataFrame:
     # Producer order: protocol totals (0), CDP (1), DEX pools (2), lending pools (3).
     return T.first_producer_wins(
         [
             T.protocol_tvl_daily(i.tvl_responses, i.protocol_registry),
-            onchain_tvl_rows(spark, data_dir),
+            onchain_tvl_rows(i),
             T.lending_pool_tvl(i.pool_values).withColumn("producer", F.lit(3)),
         ]
     )
@@ -238,13 +237,13 @@ def tvl_source_union_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tvl_source_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """One TVL fact from the protocol-total, CDP, DEX pool and lending pool producers (earlier producer wins a key)."""
-    return tvl_source_union_rows(spark, data_dir)
+    return tvl_source_union_rows(inputs(spark, data_dir))
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the protocol-total rows into the stored TVL history, stored rows winning; a repeat changes nothing."""
     i = inputs(spark, data_dir)
-    wh = job_warehouse(spark, "insert_if_absent", i, warehouse)
+    wh = job_warehouse(spark, "insert_if_absent", i, warehouse, ("tvl_fact",))
     batch = T.protocol_tvl_daily(i.tvl_responses, i.protocol_registry)
     for _ in range(2):
         wh.insert_new("tvl_fact", batch)
@@ -266,10 +265,15 @@ def apy_snapshots_job(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return rows.select("protocol_name", "asset_symbol", "snapshot_date", "pool_name", "apy_value", "data_source")
 
 
+def top_wallet_rows(i: Inputs, k: int = 10) -> DataFrame:
+    balances = W.holder_balances(i.holder_responses, i.price_responses, i.token_registry, i.protocol_registry)
+    return W.daily_top_wallets(W.split_fitting(balances)[0], k)
+
+
 def top_wallets_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, retention_days: int = 0, as_of=None, k: int = 10) -> DataFrame:
     """Daily top-k holders in USD of each CDP debt token, from the day's first run with holder pages."""
     i = inputs(spark, data_dir)
-    wh = job_warehouse(spark, "top_wallets_job", i, warehouse)
+    wh = job_warehouse(spark, "top_wallets_job", i, warehouse, ("wallet_fact",))
     balances = W.holder_balances(i.holder_responses, i.price_responses, i.token_registry, i.protocol_registry).checkpoint()
     fit, bad = W.split_fitting(balances)
     wh.save_report("wallet_quarantine", bad)

@@ -100,7 +100,8 @@ INPUTS: dict[str, StructType] = {
 }
 
 # Warehouse tables.  Facts are partitioned by ``snapshot_date`` (the raw price
-# log by ``observed_date``); the partition column is listed last.  Facts carry
+# log by ``observed_date``); the partition column is listed last.
+# ``was_stored`` marks rows taken over from an older store, which no load changes.  Facts carry
 # their natural keys and the dimension keys derived from them (see
 # ``operators.dimensions``), so they join to the dimensions without lookups.
 WAREHOUSE: dict[str, StructType] = {
@@ -146,6 +147,7 @@ WAREHOUSE: dict[str, StructType] = {
         ("tvl_usd", TVL, False),
         ("priced", BooleanType(), True),
         ("data_source", StringType(), True),
+        ("was_stored", BooleanType(), True),
         ("snapshot_date", DateType(), False),
     ),
     "price_fact": _s(
@@ -178,6 +180,7 @@ WAREHOUSE: dict[str, StructType] = {
         ("balance_usd", MONEY, False),
         ("rank", IntegerType(), True),
         ("data_source", StringType(), True),
+        ("was_stored", BooleanType(), True),
         ("snapshot_date", DateType(), False),
     ),
     "risk_fact": _s(
@@ -201,11 +204,20 @@ WAREHOUSE["quarantine"] = _s(
     ("snapshot_date", DateType(), True),
 )
 
-PARTITION_COLUMN = {name: "snapshot_date" for name in WAREHOUSE if name.endswith("_fact") or name == "quarantine"}
+# Which landed records the facts already hold: ``record_id`` is the response id, or a hash of a
+# reading that has none, and ``snapshot_date`` the day of its run.
+WAREHOUSE["loaded"] = _s(
+    ("feed", StringType(), False),
+    ("record_id", LongType(), False),
+    ("snapshot_date", DateType(), False),
+)
+
+PARTITION_COLUMN = {name: "snapshot_date" for name in WAREHOUSE if name.endswith("_fact") or name in ("quarantine", "loaded")}
 PARTITION_COLUMN["raw_prices"] = "observed_date"
 
 FACT_KEYS = {
     "quarantine": ("table_name", "response_id"),
+    "loaded": ("feed", "record_id", "snapshot_date"),
     "dim_time": ("date",),
     "dim_protocol": ("protocol_name",),
     "dim_asset": ("asset_symbol",),

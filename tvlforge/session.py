@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,11 +48,6 @@ def shared_dir(spark: SparkSession) -> str:
     return context._jsc.sc().getCheckpointDir().get()
 
 
-def run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder below the shared folder for one run's tables."""
-    return os.path.join(shared_dir(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
-
-
 def cluster_conf(shuffle_partitions: int = 4000, advisory_bytes: str = "256m", max_partition_bytes: str = "256m") -> dict[str, str]:
     """Settings for large runs: many initial shuffle partitions that adaptive execution
     coalesces to ``advisory_bytes`` each, skewed partitions split, input splits of

@@ -72,15 +72,6 @@ class LandingZone:
         return days
 
 
-def replace_days(wh: Warehouse, table: str, rows: DataFrame, days: list) -> None:
-    """Overwrite the fact's partitions of ``days`` with ``rows`` (rows of other days are ignored)."""
-    part = "snapshot_date"
-    keep = wh._conform(table, rows).where(F.col(part).isin(days)).checkpoint()
-    if keep.limit(1).count() == 0:
-        return
-    wh._writer(keep, table, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(wh.path(table))
-
-
 def source_path(data_dir: str, table: str) -> str:
     """Where a streamed table's files arrive: a folder ``<table>/``, or the single ``<table>.parquet`` file.
 
@@ -136,7 +127,3 @@ def run_streams(
             .start()
         )
         q.awaitTermination()
-
-
-def union_days(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

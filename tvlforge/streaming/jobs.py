@@ -14,7 +14,7 @@ from tvlforge.plans.common import inputs
 from tvlforge.plans.facts import daily_prices, raw_quotes
 from tvlforge.sinks.warehouse import Warehouse, run_warehouse
 from tvlforge.sources import feeds as S
-from tvlforge.streaming.ingest import LandingZone, replace_days, run_streams
+from tvlforge.streaming.ingest import LandingZone, run_streams
 
 
 def _warehouse(spark: SparkSession, label: str, warehouse: Warehouse | None) -> Warehouse:
@@ -34,10 +34,10 @@ def streaming_price_ingest(spark: SparkSession, data_dir: str, warehouse: Wareho
         landed = zone.read("price_responses", days)
         wh.insert_new("raw_prices", raw_quotes(landed, i.token_registry), ("response_id", "coin_id"))
         wh.quarantine(S.response_rejects({"price_responses": landed}))
-        replace_days(wh, "price_fact", daily_prices(landed, i.token_registry), days)
+        wh.replace_days("price_fact", daily_prices(landed, i.token_registry), days)
 
     run_streams(spark, wh, source_dir or data_dir, {"price_responses": "fetched_at"}, on_days)
-    return wh.written("price_fact").select("asset_symbol", "snapshot_date", "price_usd", "observed_at", "data_source")
+    return wh.read("price_fact").select("asset_symbol", "snapshot_date", "price_usd", "observed_at", "data_source")
 
 
 def streaming_apy_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, source_dir: str | None = None) -> DataFrame:
@@ -47,11 +47,11 @@ def streaming_apy_ingest(spark: SparkSession, data_dir: str, warehouse: Warehous
 
     def on_days(days):
         cand = A.apy_candidates(zone.read("lending_rates", days)).checkpoint()
-        replace_days(wh, "apy_fact", A.apy_daily(cand), days)
+        wh.replace_days("apy_fact", A.apy_daily(cand), days)
         wh.save_report("apy_quarantine", A.apy_candidates(zone.read("lending_rates")).where(~F.col("fits")).drop("apy_value", "fits"))
 
     run_streams(spark, wh, source_dir or data_dir, {"lending_rates": "observed_at"}, on_days)
-    return wh.written("apy_fact").select("protocol_name", "asset_symbol", "snapshot_date", "pool_name", "apy_value", "data_source")
+    return wh.read("apy_fact").select("protocol_name", "asset_symbol", "snapshot_date", "pool_name", "apy_value", "data_source")
 
 
 def streaming_wallet_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, source_dir: str | None = None) -> DataFrame:
@@ -64,11 +64,11 @@ def streaming_wallet_ingest(spark: SparkSession, data_dir: str, warehouse: Wareh
         fit, _ = W.wallet_candidates(
             zone.read("holder_responses", days), zone.read("price_responses", days), i.token_registry, i.protocol_registry
         )
-        replace_days(wh, "wallet_fact", W.daily_top_wallets(fit), days)
+        wh.replace_days("wallet_fact", W.daily_top_wallets(fit), days)
 
     sources = {"holder_responses": "fetched_at", "price_responses": "fetched_at"}
     run_streams(spark, wh, source_dir or data_dir, sources, on_days)
-    return wh.written("wallet_fact").select(
+    return wh.read("wallet_fact").select(
         "protocol_name", "asset_symbol", "snapshot_date", "wallet_address", "balance_usd", "rank", "data_source"
     )
 
@@ -98,7 +98,7 @@ def streaming_tvl_ingest(spark: SparkSession, data_dir: str, warehouse: Warehous
                 T.lending_pool_tvl(readings).withColumn("producer", F.lit(3)),
             ]
         )
-        replace_days(wh, "tvl_fact", rows, days)
+        wh.replace_days("tvl_fact", rows, days)
 
     sources = {
         "tvl_responses": "fetched_at",
@@ -109,7 +109,7 @@ def streaming_tvl_ingest(spark: SparkSession, data_dir: str, warehouse: Warehous
         "pool_values": "observed_at",
     }
     run_streams(spark, wh, source_dir or data_dir, sources, on_days)
-    return wh.written("tvl_fact").select(*T.TVL_COLUMNS)
+    return wh.read("tvl_fact").select(*T.TVL_COLUMNS)
 
 
 # Reference SQL: at the end of a stream each fact equals its batch job over the whole tables.
