@@ -15,6 +15,9 @@ def test_values_of_very_large_and_very_small_holdings(spark):
     cases = [
         ("200000000000000000", 0, "0.00000100"), ("1", 8, "0.50000000"), ("3", 8, "0.50000000"), ("123456789012345678901234567", 8, "1234567.87654321"),
         ("99999999999999999999999999", 0, "0.99999999"), ("0", 6, "1.00000000"), ("1999999", 6, "999999999999.99999999"),
+        ("15", 10, "100000000.00000000"), ("5", 9, "1.00000000"), ("-5", 9, "1.00000000"), ("4999999999", 18, "1.00000000"), ("5000000000", 18, "1.00000000"),
+        ("-93823128354762896748433392507593165546", 14, "7355.90480129"), ("12345678901234567890123456789012345678", 24, "123456789012.12345678"),
+        ("500000000000000000000000000000000001", 36, "0.00000001"), ("15", 10, "-100000000.00000000"),
     ]
     rows = spark.createDataFrame([(i, q, d, p) for i, (q, d, p) in enumerate(cases)], "i int, q string, d int, p string")
     value = scaled_usd(F.col("q").cast("decimal(38,0)"), F.col("d"), F.col("p").cast("decimal(20,8)"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tvlforge.functions.calendar import utc_date
 from tvlforge.functions.numbers import lovelace_usd
 from tvlforge.operators.prices import ada_price_per_run
-from tvlforge.operators.registry import asset_of, unit_symbols
+from tvlforge.operators.registry import as_array, asset_of, unit_symbols
 from tvlforge.schemas import MONEY, TVL
 from tvlforge.sources.feeds import holder_entries, usable_responses, utxo_amounts, utxo_quantities
 
@@ -81,11 +81,13 @@ def holdings(amounts: DataFrame, combine: str = "sum") -> DataFrame:
     raise ValueError(combine)
 
 
-def daily_tvl_rows(owned: DataFrame, price_responses: DataFrame, token_registry: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+def daily_tvl_rows(
+    owned: DataFrame, price_responses: DataFrame, token_registry: DataFrame, extra_keys: tuple[str, ...] = (), carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Value per-run holdings (fetched_at, protocol_name, address, unit, quantity) and keep the day's earliest run.
 
     Returns protocol_name, snapshot_date, address, asset_symbol, tvl_usd, priced, data_source
-    (plus ``extra_keys``, which also separate the groups).
+    (plus ``extra_keys``, which also separate the groups, and columns ``carried`` from the chosen run).
     """
     prices = ada_price_per_run(price_responses, token_registry)
     units = unit_symbols(token_registry)
@@ -96,6 +98,7 @@ def daily_tvl_rows(owned: DataFrame, price_responses: DataFrame, token_registry:
     rows = v.select(
         "fetched_at",
         *extra_keys,
+        *carried,
         "protocol_name",
         "address",
         asset_of(F.col("unit"), F.col("asset_symbol")).alias("asset_symbol"),
@@ -104,12 +107,17 @@ def daily_tvl_rows(owned: DataFrame, price_responses: DataFrame, token_registry:
     ).where(F.col("tvl_usd").isNotNull())
     keys = [*extra_keys, "protocol_name", utc_date(F.col("fetched_at")).alias("snapshot_date"), "address", "asset_symbol"]
     # One row per run and key, so the run time alone orders the candidates.
-    first = rows.groupBy(*keys).agg(F.min_by("tvl_usd", "fetched_at").alias("tvl_usd"), F.min_by("priced", "fetched_at").alias("priced"))
+    first = rows.groupBy(*keys).agg(*[F.min_by(c, "fetched_at").alias(c) for c in ("tvl_usd", "priced", *carried)])
     return first.select(
-        *extra_keys, "protocol_name", "snapshot_date", "address", "asset_symbol", "tvl_usd", "priced", F.lit(SOURCE).alias("data_source")
+        *extra_keys, "protocol_name", "snapshot_date", "address", "asset_symbol", "tvl_usd", "priced", *carried, F.lit(SOURCE).alias("data_source")
     )
 
 
+def unstorable(held: DataFrame) -> DataFrame:
+    """Holdings that no TVL row can show: their sum needs more than 38 digits, or its value as a placeholder does."""
+    return held.where(F.col("quantity").isNull() | ((F.col("unit") != "lovelace") & F.col("quantity").try_cast(TVL).isNull()))
+
+
 def cdp_tvl(
     holder_responses: DataFrame,
     utxo_responses: DataFrame,
@@ -118,13 +126,14 @@ def cdp_tvl(
     protocol_registry: DataFrame,
     combine: str = "sum",
     owners: DataFrame | None = None,
+    held: DataFrame | None = None,
 ) -> DataFrame:
     """USD collateral per CDP holder address, asset and day (the day's earliest run wins).
 
-    ``owners`` may be passed when a job already computed them.
+    ``owners`` and ``held`` (per-run holdings) may be passed when a job already computed them.
     """
     owners = owners if owners is not None else cdp_owners(holder_responses, protocol_registry)
-    held = holdings(utxo_quantities(utxo_responses), combine)
+    held = held if held is not None else holdings(utxo_quantities(utxo_responses), combine)
     owned = held.join(owners, ["fetched_at", "address"]).where(F.col("unit") != F.col("debt_unit"))
     return daily_tvl_rows(owned.drop("debt_unit"), price_responses, token_registry)
 
@@ -147,10 +156,11 @@ def dex_pool_tvl(
     token_registry: DataFrame,
     protocol_registry: DataFrame,
     pools: DataFrame | None = None,
+    held: DataFrame | None = None,
 ) -> DataFrame:
     """USD value per DEX pool address, asset and day; no unit is dropped."""
     pools = pools if pools is not None else pool_addresses(pool_entries, protocol_registry)
-    held = holdings(utxo_quantities(utxo_responses))
+    held = held if held is not None else holdings(utxo_quantities(utxo_responses))
     owned = held.join(pools, ["fetched_at", "address"])
     return daily_tvl_rows(owned, price_responses, token_registry)
 
@@ -159,6 +169,20 @@ CDP_PRODUCER = 1
 DEX_PRODUCER = 2
 
 
+def owned_holdings(
+    held: DataFrame, holder_responses: DataFrame, pool_entries: DataFrame, protocol_registry: DataFrame
+) -> DataFrame:
+    """Per-run holdings of CDP positions (``producer`` 1, without the debt unit) and listed DEX pools (2)."""
+    cdp = cdp_owners(holder_responses, protocol_registry).withColumn("producer", F.lit(CDP_PRODUCER))
+    dex = (
+        pool_addresses(pool_entries, protocol_registry)
+        .withColumn("debt_unit", F.lit(None).cast("string"))
+        .withColumn("producer", F.lit(DEX_PRODUCER))
+    )
+    owned = held.join(cdp.unionByName(dex), ["fetched_at", "address"])
+    return owned.where(F.col("debt_unit").isNull() | (F.col("unit") != F.col("debt_unit"))).drop("debt_unit")
+
+
 def onchain_tvl(
     holder_responses: DataFrame,
     pool_entries: DataFrame,
@@ -167,20 +191,42 @@ def onchain_tvl(
     token_registry: DataFrame,
     protocol_registry: DataFrame,
 ) -> DataFrame:
-    """CDP and DEX pool TVL rows from one pass over the UTxO responses, tagged with ``producer`` (1 CDP, 2 DEX).
+    """CDP and DEX pool TVL rows from one pass over the UTxO responses, tagged with ``producer`` (1 CDP, 2 DEX)."""
+    held = holdings(utxo_quantities(utxo_responses))
+    owned = owned_holdings(held, holder_responses, pool_entries, protocol_registry)
+    return daily_tvl_rows(owned, price_responses, token_registry, ("producer",))
+
 
-    The two owner sets (debt-token holders, listed pools) are unioned first,
-    so the bodies are parsed once for both producers.
+def undiscovered_pools(pool_responses: DataFrame, protocol_registry: DataFrame) -> DataFrame:
+    """Runs and DEX protocols without a usable pool list: ``fetched_at, protocol_name``.
+
+    DEX protocols are those that pool lists were ever asked for.  A usable list may be empty.
     """
-    cdp = cdp_owners(holder_responses, protocol_registry).withColumn("producer", F.lit(CDP_PRODUCER))
-    dex = (
-        pool_addresses(pool_entries, protocol_registry)
-        .withColumn("debt_unit", F.lit(None).cast("string"))
-        .withColumn("producer", F.lit(DEX_PRODUCER))
-    )
-    owners = cdp.unionByName(dex)
-    held = holdings(utxo_quantities(utxo_responses))
-    owned = held.join(owners, ["fetched_at", "address"]).where(
-        F.col("debt_unit").isNull() | (F.col("unit") != F.col("debt_unit"))
-    )
-    return daily_tvl_rows(owned.drop("debt_unit"), price_responses, token_registry, ("producer",))
+    asked = pool_responses.select(F.col("request_key").alias("protocol_key")).distinct()
+    dex = protocol_registry.withColumn("protocol_key", F.lower("protocol_name")).join(asked, "protocol_key", "left_semi")
+    grid = pool_responses.select("fetched_at").distinct().select("fetched_at", F.explode(as_array(dex, "protocol_name", "protocol_key")).alias("dex"))
+    usable = usable_responses("pool_responses", pool_responses).select("fetched_at", F.col("request_key").alias("protocol_key"))
+    return grid.select("fetched_at", "dex.*").join(usable, ["fetched_at", "protocol_key"], "left_anti").select("fetched_at", "protocol_name")
+
+
+def pool_tvl_with_fallback(
+    held: DataFrame, pool_entries: DataFrame, undiscovered: DataFrame, tvl: DataFrame, price_responses: DataFrame,
+    token_registry: DataFrame, protocol_registry: DataFrame,
+) -> DataFrame:
+    """DEX pool TVL where a run without a usable list values every address known by then, flagged ``from_known``.
+
+    Known are the addresses of earlier usable lists and of stored TVL rows from days before the run.
+    Holdings meet the known addresses by address, so a long list isn't copied to every failed run.
+    """
+    listed = pool_addresses(pool_entries, protocol_registry)
+    stored = tvl.where((F.col("address") != "Overall") & F.col("address").isNotNull())
+    seen = listed.select("protocol_name", "address", F.col("fetched_at").alias("run"), F.lit(None).cast("date").alias("day"))
+    seen = seen.unionByName(stored.select("protocol_name", "address", F.lit(None).cast("timestamp").alias("run"), F.col("snapshot_date").alias("day")))
+    known = seen.groupBy("protocol_name", "address").agg(F.min("run").alias("first_run"), F.min("day").alias("first_day"))
+    rows = held.join(known, "address")
+    rows = rows.join(listed.withColumn("listed", F.lit(True)), ["fetched_at", "protocol_name", "address"], "left")
+    rows = rows.join(undiscovered.withColumn("from_known", F.lit(True)), ["fetched_at", "protocol_name"], "left")
+    by_then = F.coalesce(F.col("first_run") < F.col("fetched_at"), F.lit(False)) | F.coalesce(F.col("first_day") < utc_date(F.col("fetched_at")), F.lit(False))
+    rows = rows.where(F.col("listed") | (F.col("from_known") & by_then))
+    rows = rows.select("fetched_at", "protocol_name", "address", "unit", "quantity", F.coalesce("from_known", F.lit(False)).alias("from_known"))
+    return daily_tvl_rows(rows, price_responses, token_registry, carried=("from_known",))

@@ -59,11 +59,17 @@ def _quarantine(wh: Warehouse, table: str, responses: DataFrame) -> None:
     wh.quarantine(S.response_rejects({table: responses}))
 
 
-def _quarantine_utxo(wh: Warehouse, utxo_responses: DataFrame, pairs: DataFrame) -> None:
-    """Quarantine the unusable UTxO responses of the given run/address pairs."""
-    addresses = pairs.select("fetched_at", F.col("address").alias("request_key"))
-    rejects = S.response_rejects({"utxo_responses": utxo_responses})
-    wh.quarantine(rejects.join(addresses, ["fetched_at", "request_key"], "left_semi"))
+def _polled(wh: Warehouse, utxo_responses: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per-run holdings from the job's one read of the UTxO bodies.
+
+    Unusable responses of the given run/address pairs go to the quarantine, and their holdings that
+    are too large for a TVL row to the ``unstorable_holdings`` report.
+    """
+    polled = S.polled_holdings(utxo_responses).join(pairs.select("fetched_at", "address").distinct(), ["fetched_at", "address"], "left_semi").checkpoint()
+    wh.quarantine(S.unusable_polls(polled))
+    held = S.held_units(polled)
+    wh.save_report("unstorable_holdings", V.unstorable(held))
+    return held
 
 
 # ------------------------------------------------------------------ prices
@@ -167,9 +173,10 @@ def cdp_tvl_job(
     wh.save_report("holder_truncated_runs", bounds.where("truncated"))
     _quarantine(wh, "holder_responses", i.holder_responses)
     owners = V.cdp_owners(i.holder_responses, i.protocol_registry).checkpoint()
-    _quarantine_utxo(wh, i.utxo_responses, owners)
+    held = _polled(wh, i.utxo_responses, owners)
     rows = V.cdp_tvl(
-        i.holder_responses, i.utxo_responses, i.price_responses, i.token_registry, i.protocol_registry, combine, owners
+        i.holder_responses, i.utxo_responses, i.price_responses, i.token_registry, i.protocol_registry, combine, owners,
+        held if combine == "sum" else None,
     ).checkpoint()
     wh.insert_new("dim_asset", asset_dimension(i.token_registry, rows.select(F.col("asset_symbol").alias("unit"))))
     wh.insert_new("tvl_fact", rows)
@@ -197,9 +204,9 @@ def dex_pool_tvl_job(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     _quarantine(wh, "pool_responses", i.pool_responses)
     entries = S.pool_list_entries(i.pool_responses)
     pools = V.pool_addresses(entries, i.protocol_registry).checkpoint()
-    _quarantine_utxo(wh, i.utxo_responses, pools)
+    held = _polled(wh, i.utxo_responses, pools)
     rows = V.dex_pool_tvl(
-        entries, i.utxo_responses, i.price_responses, i.token_registry, i.protocol_registry, pools
+        entries, i.utxo_responses, i.price_responses, i.token_registry, i.protocol_registry, pools, held
     ).checkpoint()
     wh.insert_new("tvl_fact", rows)
     _retention(wh, "tvl_fact", retention_days, as_of)

@@ -182,6 +182,42 @@ def utxo_quantities(utxo_responses: DataFrame) -> DataFrame:
     return _landed_amounts(utxo_responses).drop("tx_hash", "output_index").distinct()
 
 
+def polled_holdings(utxo_responses: DataFrame) -> DataFrame:
+    """What each run found at each address, and what it couldn't read, from one pass over the bodies.
+
+    Columns: fetched_at, address, unit, quantity (the exact sum; null when no quantity is readable or
+    38 digits don't hold it), amounts (how many readable ones), and for an unusable response its
+    reason, status and response_id.  A usable response without amounts leaves a row without a unit.
+    """
+    rows = utxo_responses.select(
+        "response_id", "fetched_at", F.col("request_key").alias("address"), "status", F.when(F.col("status") == OK, F.col("body")).alias("body")
+    )
+    rows = classify("utxo_responses", rows)
+    outputs = rows.select("response_id", "fetched_at", "address", "status", "reason", F.posexplode_outer(F.when(F.col("usable"), _array(F.col("parsed")))).alias("output_pos", "output"))
+    amounts = outputs.select(
+        "response_id", "fetched_at", "address", "status", "reason", "output_pos", F.posexplode_outer(_array(F.col("output"), "$.amount")).alias("amount_pos", "amount")
+    )
+    amounts = amounts.select(
+        "response_id", "fetched_at", "address", "status", "reason", "output_pos", "amount_pos",
+        F.try_variant_get("amount", "$.unit", "string").alias("unit"), integer_decimal(F.try_variant_get("amount", "$.quantity", "string")).alias("quantity"),
+    ).distinct()
+    unusable = lambda c: F.when(F.col("reason").isNotNull(), F.col(c)).alias(c)
+    keys = ["fetched_at", "address", "unit", "reason", unusable("status"), unusable("response_id")]
+    return amounts.groupBy(*keys).agg(F.try_sum("quantity").alias("quantity"), F.count("quantity").alias("amounts"))
+
+
+def held_units(polled: DataFrame) -> DataFrame:
+    """The holdings in ``polled_holdings``: fetched_at, address, unit, quantity (null when 38 digits don't hold it)."""
+    return polled.where("unit is not null and amounts > 0").select("fetched_at", "address", "unit", "quantity")
+
+
+def unusable_polls(polled: DataFrame) -> DataFrame:
+    """The unusable responses in ``polled_holdings``, as ``response_rejects`` lists them."""
+    return polled.where("reason is not null").select(
+        F.lit("utxo_responses").alias("table_name"), "response_id", "fetched_at", F.col("address").alias("request_key"), "status", "reason"
+    )
+
+
 def utxo_units(utxo_responses: DataFrame) -> DataFrame:
     """Every unit in usable UTxO responses, once."""
     return _landed_amounts(utxo_responses).select("unit").distinct()
