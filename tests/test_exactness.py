@@ -39,6 +39,6 @@ def test_values_of_very_large_and_very_small_holdings(spark):
 def test_a_body_is_one_json_value(spark, table, good):
     # Deliberately corrupted bodies, made up for the test.
     bodies = [good, f"  {good}\n", f"{good} <html>cut", f"{good}{good}", f"{good},{good}", f"{good},0", f"{good}]", f"{good}],[0", good[:-1], ""]
-    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string").withColumn("v", parsed_body())
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string").withColumn("v", parsed_body(table))
     usable = {r.i for r in rows.where(shape_ok(table, F.col("v"))).collect()}
     assert usable == {0, 1}

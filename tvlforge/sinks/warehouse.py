@@ -26,7 +26,7 @@ import uuid
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,12 +86,10 @@ class Warehouse:
             cols.append(c.cast(f.dataType).alias(f.name))
         return df.select(*cols)
 
-    def _writer(self, df: DataFrame, table: str, mode: str):
+    def _writer(self, df: DataFrame, table: str, mode: str) -> DataFrameWriter:
+        """A writer that gives each date few files: rows are dealt by date, and Spark splits a large date again."""
         part = PARTITION_COLUMN.get(table)
-        w = df.write.mode(mode)
-        if part:
-            w = w.partitionBy(part)
-        return w
+        return df.hint("rebalance", part).write.mode(mode).partitionBy(part) if part else df.write.mode(mode)
 
     def init(self, reset: bool = False) -> list[str]:
         """Create every table empty; with ``reset`` existing rows are dropped."""
@@ -176,14 +174,20 @@ class Warehouse:
         mark = os.path.join("history", table)
         if self.exists(mark):
             return False
+        stored = self._conform(table, rows.withColumn("was_stored", F.lit(True)))
+        if self.exists(table):
+            stored = self._with_landed(table, stored)
+        self._overwrite_days(table, stored)
+        self.spark.range(1).write.mode("overwrite").parquet(self.path(mark))
+        return True
+
+    def _with_landed(self, table: str, stored: DataFrame) -> DataFrame:
+        """Stored rows and the landed rows of their dates whose keys they don't have."""
         part, keys = PARTITION_COLUMN[table], FACT_KEYS[table]
-        stored = self._conform(table, rows.withColumn("was_stored", F.lit(True))).checkpoint()
         landed = self.read(table).where("not coalesce(was_stored, false)").join(stored.select(part).distinct(), part, "left_semi")
         taken = stored.select(*keys).distinct()
-        landed = landed.join(taken, null_safe_match(landed, taken, keys), "left_anti").select(*stored.columns).checkpoint()
-        self._overwrite_days(table, stored.unionByName(landed))
-        stored.agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(mark))
-        return True
+        landed = landed.join(taken, null_safe_match(landed, taken, keys), "left_anti").select(*stored.columns)
+        return stored.unionByName(landed).checkpoint()
 
     def _overwrite_days(self, table: str, rows: DataFrame) -> None:
         """Replace the dates that ``rows`` has, and no others."""

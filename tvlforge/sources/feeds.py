@@ -5,7 +5,7 @@ landed_at, request_key, page, status, body).  A *run* is one poll and is
 identified by ``fetched_at``.  Landing records may be replayed, so rows with
 the same ``response_id`` are copies and count once.
 
-Bodies are parsed once into a VARIANT, which keeps JSON types (so a quoted
+Bodies are parsed once, by way of a VARIANT, which keeps JSON types (so a quoted
 number is not a number) and turns malformed text into null.  Parsing and shape
 checks run where a row is read; copies are removed afterwards, on the parsed
 values, so no body ever crosses a shuffle.
@@ -13,28 +13,30 @@ values, so no body ever crosses a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvlforge.functions.calendar import utc_date
-from tvlforge.functions.numbers import integer_decimal, json_number_text, to_decimal
+from tvlforge.functions.numbers import integer_decimal, json_number_text, let, to_decimal
 from tvlforge.schemas import MONEY, TVL
 
 OK = 200
 
 
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+#: What the bodies of each feed hold.  A part of another JSON type becomes null; the TVL feed sends bare numbers.
+BODIES = {
+    "price_responses": "map<string, struct<usd: variant>>",
+    "holder_responses": "array<struct<address: string, quantity: string>>",
+    "pool_responses": "struct<data: array<struct<poolAddress: string>>>",
+    "utxo_responses": "array<struct<tx_hash: string, output_index: int, amount: array<struct<unit: string, quantity: string>>>>",
+}
 
 
-def _array(v: Column, path: str = "$") -> Column:
-    return F.try_variant_get(v, path, "array<variant>")
-
-
-def _all(arr: Column, pred) -> Column:
-    return F.coalesce(F.forall(arr, pred), F.lit(False))
+def _all(items: Column, pred: Callable[[Column], Column]) -> Column:
+    return F.coalesce(F.forall(items, pred), F.lit(False))
 
 
 def _is_number(v: Column) -> Column:
@@ -42,51 +44,51 @@ def _is_number(v: Column) -> Column:
     return F.coalesce(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit(False))
 
 
-def parsed_body(body: Column | None = None) -> Column:
-    """The body parsed as JSON into a VARIANT; null when it is not exactly one valid JSON value.
+def parsed_body(table: str, body: Column | None = None) -> Column:
+    """The body as the type that ``BODIES`` gives; null when it is not exactly one JSON value of that kind.
 
     The parser ignores what follows a value.  Inside an array, with a zero behind it, anything
     more than the one value breaks the array or moves the zero.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body") if body is None else body, F.lit(",0]")))
-    single = (F.try_variant_get(wrapped, "$[1]", "int") == 0) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    def value(w: Column) -> Column:
+        single = (F.try_variant_get(w, "$[1]", "int") == 0) & F.try_variant_get(w, "$[2]", "variant").isNull()
+        return F.when(single, F.try_variant_get(w, "$[0]", BODIES[table]))
+
+    return let(wrapped, value)
 
 
-def shape_ok(table: str, v: Column, body: Column | None = None) -> Column:
-    """True when a body (parsed into ``v``) has the shape of ``table``'s feed."""
-    body = F.col("body") if body is None else body
+def shape_ok(table: str, parsed: Column) -> Column:
+    """True when a parsed body has the shape of ``table``'s feed: objects where the feed has objects, lists where it has lists."""
     if table == "price_responses":
-        m = F.try_variant_get(v, "$", "map<string,variant>")
-        return _is_object(v) & _all(F.map_values(m), _is_object)
-    if table == "tvl_responses":
-        return F.coalesce(to_decimal(json_number_text(body), 38, 8).isNotNull(), F.lit(False))
+        return _all(F.map_values(parsed), lambda quote: quote.isNotNull())
     if table == "holder_responses":
-        return _all(_array(v), _is_object)
+        return _all(parsed, lambda holder: holder.isNotNull())
     if table == "pool_responses":
-        return _is_object(v) & _all(_array(v, "$.data"), _is_object)
-    if table == "utxo_responses":
-        return _all(_array(v), lambda o: _is_object(o) & _array(o, "$.amount").isNotNull())
-    raise ValueError(table)
+        return _all(parsed["data"], lambda pool: pool.isNotNull())
+    return _all(parsed, lambda output: output["amount"].isNotNull())
 
 
 def classify(table: str, responses: DataFrame) -> DataFrame:
-    """Add ``parsed`` (VARIANT, except for the number-only TVL feed), ``usable`` and ``reason``.
+    """Add ``parsed`` (not for the number-only TVL feed), ``usable`` and ``reason``.
 
     ``reason`` is 'status' for a non-200 response, 'body' for a 200 response
-    without the feed's shape, and null for a usable one.
+    without the feed's shape, and null for a usable one.  To read usable bodies, explode
+    ``usable_body()`` and drop nulls afterwards: a filter on ``usable`` would parse them again.
     """
-    df = responses
-    if table != "tvl_responses":
-        df = df.withColumn("parsed", parsed_body())
-        v = F.col("parsed")
+    if table == "tvl_responses":
+        df, good = responses, F.coalesce(to_decimal(json_number_text(F.col("body")), 38, 8).isNotNull(), F.lit(False))
     else:
-        v = F.lit(None)
-    good = shape_ok(table, v)
+        df, good = responses.withColumn("parsed", parsed_body(table)), shape_ok(table, F.col("parsed"))
     reason = F.when(F.col("status") != OK, F.lit("status")).when(~good, F.lit("body"))
     return df.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
 
 
+def usable_body() -> Column:
+    return F.when(F.col("usable"), F.col("parsed"))
+
+
 # --------------------------------------------------------------------------- scans
 
 
@@ -96,18 +98,14 @@ def price_quotes(price_responses: DataFrame) -> DataFrame:
     ``price_usd`` is the ``usd`` member rounded half up to 8 places; null when
     it is null, absent, not a JSON number or too large for ``decimal(20,8)``.
     """
-    usable = classify("price_responses", price_responses.where(F.col("status") == OK)).where("usable")
-    entries = usable.select(
-        "response_id",
-        "fetched_at",
-        F.explode(F.try_variant_get("parsed", "$", "map<string,variant>")).alias("coin_id", "quote"),
-    )
-    usd = F.try_variant_get("quote", "$.usd", "variant")
-    return entries.select(
+    classified = classify("price_responses", price_responses.where(F.col("status") == OK))
+    entries = classified.select("response_id", "fetched_at", F.explode_outer(usable_body()).alias("coin_id", "quote"))
+    usd = F.col("quote.usd")
+    return entries.where("coin_id is not null").select(
         "response_id",
         "fetched_at",
         "coin_id",
-        F.when(_is_number(usd), F.try_variant_get("quote", "$.usd", "decimal(20,8)")).cast(MONEY).alias("price_usd"),
+        F.when(_is_number(usd), F.try_variant_get(usd, "$", "decimal(20,8)")).cast(MONEY).alias("price_usd"),
     ).distinct()
 
 
@@ -127,46 +125,31 @@ def usable_responses(table: str, responses: DataFrame) -> DataFrame:
 
 def pool_list_entries(pool_responses: DataFrame) -> DataFrame:
     """One row per usable pool-list response and array element, with its 0-based position."""
-    df = classify("pool_responses", pool_responses.where(F.col("status") == OK)).where("usable")
-    return df.select(
-        "response_id",
-        "fetched_at",
-        F.col("request_key").alias("protocol_key"),
-        F.posexplode(_array(F.col("parsed"), "$.data")).alias("position", "entry"),
-    ).select(
-        "response_id",
-        "fetched_at",
-        "protocol_key",
-        F.col("position").cast("int").alias("position"),
-        F.try_variant_get("entry", "$.poolAddress", "string").alias("pool_address"),
+    df = classify("pool_responses", pool_responses.where(F.col("status") == OK))
+    entries = df.select("response_id", "fetched_at", F.col("request_key").alias("protocol_key"), F.posexplode_outer(usable_body()["data"]).alias("position", "entry"))
+    return entries.where("position is not null").select(
+        "response_id", "fetched_at", "protocol_key", F.col("position").cast("int").alias("position"), F.col("entry.poolAddress").alias("pool_address")
     ).distinct()
 
 
-def _landed_amounts(utxo_responses: DataFrame) -> DataFrame:
-    """The rows of ``utxo_amounts``, with those of replayed copies."""
-    usable = classify("utxo_responses", utxo_responses.where(F.col("status") == OK)).where("usable")
-    envelope = ["response_id", "fetched_at", "address", "page"]
-    outputs = usable.withColumnRenamed("request_key", "address").select(
-        *envelope, F.posexplode(_array(F.col("parsed"))).alias("output_pos", "output")
-    )
-    amounts = outputs.select(
-        *envelope,
-        "output_pos",
-        F.try_variant_get("output", "$.tx_hash", "string").alias("tx_hash"),
-        F.try_variant_get("output", "$.output_index", "int").alias("output_index"),
-        F.posexplode(_array(F.col("output"), "$.amount")).alias("amount_pos", "amount"),
+def _exploded_utxos(utxo_responses: DataFrame) -> DataFrame:
+    """Every landed response by output and amount; one without any, or an unusable one, leaves a row without positions."""
+    envelope = ["response_id", "fetched_at", "address", "page", "status"]
+    landed = utxo_responses.select(
+        "response_id", "fetched_at", F.col("request_key").alias("address"), "page", "status", F.when(F.col("status") == OK, F.col("body")).alias("body")
     )
+    outputs = classify("utxo_responses", landed).select(*envelope, "reason", F.posexplode_outer(usable_body()).alias("output_pos", "output"))
+    amounts = outputs.select(*envelope, "reason", "output_pos", "output.tx_hash", "output.output_index", F.posexplode_outer("output.amount").alias("amount_pos", "amount"))
     return amounts.select(
-        *envelope,
-        "output_pos",
-        "tx_hash",
-        "output_index",
-        "amount_pos",
-        F.try_variant_get("amount", "$.unit", "string").alias("unit"),
-        integer_decimal(F.try_variant_get("amount", "$.quantity", "string")).alias("quantity"),
+        *envelope, "reason", "output_pos", "tx_hash", "output_index", "amount_pos", "amount.unit", integer_decimal(F.col("amount.quantity")).alias("quantity")
     )
 
 
+def _landed_amounts(utxo_responses: DataFrame) -> DataFrame:
+    """The rows of ``utxo_amounts``, with those of replayed copies."""
+    return _exploded_utxos(utxo_responses).where("amount_pos is not null").drop("status", "reason")
+
+
 def utxo_amounts(utxo_responses: DataFrame) -> DataFrame:
     """One row per usable UTxO response, output and amount.
 
@@ -189,18 +172,7 @@ def polled_holdings(utxo_responses: DataFrame) -> DataFrame:
     38 digits don't hold it), amounts (how many readable ones), and for an unusable response its
     reason, status and response_id.  A usable response without amounts leaves a row without a unit.
     """
-    rows = utxo_responses.select(
-        "response_id", "fetched_at", F.col("request_key").alias("address"), "status", F.when(F.col("status") == OK, F.col("body")).alias("body")
-    )
-    rows = classify("utxo_responses", rows)
-    outputs = rows.select("response_id", "fetched_at", "address", "status", "reason", F.posexplode_outer(F.when(F.col("usable"), _array(F.col("parsed")))).alias("output_pos", "output"))
-    amounts = outputs.select(
-        "response_id", "fetched_at", "address", "status", "reason", "output_pos", F.posexplode_outer(_array(F.col("output"), "$.amount")).alias("amount_pos", "amount")
-    )
-    amounts = amounts.select(
-        "response_id", "fetched_at", "address", "status", "reason", "output_pos", "amount_pos",
-        F.try_variant_get("amount", "$.unit", "string").alias("unit"), integer_decimal(F.try_variant_get("amount", "$.quantity", "string")).alias("quantity"),
-    ).distinct()
+    amounts = _exploded_utxos(utxo_responses).drop("page", "tx_hash", "output_index").distinct()
     unusable = lambda c: F.when(F.col("reason").isNotNull(), F.col(c)).alias(c)
     keys = ["fetched_at", "address", "unit", "reason", unusable("status"), unusable("response_id")]
     return amounts.groupBy(*keys).agg(F.try_sum("quantity").alias("quantity"), F.count("quantity").alias("amounts"))
@@ -232,7 +204,7 @@ def _holder_ranked(holder_responses: DataFrame) -> DataFrame:
     df = classify("holder_responses", df)
     rank = (
         F.when(~F.col("usable"), F.lit(2))
-        .when(F.size(_array(F.col("parsed"))) == 0, F.lit(1))
+        .when(F.size("parsed") == 0, F.lit(1))
         .otherwise(F.lit(0))
     )
     return df.withColumn("rank", rank)
@@ -291,17 +263,17 @@ def holder_entries(holder_responses: DataFrame) -> DataFrame:
     copies of a page list the same holders and disappear in the per-address
     minimum.
     """
-    good = _holder_ranked(holder_responses).where(F.col("rank") == 0)
+    ranked = _holder_ranked(holder_responses)
     entries = (
-        good.select("fetched_at", "unit", "page", F.posexplode(_array(F.col("parsed"))).alias("pos", "holder"))
+        ranked.select("fetched_at", "unit", "page", F.posexplode_outer(F.when(F.col("rank") == 0, F.col("parsed"))).alias("pos", "holder"))
         .select(
             "fetched_at",
             "unit",
             "page",
             # (page, position) packed into one long keeps the aggregation buffers fixed-width.
             (F.col("page").cast("long") * F.lit(1 << 31) + F.col("pos")).alias("at"),
-            F.try_variant_get("holder", "$.address", "string").alias("address"),
-            integer_decimal(F.try_variant_get("holder", "$.quantity", "string")).alias("quantity"),
+            F.col("holder.address").alias("address"),
+            integer_decimal(F.col("holder.quantity")).alias("quantity"),
         )
         .where(F.col("address").isNotNull())
     )
