@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
+import statistics
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -121,6 +123,22 @@ def test_concentration_latest_scope_and_history_agree(spark):
             assert h.tvl_volatility == pytest.approx(vol[h.protocol_name].tvl_volatility)
 
 
+def test_daily_backfill_matches_brute_force(spark):
+    rng = random.Random(9)
+    days = [D(2024, 1, 1) + dt.timedelta(days=n) for n in range(40)]
+    t = [("Vaultly", None, rng.choice(days), "a", 10**19 + rng.randint(0, 10**6)) for _ in range(150)] + [("Swapper", None, days[9], "a", 3), ("Swapper", None, days[15], "a", 9)]
+    w = [(p, rng.choice(days[3:]), f"w{n}", rng.randint(-5, 1000)) for n, p in enumerate(["Vaultly"] * 200 + ["Swapper"] * 4)]
+    hist = R.risk_history(tvl_rows(spark, t), wallet_rows(spark, w), protocols(spark), days[5], days[30], k=3).collect()
+    assert len(hist) == 26 * 3
+    for h in hist:
+        recent = [v for p, _, d, _, v in t if p == h.protocol_name and h.as_of - dt.timedelta(days=7) < d <= h.as_of]
+        want = statistics.stdev(recent) if len(recent) > 1 else 0
+        assert h.tvl_volatility == pytest.approx(want, rel=1e-2 if max(recent, default=0) > 10**18 else 1e-9), h
+        held = sorted((b for p, d, _, b in w if p == h.protocol_name and d <= h.as_of), reverse=True)
+        assert h.whale_concentration_pct == pytest.approx(100 * sum(held[:3]) / sum(held) if sum(held) > 0 else 0), h
+    assert R.risk_history(tvl_rows(spark, t), wallet_rows(spark, w), protocols(spark), days[5], days[4]).count() == 0
+
+
 def test_top_k_uses_exactly_k_rows_with_ties(spark):
     w = wallet_rows(spark, [("Vaultly", D(2024, 1, 1), f"w{i}", 5) for i in range(15)])
     r = R.top_k_balance_sum(w, D(2024, 1, 30), 10).first()

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tvlforge.functions.numbers import let
 from tvlforge.schemas import MONEY, TVL
 
 VOLATILITY = "tvl_volatility"
@@ -24,12 +25,6 @@ def _date(d: date | str | Column) -> Column:
     return d if isinstance(d, Column) else F.lit(d).cast("date")
 
 
-def latest_date(*facts: DataFrame) -> Column:
-    """The newest snapshot_date over the given facts, as a scalar column (the default ``as_of``)."""
-    cols = [f.select(F.max("snapshot_date")).scalar() for f in facts]
-    return cols[0] if len(cols) == 1 else F.greatest(*cols)
-
-
 def trailing_days(tvl: DataFrame, as_of: date | str | Column, days: int = 7) -> DataFrame:
     """Rows dated after ``as_of - days`` and not after ``as_of``."""
     a = _date(as_of)
@@ -135,43 +130,62 @@ def risk_history(
 ) -> DataFrame:
     """Both metrics for every registry protocol and every day of a range, each day seeing data up to itself.
 
-    Each stored TVL row is copied to the ``window_days`` days whose window
-    holds it.  For concentration, each day's k largest rows are the only
-    candidates any later day can need, so those candidates (k per protocol
-    and day) and the daily totals are spread forward over the range; the work
-    grows with the number of days in the range, not with the stored rows.
+    Work grows with the stored rows plus the days.  A day's TVL rows become one count, mean and
+    squared deviation, which are combined over the window.  Its ``k`` largest balances are merged
+    into the ``k`` best so far, which are carried from day to day.
     """
     lo, hi = _date(date_from), _date(date_to)
-    t = tvl.where((F.col("snapshot_date") <= hi) & (F.col("snapshot_date") > F.date_sub(lo, window_days)))
-    spread = t.select(
-        "protocol_name",
-        F.col("tvl_usd").cast("double").alias("v"),
-        F.explode(
-            F.sequence(F.greatest(F.col("snapshot_date"), lo), F.least(F.date_add(F.col("snapshot_date"), window_days - 1), hi))
-        ).alias("as_of"),
-    )
-    vol = spread.groupBy("protocol_name", "as_of").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd"))
-
-    w = wallets.where(F.col("snapshot_date") <= hi).select("protocol_name", "snapshot_date", "balance_usd")
-    daily_top = _top_k(w, k, ["protocol_name", "snapshot_date"])
-    forward = F.explode(F.sequence(F.greatest(F.col("snapshot_date"), lo), hi)).alias("as_of")
-    cand = daily_top.where(F.col("snapshot_date") <= hi).select("protocol_name", "balance_usd", forward)
-    tops = _top_k(cand, k, ["protocol_name", "as_of"]).groupBy("protocol_name", "as_of").agg(F.sum("balance_usd").alias("top"))
-    daily_total = w.groupBy("protocol_name", "snapshot_date").agg(F.sum("balance_usd").alias("day_total"))
-    totals = daily_total.select("protocol_name", "day_total", forward).groupBy("protocol_name", "as_of").agg(
-        F.sum("day_total").alias("total")
-    )
-
     # A reversed range is empty (a bare sequence would count down).
     grid = protocol_registry.select("protocol_name", F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("as_of"))
-    return (
-        grid.join(vol, ["protocol_name", "as_of"], "left")
-        .join(tops, ["protocol_name", "as_of"], "left")
-        .join(totals, ["protocol_name", "as_of"], "left")
-        .select(
-            "protocol_name",
-            "as_of",
-            F.when(F.coalesce(F.col("n"), F.lit(0)) < 2, F.lit(0.0)).otherwise(F.col("sd")).cast("double").alias(VOLATILITY),
-            _concentration(F.col("top"), F.col("total")).cast("double").alias(CONCENTRATION),
-        )
+    moments = daily_moments(tvl.where((F.col("snapshot_date") <= hi) & (F.col("snapshot_date") > F.date_sub(lo, window_days))))
+    tops = running_top(wallets.where(F.col("snapshot_date") <= hi), k)
+    both = grid.unionByName(moments, allowMissingColumns=True).unionByName(tops, allowMissingColumns=True)
+    days = both.groupBy("protocol_name", "as_of").agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("moments", "top", "total")])
+    order = Window.partitionBy("protocol_name").orderBy(F.unix_date("as_of"))
+    recent = F.collect_list("moments").over(order.rangeBetween(1 - window_days, 0))
+    last = lambda c: F.last(c, ignorenulls=True).over(order).alias(c)
+    days = days.select("protocol_name", "as_of", recent.alias("recent"), last("top"), last("total"))
+    return days.join(grid, ["protocol_name", "as_of"], "left_semi").select(
+        "protocol_name", "as_of", combined_deviation(F.col("recent")).alias(VOLATILITY),
+        _concentration(F.col("top"), F.col("total")).cast("double").alias(CONCENTRATION),
     )
+
+
+def daily_moments(tvl: DataFrame) -> DataFrame:
+    """``protocol_name, as_of, moments``: count, mean and sum of squared deviations of each day's TVL rows."""
+    v = F.col("tvl_usd").cast("double")
+    moments = F.struct(F.count(v).cast("double").alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("squares"))
+    return tvl.groupBy("protocol_name", F.col("snapshot_date").alias("as_of")).agg(moments.alias("moments"))
+
+
+def combined_deviation(moments: Column) -> Column:
+    """Sample standard deviation of all rows behind an array of daily moments; 0 for fewer than two rows."""
+    total = lambda f: F.aggregate(moments, F.lit(0.0), lambda a, m: a + f(m))
+    n = total(lambda m: m["n"])
+
+    def deviation(mean: Column) -> Column:
+        squares = total(lambda m: m["squares"] + m["n"] * (m["mean"] - mean) * (m["mean"] - mean))
+        return F.sqrt(squares / (n - 1))
+
+    return F.when(n < 2, F.lit(0.0)).otherwise(let(total(lambda m: m["n"] * m["mean"]) / n, deviation))
+
+
+def running_top(wallets: DataFrame, k: int) -> DataFrame:
+    """Per protocol and day with wallet rows: the sum of its ``k`` largest balances so far (``top``) and of all (``total``)."""
+    w = wallets.select("protocol_name", "snapshot_date", "balance_usd")
+    tops = _top_k(w, k, ["protocol_name", "snapshot_date"]).groupBy("protocol_name", "snapshot_date").agg(F.collect_list("balance_usd").alias("tops"))
+    sums = w.groupBy("protocol_name", "snapshot_date").agg(F.sum("balance_usd").cast(TVL).alias("sum"))
+    # One row per protocol: k balances and a sum for each of its days.
+    days = tops.join(sums, ["protocol_name", "snapshot_date"]).groupBy("protocol_name").agg(F.array_sort(F.collect_list(F.struct("snapshot_date", "tops", "sum"))).alias("days"))
+    best = f"array<{MONEY.simpleString()}>"
+    start = F.struct(F.array().cast(best).alias("best"), F.array().cast(f"array<struct<as_of: date, best: {best}>>").alias("seen"))
+
+    def add(state: Column, day: Column) -> Column:
+        merged = F.slice(F.sort_array(F.concat(state["best"], day["tops"]), asc=False), 1, k)
+        return let(merged, lambda b: F.struct(b.alias("best"), F.concat(state["seen"], F.array(F.struct(day["snapshot_date"].alias("as_of"), b.alias("best")))).alias("seen")))
+
+    carried = days.select("protocol_name", F.inline(F.aggregate("days", start, add, lambda s: s["seen"])))
+    order = Window.partitionBy("protocol_name").orderBy("snapshot_date")
+    totals = sums.select("protocol_name", F.col("snapshot_date").alias("as_of"), F.sum("sum").over(order).cast(TVL).alias("total"))
+    top = F.aggregate("best", F.lit(0).cast(TVL), lambda a, b: (a + b).cast(TVL))
+    return carried.select("protocol_name", "as_of", top.alias("top")).join(totals, ["protocol_name", "as_of"])
