@@ -9,8 +9,9 @@ from decimal import Decimal as D
 from tests.builders import DEBT, RUN1, RUN2, protocols, responses, tokens, tvl_rows
 from tvlforge.operators import market as M
 from tvlforge.operators import valuation as V
-from tvlforge.plans.facts import daily_prices
+from tvlforge.plans.facts import daily_prices, store_risk
 from tvlforge.schemas import INPUTS
+from tvlforge.sinks.warehouse import run_warehouse
 from tvlforge.sources import feeds as S
 
 OTHER = "bb" * 28 + "4f54"  # a made-up unit that no registry token has
@@ -111,3 +112,11 @@ def test_holdings_beyond_38_digits_are_reported_not_lost(spark):
     assert {r.unit for r in V.unstorable(held).collect()} == {DEBT, OTHER}
     assert [(r.response_id, r.request_key, r.reason) for r in S.unusable_polls(polled).collect()] == [(2, "b", "status")]
     assert polls.schema == INPUTS["utxo_responses"]
+
+
+def test_metrics_too_large_for_the_fact_are_reported(spark):
+    wh = run_warehouse(spark, "test-large-metrics")
+    rows = [("P", DAY, "tvl_volatility", None, "Test"), ("P", DAY, "whale_concentration_pct", D(5), "Test")]
+    store_risk(wh, spark.createDataFrame(rows, "protocol_name string, snapshot_date date, metric_name string, metric_value decimal(20,8), data_source string"))
+    assert [r.metric_name for r in wh.read("risk_fact").collect()] == ["whale_concentration_pct"]
+    assert [r.metric_name for r in wh.read_report("unstorable_metrics").collect()] == ["tvl_volatility"]

@@ -296,6 +296,12 @@ def top_holders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return W.top_holders(i.holder_responses, i.price_responses, i.token_registry, i.protocol_registry, k)
 
 
+def store_risk(wh: Warehouse, rows: DataFrame) -> None:
+    """Insert risk rows; metrics of 10^12 or more don't fit the fact and go to the ``unstorable_metrics`` report."""
+    wh.save_report("unstorable_metrics", rows.where("metric_value is null"))
+    wh.insert_new("risk_fact", rows.where("metric_value is not null"))
+
+
 def risk_metrics_job(spark: SparkSession, data_dir: str, as_of=None, warehouse: Warehouse | None = None, retention_days: int = 0) -> DataFrame:
     """TVL volatility and whale concentration for every registry protocol as of a day (default: the newest stored day)."""
     i = inputs(spark, data_dir)
@@ -303,7 +309,7 @@ def risk_metrics_job(spark: SparkSession, data_dir: str, as_of=None, warehouse:
     day = F.lit(as_of).cast("date") if as_of is not None else latest_day(tvl, wallets)
     rows = R.risk_metrics(tvl, wallets, i.protocol_registry, day).checkpoint()
     wh = job_warehouse(spark, "risk_metrics_job", i, warehouse)
-    wh.insert_new("risk_fact", rows)
+    store_risk(wh, rows)
     _retention(wh, "risk_fact", retention_days, as_of)
     return rows
 
@@ -318,7 +324,7 @@ def risk_metrics_history(spark: SparkSession, data_dir: str, date_from=None, dat
     hi = F.lit(date_to).cast("date") if date_to is not None else latest_day(tvl, wallets)
     wide = R.risk_history(tvl, wallets, i.protocol_registry, lo, hi).checkpoint()
     wh = job_warehouse(spark, "risk_metrics_history", i, warehouse)
-    wh.insert_new("risk_fact", R.metric_rows(wide, "as_of"))
+    store_risk(wh, R.metric_rows(wide, "as_of"))
     return wide
 
 

@@ -161,7 +161,7 @@ def daily_warehouse_load(spark: SparkSession, data_dir: str, warehouse: Warehous
     span = days.agg(F.min("snapshot_date").alias("lo"), F.max("snapshot_date").alias("hi"))
     wh.insert_new("dim_time", calendar_days(span.select("lo").scalar(), span.select("hi").scalar()))
     as_of = spark.range(1).select(latest_day(tvl, wallets)).first()[0]
-    wh.insert_new("risk_fact", R.risk_metrics(tvl, wallets, i.protocol_registry, as_of))
+    J.store_risk(wh, R.risk_metrics(tvl, wallets, i.protocol_registry, as_of).checkpoint())
     for table in (fact.table for fact in FACTS.values()):
         wh.prune(table, as_of, retention_days)
     counts = [(t, wh.read(t).count()) for t in WAREHOUSE]

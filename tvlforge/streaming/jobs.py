@@ -48,7 +48,8 @@ def streaming_apy_ingest(spark: SparkSession, data_dir: str, warehouse: Warehous
     def on_days(days):
         cand = A.apy_candidates(zone.read("lending_rates", days)).checkpoint()
         wh.replace_days("apy_fact", A.apy_daily(cand), days)
-        wh.save_report("apy_quarantine", A.apy_candidates(zone.read("lending_rates")).where(~F.col("fits")).drop("apy_value", "fits"))
+        unfit = cand.where(~F.col("fits")).drop("apy_value", "fits")
+        wh.add_to_report("apy_quarantine", unfit.subtract(wh.read_report("apy_quarantine")) if wh.exists("reports/apy_quarantine") else unfit.distinct())
 
     run_streams(spark, wh, source_dir or data_dir, {"lending_rates": "observed_at"}, on_days)
     return wh.read("apy_fact").select("protocol_name", "asset_symbol", "snapshot_date", "pool_name", "apy_value", "data_source")
