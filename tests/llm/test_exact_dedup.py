@@ -49,3 +49,13 @@ def test_null_ids_lose_and_empty_table_is_fine(spark):
     rows = exact_duplicates(documents(spark, ["a", "a", "b"], ids=[None, 4, None])).collect()
     assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in rows} == {(None, 4, 2, False), (4, 4, 2, True), (None, None, 1, True)}
     assert exact_duplicates(documents(spark, [])).count() == 0
+
+
+def test_memory_limit_holds_for_texts_with_a_common_beginning():
+    trie, most = RadixTrie(min, 5000), 0
+    texts = [b"<html><body>" + hashlib.sha256(str(i % 400).encode()).digest() for i in range(500)]
+    for i, t in enumerate(texts):
+        trie.add(t, (i, 1))
+        most = max(most, trie.used)
+    assert most < 6000 and trie.spilled
+    assert dict(trie.groups()) == {t: (i, 1 + (i < 100)) for i, t in enumerate(texts[:400])}

@@ -47,7 +47,7 @@ def test_groups_match_brute_force(spark, monkeypatch):
     base = words(rng, 100)
     for i in range(30):
         texts.append(" ".join(base[2 * i :] + words(random.Random(i), 2 * i)[:0] + [f"new{j}" for j in range(2 * i)]))
-    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 20_000)
     want = expected(texts, 4)
     rows = near_duplicates(documents(spark, texts).repartition(6), shingle=4).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == want

@@ -17,10 +17,9 @@ def path() -> str:
 
 
 def test_files_hold_the_library_s_ids(spark, path, tmp_path):
-    texts = odd_texts() + ["Hello there,  two spaces\n new line", "é wide space", "tab\t x 's it's", "<|endoftext|> <|endoftext|>", "日本 語 　 x", " lead", "a\u0085 b   c", "many   spaces "] * 3
+    texts = odd_texts() + ["Hello there,  two spaces\n new line", "é wide space", "tab\t x 's it's", "<|endoftext|> <|endoftext|>", "a <|endoftext|> b", "x<|endoftext|>  y", "z  <|endoftext|>", "日本 語 　 x", " lead", "a\u0085 b   c", "many   spaces "] * 3
     ids = [3 * ((i * 7) % len(texts)) for i in range(len(texts))]
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     want, start = [], 0
     for i, t in sorted(zip(ids, texts, strict=True)  , key=lambda x: x[0]):
         own = np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], dtype="<u4")

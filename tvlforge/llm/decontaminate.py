@@ -126,7 +126,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, g
     shared_dir(docs.sparkSession)
     item_rows = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.col("text"))
     items = item_rows.mapInArrow(find_seeds(None, [], window, gram), f"item string, n_words long, seeds {SEED_SQL}")
-    items = items.select("item", F.inline("seeds")).distinct().checkpoint()
+    items = items.select("item", F.inline("seeds")).drop("at").distinct().checkpoint()
     slots = items.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("slot")).distinct().toArrow().column("slot").to_numpy()
     table = np.zeros(1 << FILTER_BITS, dtype=bool)
     table[slots.astype(np.int64)] = True
@@ -155,4 +155,5 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, g
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """The documents, with all their columns, that share no run of ``window`` words with an item."""
     bad = find_overlaps(docs, benchmark, window, gram).where("contaminated").select(F.struct("doc_id", "text_hash").alias("bad_key")).distinct()
-    return docs.join(bad, F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash")) == F.col("bad_key"), "left_anti")
+    key = F.struct("docs.doc_id", F.xxhash64("docs.text").alias("text_hash"))
+    return docs.alias("docs").join(bad.alias("bad"), key == F.col("bad.bad_key"), "left_anti")

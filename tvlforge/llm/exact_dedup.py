@@ -3,8 +3,8 @@
 Each map task first folds its own copies in a trie, so a text shared by a third of
 all rows reaches the shuffle once per task.  Tries of the second step are dealt by
 length and content hash.  Their terminal nodes carry the owner (smallest or largest
-id) and the number of copies.  A trie beyond its memory limit writes its largest
-subtree's texts to a temporary file and reads them into a trie of their own later.
+id) and the number of copies.  A trie beyond its memory limit writes the largest subtree
+below its first branch to a temporary file and reads it into a trie of its own later.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import pickle
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,7 +56,9 @@ class RadixTrie:
 
     def __init__(self, pick: Callable[[int, int], int], limit: int = TRIE_BYTES):
         self.pick, self.limit = pick, limit
-        self.root, self.used, self.spilled = Node(b""), 0, {}
+        self.root, self.used = Node(b""), 0
+        self.spilled: dict[bytes, IO[bytes]] = {}  # by the text's beginning
+        self.lengths: list[int] = []  # of those beginnings
 
     def merge(self, a: tuple | None, b: tuple) -> tuple:
         if a is None:
@@ -64,12 +67,13 @@ class RadixTrie:
         return (self.pick(*ids) if len(ids) == 2 else ids[0] if ids else None, a[1] + b[1])
 
     def add(self, text: bytes, group: tuple) -> None:
-        if text and (out := self.spilled.get(text[0])):
-            pickle.dump((text, group), out)
-            return
+        for n in self.lengths:
+            if out := self.spilled.get(text[:n]):
+                pickle.dump((text[n:], group), out)
+                return
         self.insert(text, group)
         # Only now: a subtree that leaves earlier would leave without this text.
-        if self.used > self.limit and len(self.root.children) > 1:
+        if self.used > self.limit:
             self.spill()
 
     def insert(self, text: bytes, group: tuple) -> None:
@@ -94,30 +98,37 @@ class RadixTrie:
         node.group = self.merge(node.group, group)
 
     def spill(self) -> None:
-        """Move the largest subtree below the root to a file; later texts with its first byte follow it."""
-        sizes = {k: sum(len(t) + NODE_BYTES for t, _ in walk(n, b"")) for k, n in self.root.children.items()}
+        """Move the largest subtree below the first branch to a file; later texts that begin like it follow it."""
+        node, prefix = self.root, b""
+        while len(node.children) == 1:
+            (node,) = node.children.values()
+            prefix += node.label
+        if not node.children:
+            return
+        sizes = {k: sum(len(t) + NODE_BYTES for t, _ in walk(n, b"")) for k, n in node.children.items()}
         first = max(sizes, key=sizes.get)
-        out = self.spilled[first] = tempfile.TemporaryFile()
-        for entry in walk(self.root.children.pop(first), b""):
-            pickle.dump(entry, out)
+        prefix += bytes([first])
+        out = self.spilled[prefix] = tempfile.TemporaryFile()
+        self.lengths = sorted({*self.lengths, len(prefix)})
+        for text, group in walk(node.children.pop(first), b""):
+            pickle.dump((text[1:], group), out)
         self.used -= min(self.used, sizes[first])
 
     def groups(self) -> Iterator[tuple[bytes, tuple]]:
         """Each distinct text with its group; spilled subtrees follow one at a time."""
         yield from walk(self.root, b"")
         self.root = Node(b"")
-        for first, out in self.spilled.items():
+        for prefix, out in self.spilled.items():
             out.seek(0)
             inner = RadixTrie(self.pick, self.limit)
             while True:
                 try:
-                    text, group = pickle.load(out)
+                    inner.add(*pickle.load(out))
                 except EOFError:
                     break
-                inner.add(text[1:], group)
             out.close()
             for text, group in inner.groups():
-                yield bytes([first]) + text, group
+                yield prefix + text, group
 
 
 def walk(node: Node, before: bytes) -> Iterator[tuple[bytes, tuple]]:

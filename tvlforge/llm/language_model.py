@@ -66,14 +66,14 @@ def encode_chunks(path: str) -> Callable:
     """A task that turns texts into chunks: a list of distinct words with their subword ids and training counts, and word numbers per document."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end_id = np.uint32(len(load(path)[1]) - 1)  # the end-of-text id, which no text encodes to
+        end_id = np.uint32(len(load(path, plain=True)[1]) - 1)  # the end-of-text id, which no text encodes to
         for part in slices(batches, limit=CHUNK_BYTES):
             words = Words(part.column("text"))
             numbers, values = pd.factorize(words.hashes())
             first = np.zeros(len(values), dtype=np.int64)
             first[numbers[::-1]] = np.arange(len(numbers))[::-1]
             own = [words.bytes[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
-            ids = [*encode_pieces([b" " + w for w in own], path), end_id.tobytes()]
+            ids = [*encode_pieces([b" " + w for w in own], path, plain=True), end_id.tobytes()]
             codes = np.insert(numbers, words.first[1:], len(own))
             sizes = np.diff(words.first) + 1
             held = np.array(part.column("held").to_pylist(), dtype=bool)
@@ -315,7 +315,7 @@ def train_on(model: Model, chunk: Chunk, turn: int) -> tuple[dict[str, np.ndarra
 
 def train(chunks: DataFrame, path: str, seed: int = 3) -> Model:
     """Fit the model on the chunks' training documents."""
-    begins = load(path)[1].copy()
+    begins = load(path, plain=True)[1].copy()
     n = len(begins)
 
     def unit_counts(row: dict) -> np.ndarray:

@@ -105,9 +105,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     )
     plan = plan.groupBy("mix_key").agg(F.sum("mix_copies").alias("mix_copies"), F.count(F.lit(1)).alias("mix_rows"))
     key = F.struct(F.col("doc_id"), F.col("source").cast("string").alias("source"), F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(*(F.col(c) for c in docs.columns), key.alias("mix_key")).join(plan.where("mix_copies > 0"), "mix_key")
-    # Rows repeated in full are alike: each takes the mean, rounded by chance.
+    rows = docs.select(F.struct("*").alias("row"), key.alias("mix_key"), F.monotonically_increasing_id().alias("place")).join(plan.where("mix_copies > 0"), "mix_key")
+    # Rows repeated in full are alike: each takes the mean, rounded by a hash of its place in the table, which a repeated task finds again.
+    chance = F.pmod(F.xxhash64(F.lit(seed), "place"), F.lit(1 << 30)) / (1 << 30)
     share = F.col("mix_copies") / F.col("mix_rows")
-    times = F.when(F.col("mix_rows") == 1, F.col("mix_copies")).otherwise(F.floor(share + F.rand(seed))).cast("int")
-    rows = rows.withColumn("mix_times", F.explode(F.array_repeat(F.lit(1), times)))
-    return rows.select(*docs.columns)
+    times = F.when(F.col("mix_rows") == 1, F.col("mix_copies")).otherwise(F.floor(share + chance)).cast("int")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(1), times))).select("row.*")

@@ -28,7 +28,9 @@ BANDS, ROWS = 32, 5
 LOW_BITS = 4
 #: Estimates miss the true similarity by less than this, about six standard deviations.
 SLACK = 0.2
-BLOCK = 1024
+#: A block of a hot bucket holds about this many bytes of shingle hashes and signatures, whatever the texts' length.
+BLOCK_BYTES = 4 << 20
+ROW_BYTES = 2048
 
 _DRAW = np.random.default_rng(2024)
 _TIMES = _DRAW.integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -199,7 +201,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     firsts = sketched.join(classes.select(F.col("class_id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id"])
     firsts = firsts.select("doc_id", "n_shingles", "packed", "bands").checkpoint()
 
-    entries = firsts.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    entries = firsts.select("doc_id", (8 * F.col("n_shingles") + ROW_BYTES).alias("bytes"), F.posexplode("bands").alias("band", "key"))
     shared = entries.groupBy("band", "key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("size")).where("size > 1")
     members = entries.join(shared, ["band", "key"]).checkpoint()
     ends = {s: firsts.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("packed").alias(f"packed_{s}")) for s in "ab"}
@@ -214,8 +216,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     apart = placed.groupBy("band", "key").agg(F.min_by("component_id", "doc_id").alias("main"), F.max("size").alias("n"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
     apart = apart.where("low < high and n > 2").select("band", "key", "main")
     open_rows = placed.join(apart, ["band", "key"]).withColumn("is_main", F.col("component_id") == F.col("main"))
-    counts = open_rows.groupBy("band", "key").agg(F.count_if(~F.col("is_main")).alias("rest"), F.count_if("is_main").alias("mains"))
-    counts = counts.select("band", "key", F.ceil(F.col("rest") / BLOCK).cast("int").alias("rests"), F.ceil(F.col("mains") / BLOCK).cast("int").alias("mains"))
+    blocks = lambda mine: F.ceil(F.coalesce(F.sum(F.when(mine, F.col("bytes"))), F.lit(0)) / BLOCK_BYTES).cast("int")
+    counts = open_rows.groupBy("band", "key").agg(blocks(~F.col("is_main")).alias("rests"), blocks(F.col("is_main")).alias("mains"))
     open_rows = open_rows.join(counts, ["band", "key"])
     block = F.when(F.col("is_main"), F.col("rests") + F.pmod(F.hash("doc_id"), "mains")).otherwise(F.pmod(F.hash("doc_id"), "rests"))
     others = F.sequence(F.lit(0), F.when(F.col("is_main"), F.col("rests")).otherwise(F.col("rests") + F.col("mains")) - 1)
@@ -238,4 +240,4 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One document of each group, with all its columns; documents without an id stay."""
     gone = near_duplicates(docs, shingle, percent).where("not kept").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == F.col("gone_id"), "left_anti")
+    return docs.alias("docs").join(gone.alias("gone"), F.col("docs.doc_id") == F.col("gone.gone_id"), "left_anti")

@@ -36,7 +36,7 @@ INDEX = "doc_id long, file_no int, file string, at long, size long, n_tokens lon
 #: Pieces that one call of the tokenizer takes.
 JOINED = 2000
 
-_CACHE: dict[str, tuple[Tokenizer, np.ndarray, dict[bytes, bytes]]] = {}
+_CACHE: dict[tuple[str, bool], tuple[Tokenizer, np.ndarray, dict[bytes, bytes]]] = {}
 
 
 def masked(data: bytes) -> int:
@@ -44,24 +44,24 @@ def masked(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def load(path: str) -> tuple[Tokenizer, np.ndarray, dict[bytes, bytes]]:
-    """The tokenizer, which ids begin with a space, and the pieces encoded so far, kept for the life of a worker."""
-    if path not in _CACHE:
+def load(path: str, plain: bool = False) -> tuple[Tokenizer, np.ndarray, dict[bytes, bytes]]:
+    """The tokenizer, for which special tokens written out in a text are ordinary text if ``plain``, which ids begin with a space, and the pieces encoded so far, kept for the life of a worker."""
+    if (path, plain) not in _CACHE:
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True  # special tokens written out in a text are ordinary text
+        tokenizer.encode_special_tokens = plain
         spaced = np.array([(tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(tokenizer.get_vocab_size())])
-        _CACHE[path] = (tokenizer, spaced, {})
-    return _CACHE[path]
+        _CACHE[path, plain] = (tokenizer, spaced, {})
+    return _CACHE[path, plain]
 
 
-def encode_pieces(pieces: list[bytes], path: str) -> list[bytes]:
+def encode_pieces(pieces: list[bytes], path: str, plain: bool = False) -> list[bytes]:
     """The token ids of each piece as 32-bit numbers; those a worker has met before come from its cache.
 
     A piece whose only space comes first, and which ends in a visible ASCII character, can be
     encoded in one text with others like it: its ids are those from one beginning with a space
     to the next.
     """
-    tokenizer, spaced, known = load(path)
+    tokenizer, spaced, known = load(path, plain)
     found = [known.get(p) for p in pieces]
     new = [i for i, x in enumerate(found) if x is None]
     plain, other = [], []
