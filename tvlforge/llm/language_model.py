@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tvlforge.llm.labelled import held_out
@@ -31,7 +31,8 @@ from tvlforge.llm.words import Words, slices
 from tvlforge.session import shared_dir
 
 CHUNK_BYTES = 2 << 20
-END_WORD = b" "  # no word has a space
+#: Stands for the end mark among the words' hashes.
+END_WORD = 0
 #: Groups, and classes in each.  The second half of the groups begins words.
 GROUPS, SLOTS = 32, 16
 KINDS = GROUPS * SLOTS
@@ -45,12 +46,15 @@ ROUNDS = 2
 #: Windows scored together, and in one training step.
 BATCH, STEP = 192, 48
 RATE = 0.03
-SUM_PARTS = 16
+#: Numbers in a piece of a sum.
+PIECE = 2048
+#: A word with more than one in ``COMMON`` of all training words is common, so there are fewer common words than this.
+COMMON = 1 << 20
 #: Weight of a word's share of the training words in the model's prediction; the rest is the attention model's.
 COUNTED = 0.3
 
-CHUNK = "chunk long, doc_ids array<long>, held array<boolean>, sizes binary, words array<binary>, counts array<long>, codes binary, units binary, unit_sizes binary"
-RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, new_words long"
+CHUNK = "chunk long, doc_ids array<long>, held array<boolean>, sizes binary, words array<long>, counts array<long>, codes binary, units binary, unit_sizes binary"
+RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double"
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -63,7 +67,7 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 def encode_chunks(path: str) -> Callable:
-    """A task that turns texts into chunks: a list of distinct words with their subword ids and training counts, and word numbers per document."""
+    """A task that turns texts into chunks: hashes of the distinct words with their subword ids and training counts, and word numbers per document."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end_id = np.uint32(len(load(path, plain=True)[1]) - 1)  # the end-of-text id, which no text encodes to
@@ -79,10 +83,10 @@ def encode_chunks(path: str) -> Callable:
             held = np.array(part.column("held").to_pylist(), dtype=bool)
             counts = np.bincount(codes[np.repeat(~held, sizes)], minlength=len(ids))
             row = [
-                [uuid.uuid4().int >> 65], [part.column("doc_id").to_pylist()], [held.tolist()], [pack(sizes)], [[*own, END_WORD]], [counts.tolist()],
+                [uuid.uuid4().int >> 65], [part.column("doc_id").to_pylist()], [held.tolist()], [pack(sizes)], [[*values.view(np.int64).tolist(), END_WORD]], [counts.tolist()],
                 [pack(codes)], [pack(np.frombuffer(b"".join(ids), dtype="<u4"))], [pack(np.array([len(i) // 4 for i in ids]))],
             ]
-            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, kinds, strict=True)], [c.split()[0] for c in CHUNK.split(", ")])
 
     return run
@@ -123,7 +127,7 @@ class Model:
 
 
 def sums(chunks: DataFrame, columns: list[str], term: Callable[[dict], np.ndarray]) -> np.ndarray:
-    """The sum of ``term`` over all chunks: in each task, then in a few tasks, then here."""
+    """The sum of ``term`` over all chunks: in each task, then piece by piece over the tasks."""
 
     def local(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -132,15 +136,20 @@ def sums(chunks: DataFrame, columns: list[str], term: Callable[[dict], np.ndarra
                 part = term(batch.slice(i, 1).to_pylist()[0])
                 total = part if total is None else total + part
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+            pieces = [total[i : i + PIECE].tobytes() for i in range(0, len(total), PIECE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int64()), pa.array(pieces, pa.binary())], ["piece", "total"])
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.frombuffer(x) for b in batches for x in b.column("total").to_pylist()]
-        if parts:
-            yield pa.RecordBatch.from_arrays([pa.array([sum(parts).tobytes()], pa.binary())], ["total"])
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, part in zip(batch.column("piece").to_pylist(), batch.column("total"), strict=True):
+                found[piece] = found.get(piece, 0) + np.frombuffer(part.as_buffer())
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([x.tobytes() for x in found.values()], pa.binary())], ["piece", "total"])
 
-    rows = chunks.select(*columns).mapInArrow(local, "total binary").repartition(SUM_PARTS).mapInArrow(merge, "total binary")
-    return sum(np.frombuffer(r[0]) for r in rows.collect())
+    kind = "piece long, total binary"
+    rows = chunks.select(*columns).mapInArrow(local, kind).repartition("piece").mapInArrow(merge, kind).collect()
+    return np.concatenate([np.frombuffer(r.total) for r in sorted(rows)]) if rows else np.float64(0)
 
 
 def subword_classes(counts: np.ndarray, begins: np.ndarray) -> Model:
@@ -367,17 +376,24 @@ def score_texts(docs: DataFrame, tokenizer: str, folds: int = 7, fold: int = 2)
     chunks = spark.read.schema(CHUNK).parquet(where)
     model = train(chunks, tokenizer)
 
-    train_tokens = chunks.select(F.coalesce(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()[0]
-    # A word has one row for each chunk that holds it, so no word has more than a small share of the rows.
-    entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "entry"))
-    same = Window.partitionBy("entry.words")
-    known = entries.select(F.col("chunk").alias("of"), "code", F.sum("entry.counts").over(same).alias("c"), (F.min("chunk").over(same) == F.col("chunk")).alias("new")).where("c > 0")
+    entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "entry")).select("chunk", "code", "entry.*")
+    entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("c")).where("c > 0").write.parquet(f"{where}-totals")
+    totals = spark.read.schema("word long, c long").parquet(f"{where}-totals")
+    distinct, train_tokens = totals.select(F.count("*"), F.coalesce(F.sum("c"), F.lit(0))).first()
+    # Common words are looked up in each chunk; only the others, each in few chunks, travel as rows.
+    is_common = F.col("c") > train_tokens / COMMON
+    common = totals.where(is_common)
+    sorted_words, sorted_counts = (x.to_numpy() for x in common.toArrow().sort_by("word").columns)
+    rare = entries.join(F.broadcast(common), F.col("words") == F.col("word"), "left_anti")
+    known = rare.join(totals.where(~is_common), F.col("words") == F.col("word")).select(F.col("chunk").alias("of"), "code", "c")
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         out = []
         for row in texts.to_pylist():
             chunk = Chunk.read(row)
-            c = np.zeros(chunk.codes.max() + 1)
+            words = np.array(row["words"])
+            place = np.searchsorted(sorted_words, words)
+            c = np.where(np.append(sorted_words, END_WORD)[place] == words, np.append(sorted_counts, 0)[place], 0).astype(float)
             c[known.column("code").to_numpy()] = known.column("c").to_numpy()
             doc = np.repeat(np.arange(len(chunk.sizes)), chunk.sizes)
             n_known = np.bincount(doc, c[chunk.codes] > 0, len(chunk.sizes)).astype(int)
@@ -385,15 +401,13 @@ def score_texts(docs: DataFrame, tokenizer: str, folds: int = 7, fold: int = 2)
             counted = np.where(c > 0, np.log(COUNTED * np.maximum(c, 1) / max(1, train_tokens)), -np.inf)[chunk.codes]
             both = np.logaddexp(counted, np.log(1 - COUNTED) + word_probability(model, chunk))
             score = np.bincount(doc, both / np.log(10), len(chunk.sizes))
-            new_words = [sum(known.column("new").to_pylist()), *[0] * (len(chunk.sizes) - 1)]
-            columns = [row["doc_ids"], chunk.held, chunk.sizes, n_known, logs, score, new_words]
-            kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()]
+            columns = [row["doc_ids"], chunk.held, chunk.sizes, n_known, logs, score]
+            kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
             out.append(pa.table([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], names=[c.split()[0] for c in RESULT.split(", ")]))
         return pa.concat_tables(out) if out else pa.table({c.split()[0]: [] for c in RESULT.split(", ")})
 
-    texts = chunks.select("chunk", "doc_ids", "held", "codes", "sizes", "units", "unit_sizes")
+    texts = chunks.select("chunk", "doc_ids", "held", "words", "codes", "sizes", "units", "unit_sizes")
     texts.groupBy("chunk").cogroup(known.groupBy("of")).applyInArrow(score, RESULT).write.parquet(f"{where}-scored")
     scored = spark.read.schema(RESULT).parquet(f"{where}-scored")
-    distinct = scored.agg(F.coalesce(F.sum("new_words"), F.lit(0))).first()[0]
     base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(train_tokens + distinct + 1)))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
