@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tvlforge.operators import holders as H
 from tvlforge.operators import monitoring as M
 from tvlforge.operators import prices as P
+from tvlforge.operators import validation
 from tvlforge.operators import valuation as V
 from tvlforge.plans.common import feeds, inputs
 from tvlforge.plans.reference import HOLDERS, POOL_ENTRIES, PRICE_QUOTES, SCALED_VALUE, TVL_VALUES, UTXO_AMOUNTS, with_steps
@@ -330,3 +331,15 @@ SELECT kind, series, response_id, fetched_at, value, previous_value,
        CASE WHEN previous_value <> 0 THEN 100 * (value::DOUBLE - previous_value::DOUBLE) / abs(previous_value::DOUBLE) END AS change_pct
 FROM pairs WHERE abs(value - previous_value) + abs(value - previous_value) > abs(previous_value)
 """
+
+
+def feed_value_validation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Values of every feed per day, and how many are missing, malformed, negative or too large to store.
+
+    The ``faulty_values`` report of the warehouse has each of them with its source record.
+    """
+    i = inputs(spark, data_dir)
+    wh = warehouse or run_warehouse(spark, "feed_value_validation")
+    checked = validation.checked_values(feeds(i), i.lending_rates, i.pool_values).checkpoint()
+    wh.save_report("faulty_values", validation.faulty_values(checked))
+    return validation.daily_fault_counts(checked)

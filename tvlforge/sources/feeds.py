@@ -39,7 +39,7 @@ def _all(items: Column, pred: Callable[[Column], Column]) -> Column:
     return F.coalesce(F.forall(items, pred), F.lit(False))
 
 
-def _is_number(v: Column) -> Column:
+def is_number(v: Column) -> Column:
     t = F.schema_of_variant(v)
     return F.coalesce(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit(False))
 
@@ -105,7 +105,7 @@ def price_quotes(price_responses: DataFrame) -> DataFrame:
         "response_id",
         "fetched_at",
         "coin_id",
-        F.when(_is_number(usd), F.try_variant_get(usd, "$", "decimal(20,8)")).cast(MONEY).alias("price_usd"),
+        F.when(is_number(usd), F.try_variant_get(usd, "$", "decimal(20,8)")).cast(MONEY).alias("price_usd"),
     ).distinct()
 
 
