@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tvlforge.functions.numbers import let
 from tvlforge.session import shared_dir
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -26,6 +27,23 @@ SAMPLE_STRINGS = 4_000
 LEAST_ODDS = 12.0
 LEAST_EACH = 0.5
 CODES = 128
+#: Numbers summed in one go; time per match stays about level up to the square of this many matches in a text.
+BLOCK = 256
+
+
+def short_totals(numbers: Column) -> Column:
+    """For each number the sum of those before it.  Every step copies the list so far, so lists must be short."""
+    empty = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("before"))
+    step = lambda a, n: F.struct((a["sum"] + n).alias("sum"), F.concat(a["before"], F.array(a["sum"])).alias("before"))
+    return F.aggregate(numbers, empty, step, lambda a: a["before"])
+
+
+def running_totals(numbers: Column) -> Column:
+    """For each number the sum of those before it: within blocks of ``BLOCK``, plus what the earlier blocks hold."""
+    total = lambda block: F.aggregate(block, F.lit(0), lambda a, n: a + n)
+    starts = lambda v: F.filter(F.sequence(F.lit(1), F.size(v) + 1, F.lit(BLOCK)), lambda i: i <= F.size(v))
+    blocks = let(numbers, lambda v: F.transform(starts(v), lambda i: F.slice(v, i, F.lit(BLOCK))))
+    return let(blocks, lambda b: F.flatten(F.zip_with(b, short_totals(F.transform(b, total)), lambda x, low: F.transform(short_totals(x), lambda n: n + low))))
 
 
 def spans(text: Column, pattern: str, matches: Column, good: Column) -> Column:
@@ -35,17 +53,36 @@ def spans(text: Column, pattern: str, matches: Column, good: Column) -> Column:
     """
     gaps = F.split(text, pattern, -1)
     steps = F.arrays_zip(F.transform(F.slice(gaps, 1, F.size(matches)), F.length).alias("gap"), F.transform(matches, F.length).alias("size"), good.alias("good"))
-    none = F.array().cast("array<struct<start: int, end: int>>")
-    start = lambda a, s: a["at"] + s["gap"]
-    return F.aggregate(
-        steps, F.struct(F.lit(0).alias("at"), none.alias("found")),
-        lambda a, s: F.struct(
-            (start(a, s) + s["size"]).alias("at"),
-            F.when(s["good"], F.concat(a["found"], F.array(F.struct(start(a, s).alias("start"), (start(a, s) + s["size"]).alias("end"))))).otherwise(a["found"]).alias("found"),
-        ),
-        lambda a: a["found"],
+
+    def placed(s: Column) -> Column:
+        before = running_totals(F.transform(s, lambda m: m["gap"] + m["size"]))
+        start = lambda m, low: low + m["gap"]
+        return F.zip_with(s, before, lambda m, low: F.struct(m["good"].alias("good"), start(m, low).alias("start"), (start(m, low) + m["size"]).alias("end")))
+
+    return F.transform(F.filter(let(steps, placed), lambda m: m["good"]), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
+
+
+def apart(random: Column, base: Column) -> Column:
+    """The ``random`` spans, in order and disjoint, that overlap no ``base`` span.
+
+    All edges are sorted once.  A span is free if as many base spans end before it as begin before its end.
+    """
+    edge = lambda at, rank, begins, ends: F.struct(at.alias("at"), F.lit(rank).alias("rank"), F.lit(begins).alias("begins"), F.lit(ends).alias("ends"))
+    edges = F.concat(
+        F.transform(base, lambda s: edge(s["end"], 0, 0, 1)), F.transform(random, lambda s: edge(s["start"], 1, 0, 0)),
+        F.transform(random, lambda s: edge(s["end"], 1, 0, 0)), F.transform(base, lambda s: edge(s["start"], 2, 1, 0)),
     )
 
+    def counted(e: Column) -> Column:
+        zipped = F.arrays_zip(
+            F.transform(e, lambda x: x["rank"]).alias("rank"), running_totals(F.transform(e, lambda x: x["begins"])).alias("begun"),
+            running_totals(F.transform(e, lambda x: x["ends"])).alias("ended"),
+        )
+        return F.filter(zipped, lambda x: x["rank"] == 1)
+
+    free = lambda c: F.filter(random, lambda _, i: F.get(c, i * 2 + 1)["begun"] == F.get(c, i * 2)["ended"])
+    return let(let(F.sort_array(edges), counted), free)
+
 
 def sample_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_strings: int = SAMPLE_STRINGS) -> DataFrame:
     """Labelled training rows ``value, random``: words of some documents, and random strings in three common alphabets.
@@ -116,8 +153,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     rows = rows.select("doc_id", *(v.alias(k) for k, v in found.items()))
     tagged = lambda k, i: F.transform(k, lambda s: F.struct(s["start"].alias("start"), F.lit(i).alias("rank"), s["end"].alias("end"), F.lit(k).alias("kind")))
     rows = rows.withColumn("base", F.array_sort(F.concat(*(tagged(k, i) for i, k in enumerate(good)))))
-    apart = F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    rows = rows.withColumn("random", apart)
+    rows = rows.withColumn("random", F.when(F.size("random") > 0, apart(F.col("random"), F.col("base"))).otherwise(none))
     joined = lambda a: F.array_join(F.transform(a, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     size = lambda k: F.size(k).cast("long").alias(f"n_{k}")
     return rows.select(
