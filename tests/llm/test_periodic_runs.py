@@ -65,3 +65,12 @@ def test_texts_and_digests(spark):
         assert d.runs_sha256 == hashlib.sha256("".join(f"{s},{n},{p}\n" for s, n, p in want).encode()).hexdigest()
         assert d.collapsed_sha256 == hashlib.sha256(text.encode()).hexdigest()
     assert run_digests(documents(spark, [])).count() == 0
+
+
+def test_runs_end_with_their_text(spark):
+    # Each text would go on with a single character if it went on at all; between them, they try every one.
+    last = [chr(i) if chr(i).isprintable() and chr(i) != " " else "z" for i in range(1, 128)]
+    docs = documents(spark, [" ".join([c, "bb", "cc"] * 4) for c in last]).coalesce(1)
+    for r in periodic_runs(docs).collect():
+        assert [tuple(x) for x in r.runs] == [(0, 12, 3)]
+        assert r.collapsed == f"{last[r.doc_id]} bb cc"

@@ -105,7 +105,7 @@ def find_runs(x: np.ndarray, longest: int) -> list[tuple[int, int, int]]:
     """``(start, length, period)`` of all runs in a sequence of word hashes, in order of start and period.
 
     ``longest`` bounds the length of a run.  Hashes stand for words, so two different words count as
-    equal only if 64 bits collide.
+    equal only if their hashes collide.
     """
     runs = [r for p in range(1, FIRST_SCALE) for r in short_period_runs(x, p)]
     h, size = mix(x), 1
@@ -150,7 +150,8 @@ def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x = np.empty(len(words) + len(counts), dtype=np.uint64)
         is_word = np.ones(len(x), dtype=bool)
         is_word[marks] = False
-        x[is_word], x[marks] = words.hashes(), mix(np.arange(len(counts), dtype=np.uint64) + _ODD)
+        # Words get odd numbers and marks even ones: a mark that equalled a word would let a run pass into the next text.
+        x[is_word], x[marks] = words.hashes() | np.uint64(1), 2 * np.arange(len(counts), dtype=np.uint64)
         found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
         for start, length, period in find_runs(x, int(counts.max())):
             doc = int(np.searchsorted(marks, start, side="right")) - 1
