@@ -94,7 +94,9 @@ def piece_starts(data: np.ndarray, offset: np.ndarray) -> np.ndarray:
     last, second, third = data[at - 1], data[at - 2], data[at - 3]
     ascii_ok = (last > 32) & (last < 127)
     wide = (last > 127) & (second != 0xC2) & ~((third >= 0xE1) & (third <= 0xE3))
-    return np.union1d(at[ascii_ok | wide], offset)
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[at[ascii_ok | wide]] = cut[offset] = True
+    return np.flatnonzero(cut)
 
 
 def encode(texts: list[bytes], path: str) -> tuple[np.ndarray, np.ndarray]:
