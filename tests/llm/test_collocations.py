@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from tests.llm.corpus import documents, odd_texts
-from tvlforge.llm.collocations import SCORE, collocations
+from tvlforge.llm.collocations import SCORE, TABLE_BITS, collocations, count_pairs, count_triples, cut_suffixes, frequent_grams
 
 
 def expected(rows: list[tuple[str, str | None]], least: int, absorbed: int, top: int) -> list[tuple]:
@@ -48,3 +50,15 @@ def test_scores_beyond_64_bits_and_empty_tables(spark):
     assert score.first()[0] == 1000 * 3 * 10**10 * 5 * 10**13 // (4 * 10**10 * 7 * 10**10)
     assert collocations(documents(spark, [])).count() == 0
     assert collocations(documents(spark, [None, "", "."])).count() == 0
+
+
+def test_rare_triples_of_frequent_pairs_stay_behind(spark):
+    texts = ["aa bb", "bb cc"] * 5 + ["aa bb cc"] + ["dd ee ff gg"] * 5 + ["dd ee ff"]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
+    pairs = frequent_grams(docs, count_pairs(np.full(1 << (TABLE_BITS - 6), ~np.uint64(0))), 5)
+    triples = frequent_grams(docs, count_triples(pairs), 5)
+    sent = docs.mapInArrow(cut_suffixes(pairs, triples, 5), "lang string, phrase string, n long")
+    counts: Counter = Counter()
+    for r in sent.collect():
+        counts[r.phrase] += r.n
+    assert counts == {"aa bb": 6, "bb cc": 6, "dd ee": 6, "ee ff": 6, "ff gg": 5, "dd ee ff gg": 5, "dd ee ff": 1, "ee ff gg": 5}

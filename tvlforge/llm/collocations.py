@@ -1,8 +1,8 @@
 """Frequent phrases by multikey quicksort of suffixes, scored by how tightly their words belong together.
 
-A phrase can only be frequent when its words and word pairs are.  Two counting passes find
-those and leave a table of hash bits, which lets the third pass send only suffixes that can
-matter, cut at the first pair that can't.  Equal suffixes are summed, then routed by their
+A phrase can only be frequent when its words, word pairs and triples are.  Three counting passes
+find those, each with the help of the one before, and leave tables of hash bits, which let the last
+pass send only suffixes that can matter, cut at the first triple that can't.  Equal suffixes are summed, then routed by their
 three leading words, so a task holds every suffix of the phrases it counts.  There a
 three-way quicksort by one word after another puts equal phrases into one partition: its
 size is the phrase's count, and a partition below the wanted count is abandoned.
@@ -29,10 +29,10 @@ TOP = 2000
 ABSORBED = 100
 #: Products of counts can pass 64 bits, but not 38 digits.
 SCORE = "cast(1000 * a as decimal(20)) * cast(n as decimal(18)) div (cast(l as decimal(19)) * cast(r as decimal(19)))"
-#: Bits of the tables that tell which words and pairs may be frequent: 8 MB each, whatever the corpus.
+#: Bits of the tables that tell which words, pairs and triples may be frequent: 8 MB each, whatever the corpus.
 TABLE_BITS = 26
-#: Bits of a hashed pair that are counted: enough to tell pairs apart, few enough to shuffle cheaply.
-PAIR_BITS = 40
+#: Bits of a hashed pair or triple that are counted: enough to tell them apart, few enough to shuffle cheaply.
+GRAM_BITS = 40
 #: Suffixes that are sorted at once, more only if one leading triple has more.
 SORT_ROWS = 500_000
 
@@ -58,6 +58,13 @@ class Suffixes:
     def pair_keys(self) -> np.ndarray:
         return mix(self.key[:-1] * _ODD + self.key[1:])
 
+    def frequent_pairs(self, pair_table: np.ndarray) -> np.ndarray:
+        """For each word, whether it may start a frequent pair."""
+        return np.append(self.joined & may_hold(pair_table, self.pair_keys()), False)
+
+    def triple_keys(self) -> np.ndarray:
+        return mix(self.pair_keys()[:-1] * _ODD + self.key[2:])
+
 
 def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     slot = keys >> np.uint64(64 - TABLE_BITS)
@@ -90,21 +97,44 @@ def word_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array((Suffixes(part).key >> np.uint64(64 - TABLE_BITS)).view(np.int64))], ["slot"])
 
 
+def gram_counts(keys: np.ndarray) -> pa.RecordBatch:
+    """``gram, n``: how often each hash occurs, by its leading bits."""
+    grams, n = np.unique(keys >> np.uint64(64 - GRAM_BITS), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n, pa.int64())], ["gram", "n"])
+
+
 def count_pairs(word_table: np.ndarray) -> Callable:
-    """A task that counts pairs of possibly frequent words by the leading bits of their hashes: ``pair, n``."""
+    """A task that counts pairs of possibly frequent words."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             s = Suffixes(part)
             good = may_hold(word_table, s.key)
-            pairs, n = np.unique(s.pair_keys()[s.joined & good[1:] & good[:-1]] >> np.uint64(64 - PAIR_BITS), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n, pa.int64())], ["pair", "n"])
+            yield gram_counts(s.pair_keys()[s.joined & good[1:] & good[:-1]])
+
+    return run
+
+
+def count_triples(pair_table: np.ndarray) -> Callable:
+    """A task that counts triples of possibly frequent pairs."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            s = Suffixes(part)
+            good = s.frequent_pairs(pair_table)
+            yield gram_counts(s.triple_keys()[good[:-2] & good[1:-1]])
 
     return run
 
 
-def cut_suffixes(pair_table: np.ndarray, longest: int) -> Callable:
-    """A task that sums equal suffixes of up to ``longest`` words, cut at the first pair that can't be frequent.
+def frequent_grams(texts: DataFrame, count: Callable, least: int) -> np.ndarray:
+    """The table of the pairs or triples that ``count`` finds at least ``least`` times."""
+    grams = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return bit_table(grams.where(F.col("n") >= least).select(F.shiftright("gram", GRAM_BITS - TABLE_BITS).alias("slot")))
+
+
+def cut_suffixes(pair_table: np.ndarray, triple_table: np.ndarray, longest: int) -> Callable:
+    """A task that sums equal suffixes of up to ``longest`` words, cut at the first pair or triple that can't be frequent.
 
     Gives ``lang, phrase, n``: every pair, and every suffix of three words or more.
     """
@@ -113,10 +143,10 @@ def cut_suffixes(pair_table: np.ndarray, longest: int) -> Callable:
         for part in slices(batches):
             s = Suffixes(part)
             pairs = s.pair_keys()
-            good = np.append(s.joined & may_hold(pair_table, pairs), False)
-            ends = np.flatnonzero(~good)
+            good = s.frequent_pairs(pair_table)
+            ends = np.flatnonzero(~np.append(good[:-2] & good[1:-1] & may_hold(triple_table, s.triple_keys()), False))
             at = np.flatnonzero(good)
-            size = np.minimum(ends[np.searchsorted(ends, at)] - at + 1, longest)
+            size = np.minimum(ends[np.searchsorted(ends, at)] - at + 2, longest)
             key = pairs[at]
             for j in range(2, longest):
                 more = size > j
@@ -201,9 +231,9 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
     words = texts.mapInArrow(count_words, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     words = words.where((F.col("n") >= least) | F.col("phrase").isNull()).checkpoint()
     word_table = bit_table(words.where("phrase is not null").select("lang", F.col("phrase").alias("text")).mapInArrow(word_slots, "slot long"))
-    pairs = texts.mapInArrow(count_pairs(word_table), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    pair_table = bit_table(pairs.where(F.col("n") >= least).select(F.shiftright("pair", PAIR_BITS - TABLE_BITS).alias("slot")))
-    suffixes = texts.mapInArrow(cut_suffixes(pair_table, longest), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    pair_table = frequent_grams(texts, count_pairs(word_table), least)
+    triple_table = frequent_grams(texts, count_triples(pair_table), least)
+    suffixes = texts.mapInArrow(cut_suffixes(pair_table, triple_table, longest), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     # A pair's sum is its count already.
     useful = suffixes.where((F.size(F.split("phrase", " ")) > 2) | (F.col("n") >= least))
     lead = F.xxhash64("lang", F.substring_index("phrase", " ", 3)).alias("lead")
