@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -83,3 +84,15 @@ def test_blocks_link_on_full_hashes_only():
     rows = {"doc_id": [1, 2, 3, 4], "component_id": [1, 1, 3, 3], "n_shingles": [10] * 4, "block": [0, 0, 1, 1], "one": [0] * 4, "two": [1] * 4}
     table = pa.table(rows | {"packed": [bytes(80)] * 4, "shingles": [s.tobytes() for s in sets]})
     assert near_dedup.across(80)(table).to_pylist() == [{"a": 2, "b": 4}]
+
+
+def test_a_task_holds_little_more_than_its_batch():
+    text = " ".join(words(random.Random(4), 2000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(450)), "text": [f"{i} {text}" for i in range(450)]})
+    run = near_dedup.sketch(5)
+    list(run([batch.slice(0, 1)]))
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in run([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 450 and batch.nbytes > 4 << 20 and peak < 24 << 20, peak

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -41,3 +44,9 @@ def test_damage_is_noticed_and_empty_tables_work(spark, path, tmp_path):
     for i in range(len(record)):
         with pytest.raises(ValueError):
             unframe(record[:i] + bytes([record[i] ^ 1]) + record[i + 1 :])
+
+
+def test_encoding_starts_no_threads(path):
+    script = "import os, sys; from tvlforge.llm.records import encode, load; load(sys.argv[1]); n = len(os.listdir('/proc/self/task')); encode([b'some words', b'and more'], sys.argv[1]); print(len(os.listdir('/proc/self/task')) - n)"
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    assert subprocess.run([sys.executable, "-c", script, path], env=env | {"PYTHONPATH": str(Path(__file__).parents[2])}, capture_output=True, text=True, check=True).stdout.strip() == "0"

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tvlforge.llm.words import NOT_ALNUM, Words, grams, slices
+from tvlforge.llm.words import NOT_ALNUM, SMALL_SLICE_BYTES, Words, grams, slices
 from tvlforge.session import shared_dir
 
 WINDOW = 10
@@ -69,7 +69,7 @@ def find_seeds(filter_bits: bytes | None, lengths: list[int], window: int, gram:
         def found(g: np.ndarray) -> np.ndarray:
             return np.ones(len(g), dtype=bool) if table is None else table[g >> np.uint64(64 - FILTER_BITS)]
 
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             words = Words(part.column("text"), NOT_ALNUM)
             counts = np.diff(words.first)
             if table is None:  # items: a short one is a single run of all its words

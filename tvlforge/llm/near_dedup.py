@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tvlforge.llm.words import Words, grams, slices
+from tvlforge.llm.words import SMALL_SLICE_BYTES, Words, grams, slices
 from tvlforge.session import shared_dir
 
 SHINGLE = 5
@@ -59,7 +59,7 @@ def sketch(k: int) -> Callable:
     """A task that describes each text by its shingle count, a digest of the set, packed low bits and band keys."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             sizes, digests, packed, keys = [], [], [], []
             for s in shingle_sets(part.column("text"), k):
                 sizes.append(len(s))
@@ -135,7 +135,7 @@ def known_sets(docs: DataFrame, ids: DataFrame, k: int) -> DataFrame:
     """``doc_id, shingles`` of the documents in ``ids``: sorted 64-bit hashes."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             found = [s.tobytes() for s in shingle_sets(part.column("text"), k)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
@@ -146,7 +146,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFram
     """The pairs ``a, b`` whose full shingle sets reach the similarity."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches, "x", SMALL_SLICE_BYTES):
             good = []
             for x, y in zip(b.column("x").to_pylist(), b.column("y").to_pylist(), strict=True):
                 s, t = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tvlforge.llm.labelled import SAMPLE_ROWS, held_out, training_texts
-from tvlforge.llm.words import Words, grams, raw, slices
+from tvlforge.llm.words import SMALL_SLICE_BYTES, Words, grams, raw, slices
 from tvlforge.session import shared_dir
 
 FEATURES = 192
@@ -113,7 +113,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int =
     shared_dir(docs.sparkSession)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             x = statistics(raw(part.column("text")))
             yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(x.tolist(), pa.list_(pa.float64()))], ["label", "x"])
 
@@ -157,7 +157,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, name: str = "scor
         return docs.withColumn(name, F.lit(1.0))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             scores = pa.array(model.score(raw(part.column("text"))), pa.float64())
             yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, name])
 

@@ -47,6 +47,8 @@ def masked(data: bytes) -> int:
 def load(path: str, plain: bool = False) -> tuple[Tokenizer, np.ndarray, dict[bytes, bytes]]:
     """The tokenizer, for which special tokens written out in a text are ordinary text if ``plain``, which ids begin with a space, and the pieces encoded so far, kept for the life of a worker."""
     if (path, plain) not in _CACHE:
+        # A task has one core; threads of the tokenizer's own would only hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = plain
         spaced = np.array([(tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(tokenizer.get_vocab_size())])

@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+#: For steps that need many arrays for each byte of text, so that they hold tens of megabytes less.
+SMALL_SLICE_BYTES = 1 << 20
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Every ASCII character but digits and lower-case letters (texts are lower-cased first).
 NOT_ALNUM = np.array([b < 128 and not chr(b).isdigit() and not "a" <= chr(b) <= "z" for b in range(256)])
@@ -23,7 +25,10 @@ _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [(1 << 64) - 1], dtype
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a slice holds about ``limit`` bytes of text, or one longer text."""
+    """Cut batches so that a slice holds about ``limit`` bytes of text, or one longer text.
+
+    Memory of finished batches goes back to the system, since a worker lives on for the tasks of later steps.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -32,6 +37,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()
 
 
 def raw(texts: pa.Array) -> list[bytes]:
