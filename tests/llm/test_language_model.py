@@ -109,3 +109,13 @@ def test_gradients_match_differences(path, monkeypatch):
         down = loss()
         w[place] += 1e-5
         assert math.isclose((up - down) / 2e-5, g[place], rel_tol=1e-2, abs_tol=1e-7), k
+
+
+def test_chunks_travel_with_small_word_places(path):
+    _, row = chunk_of([" ".join(f"word{i}" for i in range(5000))], path)
+    common = np.sort(np.array(row["words"])[::2])
+    batch = pa.RecordBatch.from_pydict({"chunk": [1], "words": pa.array([row["words"]], pa.list_(pa.int64()))})
+    out = next(iter(lm.word_places(common)([batch])))
+    places = lm.unpack(out.column("places")[0].as_py())
+    assert out.schema.names == ["chunk", "places"] and (np.append(common, 0)[places] == np.where(np.arange(5001) % 2, 0, row["words"])).all()
+    assert len(out.column("places")[0].as_py()) < 3 * len(row["words"])

@@ -290,10 +290,11 @@ def gradients(model: Model, x: np.ndarray, valid: np.ndarray, kind: np.ndarray,
     dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
     de = dk @ w["key"].T + dv @ w["value"].T
     de[:, CONTEXT:] += dq @ w["query"].T
-    embed = np.zeros_like(w["embed"])
-    np.add.at(embed, x.ravel(), de.reshape(-1, WIDTH))
+    cells = x.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    embed = np.zeros(INPUTS * WIDTH, np.float32)
+    np.add.at(embed, cells.ravel(), de.ravel())  # much faster with single numbers than with rows
     return {
-        "embed": embed, "query": flat(e[:, CONTEXT:]).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv),
+        "embed": embed.reshape(INPUTS, WIDTH), "query": flat(e[:, CONTEXT:]).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv),
         "near": np.bincount(_BACK.ravel(), ds.sum(0).ravel(), CONTEXT + SPAN).astype(np.float32), "out": flat(h).T @ dz, "slots": slots,
     }
 
@@ -360,6 +361,24 @@ def train(chunks: DataFrame, path: str, seed: int = 3) -> Model:
     return model
 
 
+def word_places(common: np.ndarray) -> Callable:
+    """A task that gives, instead of the hash of each word of a chunk, its place among the sorted common words, past the last for others.
+
+    Places compress well, and hashes don't.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for words in (w.values.to_numpy() for w in batch.column("words")):
+                place = np.searchsorted(common, words)
+                found.append(pack(np.where(np.append(common, END_WORD)[place] == words, place, len(common))))
+            kept = [c for c in batch.schema.names if c != "words"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found, pa.binary())], [*kept, "places"])
+
+    return run
+
+
 def score_texts(docs: DataFrame, tokenizer: str, folds: int = 7, fold: int = 2) -> DataFrame:
     """One row per document row: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
@@ -391,9 +410,7 @@ def score_texts(docs: DataFrame, tokenizer: str, folds: int = 7, fold: int = 2)
         out = []
         for row in texts.to_pylist():
             chunk = Chunk.read(row)
-            words = np.array(row["words"])
-            place = np.searchsorted(sorted_words, words)
-            c = np.where(np.append(sorted_words, END_WORD)[place] == words, np.append(sorted_counts, 0)[place], 0).astype(float)
+            c = np.append(sorted_counts, 0)[unpack(row["places"])].astype(float)
             c[known.column("code").to_numpy()] = known.column("c").to_numpy()
             doc = np.repeat(np.arange(len(chunk.sizes)), chunk.sizes)
             n_known = np.bincount(doc, c[chunk.codes] > 0, len(chunk.sizes)).astype(int)
@@ -406,7 +423,8 @@ def score_texts(docs: DataFrame, tokenizer: str, folds: int = 7, fold: int = 2)
             out.append(pa.table([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], names=[c.split()[0] for c in RESULT.split(", ")]))
         return pa.concat_tables(out) if out else pa.table({c.split()[0]: [] for c in RESULT.split(", ")})
 
-    texts = chunks.select("chunk", "doc_ids", "held", "words", "codes", "sizes", "units", "unit_sizes")
+    texts = chunks.select("chunk", "doc_ids", "held", "codes", "sizes", "units", "unit_sizes", "words")
+    texts = texts.mapInArrow(word_places(sorted_words), "chunk long, doc_ids array<long>, held array<boolean>, codes binary, sizes binary, units binary, unit_sizes binary, places binary")
     texts.groupBy("chunk").cogroup(known.groupBy("of")).applyInArrow(score, RESULT).write.parquet(f"{where}-scored")
     scored = spark.read.schema(RESULT).parquet(f"{where}-scored")
     base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(train_tokens + distinct + 1)))
