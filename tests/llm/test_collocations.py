@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.corpus import documents, odd_texts
 from tvlforge.llm.collocations import SCORE, TABLE_BITS, collocations, count_pairs, count_triples, cut_suffixes, frequent_grams
@@ -62,3 +63,10 @@ def test_rare_triples_of_frequent_pairs_stay_behind(spark):
     for r in sent.collect():
         counts[r.phrase] += r.n
     assert counts == {"aa bb": 6, "bb cc": 6, "dd ee": 6, "ee ff": 6, "ff gg": 5, "dd ee ff gg": 5, "dd ee ff": 1, "ee ff gg": 5}
+
+
+def test_each_suffix_leaves_a_task_once():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de"], "text": ["aa bb cc", "aa bb"]})
+    full = np.full(1 << (TABLE_BITS - 6), ~np.uint64(0))
+    sent = [tuple(r.values()) for part in cut_suffixes(full, full, 5)([batch] * 7) for r in part.to_pylist()]
+    assert sorted(sent) == [("de", "aa bb", 7), ("en", "aa bb", 7), ("en", "aa bb cc", 7), ("en", "bb cc", 7)]

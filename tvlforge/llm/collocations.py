@@ -35,6 +35,8 @@ TABLE_BITS = 26
 GRAM_BITS = 40
 #: Suffixes that are sorted at once, more only if one leading triple has more.
 SORT_ROWS = 500_000
+#: Suffixes that a task holds to sum equal ones before they leave it.
+SUM_ROWS = 300_000
 
 BREAKS = np.isin(np.arange(256), [10, 11, 12, 13, *b".,;:!?"])
 SEPARATORS = BREAKS | np.isin(np.arange(256), [9, 32])
@@ -133,13 +135,33 @@ def frequent_grams(texts: DataFrame, count: Callable, least: int) -> np.ndarray:
     return bit_table(grams.where(F.col("n") >= least).select(F.shiftright("gram", GRAM_BITS - TABLE_BITS).alias("slot")))
 
 
+def summed(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """``lang, phrase, n`` with equal phrases added up, about ``rows`` rows at a time.
+
+    The more text a task reads, the more often it meets the same phrases, so it sends fewer rows for each megabyte.
+    """
+
+    def total() -> Iterator[pa.RecordBatch]:
+        sums = pa.Table.from_batches(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return iter(sums.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches())
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield from total()
+            held = []
+    if held:
+        yield from total()
+
+
 def cut_suffixes(pair_table: np.ndarray, triple_table: np.ndarray, longest: int) -> Callable:
     """A task that sums equal suffixes of up to ``longest`` words, cut at the first pair or triple that can't be frequent.
 
     Gives ``lang, phrase, n``: every pair, and every suffix of three words or more.
     """
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             s = Suffixes(part)
             pairs = s.pair_keys()
@@ -159,6 +181,9 @@ def cut_suffixes(pair_table: np.ndarray, triple_table: np.ndarray, longest: int)
             langs = pa.array(s.langs, pa.string()).take(pa.array(s.lang[at]))
             yield pa.RecordBatch.from_arrays([langs, pa.array(phrases, pa.string()), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return summed(suffixes(batches), SUM_ROWS)
+
     return run
 
 
