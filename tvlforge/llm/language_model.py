@@ -185,6 +185,11 @@ def flat(m: np.ndarray) -> np.ndarray:
     return m.reshape(-1, m.shape[-1])
 
 
+def stacked(m: np.ndarray, n: int) -> np.ndarray:
+    """The rows of ``n`` windows, window by window."""
+    return m.reshape(n, -1, m.shape[-1])
+
+
 def windows(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Document and first scored position of every window; windows of ``SPAN`` scored subwords also see ``CONTEXT`` earlier ones."""
     n = -(-length // SPAN)
@@ -192,23 +197,32 @@ def windows(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return doc, (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * SPAN
 
 
+def capped(weights: np.ndarray) -> np.ndarray:
+    """Log weights, in place, kept below what ``exp`` can take; they hardly ever come near it."""
+    return np.minimum(weights, 60, out=weights) if weights.size and weights.max() > 60 else weights
+
+
 def forward(model: Model, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Attention of the last ``SPAN`` positions of each window to all positions up to themselves, and the next group's log weights."""
+    """Attention of the last ``SPAN`` positions of each window to all positions up to themselves, and the next group's log weights.
+
+    ``v`` has a last column of ones, so the same product gives the sum of the weights.  Positions outside
+    the document have only zeros in ``e`` and so in ``v``, and add nothing.
+    """
     w = model.weights
-    e = w["embed"].take(x, 0)
-    q, k, v = e[:, CONTEXT:] @ w["query"], e @ w["key"], e @ w["value"]
-    # Both exponents stay small: weights are, and pairs are log probabilities.
-    a = q @ k.transpose(0, 2, 1)
-    np.exp(np.minimum(a, 60, out=a), out=a)
+    e = np.concatenate([w["embed"], np.zeros((1, WIDTH), w["embed"].dtype)]).take(np.where(mask, x, INPUTS), 0)
+    both = flat(e) @ np.concatenate([w["key"], w["value"], np.zeros((WIDTH, 1), e.dtype)], 1)
+    both[:, -1] = mask.ravel()
+    q, both = stacked(flat(e[:, CONTEXT:]) @ w["query"], len(x)), stacked(both, len(x))
+    k, v = both[..., :WIDTH], both[..., WIDTH:]
+    a = capped(q @ k.transpose(0, 2, 1))
+    np.exp(a, out=a)
     a *= np.exp(w["near"])[_BACK] * _CAUSAL
-    seen = mask[..., None].astype(a.dtype)
-    h = a @ np.concatenate([v * seen, seen], -1)
+    h = a @ v
     total = h[..., -1:] + np.float32(1e-30)
     h = h[..., :-1] / total
-    z = h @ w["out"]
-    z += model.pairs.take(x[:, CONTEXT:], 0)
-    np.minimum(z, 60, out=z)
-    return e, q, k, v, a, total, h, z
+    z = flat(h) @ w["out"]
+    z += model.pairs.take(x[:, CONTEXT:].ravel(), 0)
+    return e, q, k, v, a, total, h, stacked(capped(z), len(x))
 
 
 def within_groups(model: Model, h: np.ndarray, x: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
@@ -216,14 +230,23 @@ def within_groups(model: Model, h: np.ndarray, x: np.ndarray, group: np.ndarray)
     order = np.argsort(group.astype(np.int16), kind="stable")
     edges = np.cumsum([0, *np.bincount(group, minlength=GROUPS)]).tolist()
     parts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-    y, h = model.inner.reshape(-1, SLOTS).take((x * GROUPS + group)[order], 0), h.take(order, 0)
-    for part, w in zip(parts, model.weights["slots"], strict=True):
-        y[part] += h[part] @ w
-    return order, np.minimum(y, 60, out=y), parts
+    y = by_part(h.take(order, 0), parts, model.weights["slots"])
+    y += model.inner.reshape(-1, SLOTS).take((x * GROUPS + group)[order], 0)
+    return order, capped(y), parts
+
+
+def by_part(rows: np.ndarray, parts: list[slice], matrices: np.ndarray) -> np.ndarray:
+    """Each part of the rows times its own matrix."""
+    out = np.empty((len(rows), matrices.shape[-1]), np.result_type(rows, matrices))
+    for part, m in zip(parts, matrices, strict=True):
+        np.matmul(rows[part], m, out=out[part])
+    return out
 
 
 _BACK = np.clip(np.arange(CONTEXT, CONTEXT + SPAN)[:, None] - np.arange(CONTEXT + SPAN), 0, None)
 _CAUSAL = np.arange(CONTEXT, CONTEXT + SPAN)[:, None] >= np.arange(CONTEXT + SPAN)
+#: Where the numbers of each input's embedding lie.
+_CELLS = np.arange((INPUTS + 1) * WIDTH).reshape(-1, WIDTH)
 
 
 def batches_of(model: Model, chunk: Chunk, doc: np.ndarray, at: np.ndarray, most: int = BATCH) -> Iterator[tuple[np.ndarray, ...]]:
@@ -268,34 +291,47 @@ def word_probability(model: Model, chunk: Chunk) -> np.ndarray:
 def missed(weights: np.ndarray, hit: np.ndarray, each: np.ndarray) -> np.ndarray:
     """Predicted less true probabilities, from log weights, times ``each`` row's share."""
     p = np.exp(weights, out=weights)
-    p /= p.sum(-1, keepdims=True)
-    p[np.arange(len(p)), hit] -= 1
-    return p * each[:, None]
+    p *= (each / (p @ np.ones(p.shape[-1], p.dtype)))[:, None]
+    p[np.arange(len(p)), hit] -= each
+    return p
 
 
 def gradients(model: Model, x: np.ndarray, valid: np.ndarray, kind: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
+    """How the mean loss of the scored positions changes with each weight.
+
+    The weights of attention are never normalised: their sums divide the much smaller changes of its outputs.
+    """
     w = model.weights
     e, q, k, v, a, total, h, z = forward(model, x, valid)
-    a *= valid[:, None, :] / total
+    h, total = flat(h), flat(total)
     group, slot = np.divmod(kind.ravel(), SLOTS)
-    order, y, parts = within_groups(model, flat(h), x[:, CONTEXT:].ravel(), group)
+    order, y, parts = within_groups(model, h, x[:, CONTEXT:].ravel(), group)
     each = (scored.ravel() / max(1, scored.sum())).astype(np.float32)
     dz, dy = missed(flat(z), group, each), missed(y, slot[order], each[order])
-    dh, sorted_h = dz @ w["out"].T, flat(h)[order]
-    dh[order] += np.concatenate([dy[part] @ m.T for part, m in zip(parts, w["slots"], strict=True)])
+    sorted_h = h.take(order, 0)
     slots = np.stack([sorted_h[part].T @ dy[part] for part in parts])
-    dh = dh.reshape(h.shape)
-    da = dh @ v.transpose(0, 2, 1)
-    ds = a * (da - (da * a).sum(-1, keepdims=True))
-    dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
-    de = dk @ w["key"].T + dv @ w["value"].T
-    de[:, CONTEXT:] += dq @ w["query"].T
-    cells = x.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-    embed = np.zeros(INPUTS * WIDTH, np.float32)
-    np.add.at(embed, cells.ravel(), de.ravel())  # much faster with single numbers than with rows
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    dh = dz @ w["out"].T
+    dh += by_part(dy, parts, w["slots"].transpose(0, 2, 1)).take(place, 0)
+    # The last column takes off what all of a position's attention weights share.
+    g = np.empty((len(dh), WIDTH + 1), dh.dtype)
+    np.divide(dh, total, out=g[:, :-1])
+    g[:, -1] = -np.einsum("ij,ij->i", g[:, :-1], h)
+    g = stacked(g, len(x))
+    ds = g @ v.transpose(0, 2, 1)
+    ds *= a
+    dq, both = flat(ds @ k), np.empty((*x.shape, 2 * WIDTH), e.dtype)
+    np.matmul(ds.transpose(0, 2, 1), q, out=both[..., :WIDTH])
+    np.matmul(a.transpose(0, 2, 1), g[..., :-1], out=both[..., WIDTH:])
+    de = stacked(flat(both) @ np.concatenate([w["key"], w["value"]], 1).T, len(x))
+    de[:, CONTEXT:] += stacked(dq @ w["query"].T, len(x))
+    embed = np.zeros((INPUTS + 1) * WIDTH, np.float32)
+    np.add.at(embed, _CELLS.take(np.where(valid, x, INPUTS).ravel(), 0).ravel(), de.ravel())  # much faster with single numbers than with rows
+    key, value = np.split(flat(e).T @ flat(both), 2, 1)
     return {
-        "embed": embed.reshape(INPUTS, WIDTH), "query": flat(e[:, CONTEXT:]).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv),
-        "near": np.bincount(_BACK.ravel(), ds.sum(0).ravel(), CONTEXT + SPAN).astype(np.float32), "out": flat(h).T @ dz, "slots": slots,
+        "embed": embed.reshape(-1, WIDTH)[:-1], "query": flat(e[:, CONTEXT:]).T @ dq, "key": key, "value": value,
+        "near": np.bincount(_BACK.ravel(), ds.sum(0).ravel(), CONTEXT + SPAN).astype(np.float32), "out": h.T @ dz, "slots": slots,
     }
 
 
@@ -309,17 +345,23 @@ def start_weights(seed: int) -> dict[str, np.ndarray]:
 
 def train_on(model: Model, chunk: Chunk, turn: int) -> tuple[dict[str, np.ndarray], int]:
     """Adam steps over this turn's share of the windows of the chunk's training documents; the weights and how many windows they saw."""
-    weights = {k: v.copy() for k, v in model.weights.items()}
+    together = np.concatenate([v.ravel() for v in model.weights.values()])
+    edges = np.cumsum([v.size for v in model.weights.values()])[:-1]
+    weights = {k: part.reshape(v.shape) for (k, v), part in zip(model.weights.items(), np.split(together, edges), strict=True)}
     own = replace(model, weights=weights)
     doc, at = windows(np.diff(chunk.first))
     use = np.flatnonzero(~chunk.held[doc])[turn::ROUNDS]
     use = np.random.default_rng(turn).permutation(use)
-    mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
+    mean, square = np.zeros_like(together), np.zeros_like(together)
     for step, (_, x, valid, kind, scored) in enumerate(batches_of(own, chunk, doc[use], at[use], STEP), 1):
-        for k, g in gradients(own, x, valid, kind, scored).items():
-            mean[k] = 0.9 * mean[k] + 0.1 * g
-            square[k] = 0.99 * square[k] + 0.01 * g * g
-            weights[k] -= RATE * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
+        found = gradients(own, x, valid, kind, scored)
+        g = np.concatenate([found[k].ravel() for k in weights])
+        mean += 0.1 * (g - mean)
+        g *= g
+        square += 0.01 * (g - square)
+        size = np.sqrt(square / (1 - 0.99**step))
+        size += 1e-8
+        together -= RATE / (1 - 0.9**step) * mean / size  # the weights are parts of this array
     return weights, len(use)
 
 
